@@ -1,0 +1,90 @@
+"""Joins of a large fact table to a dimension, safe under size growth and skew.
+
+A dimension is broadcast only after a bounded row check proves it small.
+Beyond the bound the join is a shuffle join, and keys that hold a large share
+of the fact rows are salted: their fact rows are spread over several salt
+values and their dimension rows are copied once per salt value, so no single
+task receives a hot key's rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for broadcasting a dimension. Each executor keeps a full copy.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key with more fact rows than this is treated as hot and salted.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# How many hot keys may be salted; the list itself is broadcast.
+MAX_HOT_KEYS = 10_000
+SALT_BUCKETS = 32
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most one row more."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def _keys(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def hot_keys(fact: DataFrame, on: str | Sequence[str], min_rows: int,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
+    """Keys holding more than ``min_rows`` fact rows, if there are few enough.
+
+    Counting is a partial-then-final aggregation, so the hot key's rows never
+    meet in one task. Returns None when there is no hot key, or when there are
+    more than ``max_keys`` (then no key dominates and a plain shuffle is fine).
+    """
+    keys = _keys(on)
+    counts = (fact.select(*keys).dropna()
+              .groupBy(*keys).count().where(F.col("count") > min_rows).select(*keys))
+    found = counts.limit(max_keys + 1).collect()
+    if not found or len(found) > max_keys:
+        return None
+    spark = fact.sparkSession
+    return spark.createDataFrame(found, schema=fact.select(*keys).schema)
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
+                   how: str = "inner", *,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join ``fact`` (left) to ``dim`` on shared column names.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: every mode
+    in which each fact row is matched independently, so salting is exact.
+    """
+    keys = _keys(on)
+    if has_at_most(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), keys, how)
+    hot = hot_keys(fact, keys, hot_key_rows)
+    if hot is None:
+        return fact.join(dim, keys, how)
+    marked = hot.withColumn("_hot", F.lit(True))
+    # Any salt value gives the same join result, so a random one is exact even
+    # when a lost task is recomputed.
+    salt_of_row = F.floor(F.rand() * salt_buckets)
+    fact_salted = (fact.join(F.broadcast(marked), keys, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), salt_of_row)
+                               .otherwise(F.lit(0)).cast("int"))
+                   .drop("_hot"))
+    dim_salted = (dim.join(F.broadcast(marked), keys, "left")
+                  .withColumn("_salt", F.explode(
+                      F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                      .otherwise(F.array(F.lit(0)))))
+                  .drop("_hot"))
+    return fact_salted.join(dim_salted, keys + ["_salt"], how).drop("_salt")
+
+
+def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    """Join condition treating two nulls as equal, column by column."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
