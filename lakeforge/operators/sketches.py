@@ -1,0 +1,61 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each task folds its stream of items, batch by batch, into at most ``k``
+counters. When a fold leaves more than ``k`` counters, the (k+1)-th largest
+value is subtracted from all of them and only the ``k`` largest are kept. The
+summaries of all tasks are then added up per item by a shuffle and pruned the
+same way once more. Every estimate is a lower bound of the true count, off by
+at most N / (k + 1) for N items in total (Agarwal et al., "Mergeable
+Summaries", PODS 2012).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def counters_for_error(relative_error: float) -> int:
+    """Smallest ``k`` whose error bound N / (k + 1) is below ``relative_error`` x N."""
+    return max(1, math.ceil(1.0 / relative_error))
+
+
+def _prune(summary: pd.Series, k: int) -> pd.Series:
+    if len(summary) <= k:
+        return summary
+    ordered = summary.sort_values(ascending=False, kind="stable")
+    threshold = ordered.iloc[k]
+    return ordered.iloc[:k] - threshold
+
+
+def _fold_partition(k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch["item"].value_counts()
+            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": summary.index.astype(object),
+                            "weight": summary.to_numpy(dtype="int64")})
+    return fold
+
+
+def frequent_items(items: DataFrame, column: str, k: int) -> DataFrame:
+    """Misra-Gries estimates (``item``, ``estimated_count``) for ``column`` of ``items``.
+
+    At most ``k`` rows per task leave the map side; the final prune needs
+    only the (k+1)-th largest summed weight, a bounded top-k.
+    """
+    item_type = items.schema[column].dataType.simpleString()
+    partial = (items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+               .mapInPandas(_fold_partition(k), f"item {item_type}, weight long"))
+    summed = partial.groupBy("item").agg(F.sum("weight").alias("weight"))
+    kth = (summed.orderBy(F.desc("weight")).limit(k + 1)
+           .agg(F.when(F.count(F.lit(1)) > k, F.min("weight")).otherwise(F.lit(0))
+                .alias("t")))
+    threshold = kth.select("t").scalar()
+    return summed.select(
+        "item", F.greatest(F.col("weight") - threshold, F.lit(0)).alias("estimated_count"))
