@@ -90,3 +90,30 @@ SELECT evento_id, CAST(COUNT(*) AS BIGINT) AS copies, min(broker_ts) AS first_ar
        max(broker_ts) AS last_arrival
 FROM d WHERE evento_id IS NOT NULL GROUP BY evento_id HAVING COUNT(*) > 1
 """
+
+# Closed windows of a stream read in one trigger: window_end <= latest event time - 10 s.
+WINDOW_SALES_STREAM_SQL = DECODED_EVENTS_SQL + """
+SELECT categoria, window_start, window_end, qtd_eventos, faturamento, qtd_itens,
+       CAST(window_start AS DATE) AS dt
+FROM (
+  SELECT categoria, to_timestamp(floor(epoch(data_venda) / 30) * 30)::TIMESTAMP AS window_start,
+         to_timestamp(floor(epoch(data_venda) / 30) * 30 + 30)::TIMESTAMP AS window_end,
+         CAST(COUNT(*) AS BIGINT) AS qtd_eventos, SUM(valor_total) AS faturamento,
+         CAST(SUM(quantidade) AS BIGINT) AS qtd_itens
+  FROM d WHERE data_venda IS NOT NULL GROUP BY ALL)
+WHERE window_end <= (SELECT max(data_venda) FROM d) - INTERVAL 10 SECOND
+"""
+
+RAW_EVENT_LANDING_SQL = DECODED_EVENTS_SQL + """
+SELECT evento_id, cliente_id, produto_id, categoria, quantidade, valor_total, data_venda,
+       CAST(broker_ts AS DATE) AS dt
+FROM d WHERE parse_ok
+"""
+
+READ_LANDED_PARTITION_SQL = RAW_EVENT_LANDING_SQL + " AND CAST(broker_ts AS DATE) = DATE '2026-07-02'"
+
+LANDED_EVENTS_PER_DAY_SQL = DECODED_EVENTS_SQL + """
+SELECT CAST(broker_ts AS DATE) AS dt, CAST(COUNT(*) AS BIGINT) AS eventos,
+       CAST(COUNT(DISTINCT evento_id) AS BIGINT) AS eventos_distintos, SUM(valor_total) AS faturamento
+FROM d WHERE parse_ok GROUP BY ALL
+"""
