@@ -170,3 +170,6 @@ FROM (
 ) v
 WHERE nc OR np
 """
+
+# The report job's result table holds the same rows as the flagship report.
+SALES_REPORT_JOB_SQL = SALES_BY_STATE_CATEGORY_SQL
