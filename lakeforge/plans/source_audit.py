@@ -20,28 +20,30 @@ PRIMARY_KEYS = {"shoppers": "cliente_id", "products": "produto_id", "purchases":
 # Columns with a default: a null there means the value was omitted.
 SALE_DEFAULTS = {"desconto": 0}
 
-# The source schema's rules per table.
-SOURCE_RULES = {
-    "shoppers": [
-        Q.not_null("nome"), Q.max_length("nome", 120),
-        Q.not_null("email"), Q.max_length("email", 160),
-        Q.not_null("cidade"), Q.max_length("cidade", 100),
-        Q.not_null("estado"), Q.max_length("estado", 2),
-    ],
-    "products": [
-        Q.not_null("nome"), Q.max_length("nome", 150),
-        Q.not_null("categoria"), Q.max_length("categoria", 100),
-        Q.not_null("preco"), Q.check("preco_non_negative", F.col("preco") >= 0),
-        Q.not_null("estoque"), Q.check("estoque_non_negative", F.col("estoque") >= 0),
-    ],
-    "purchases": [
-        Q.not_null("cliente_id"), Q.not_null("produto_id"), Q.not_null("data_venda"),
-        Q.not_null("quantidade"), Q.check("quantidade_positive", F.col("quantidade") > 0),
-        Q.not_null("valor_unitario"),
-        Q.check("valor_unitario_non_negative", F.col("valor_unitario") >= 0),
-        Q.check("desconto_range", (F.col("desconto") >= 0) & (F.col("desconto") <= 1)),
-    ],
-}
+
+def source_rules() -> dict[str, list[Q.Rule]]:
+    """The source schema's rules per table."""
+    return {
+        "shoppers": [
+            Q.not_null("nome"), Q.max_length("nome", 120),
+            Q.not_null("email"), Q.max_length("email", 160),
+            Q.not_null("cidade"), Q.max_length("cidade", 100),
+            Q.not_null("estado"), Q.max_length("estado", 2),
+        ],
+        "products": [
+            Q.not_null("nome"), Q.max_length("nome", 150),
+            Q.not_null("categoria"), Q.max_length("categoria", 100),
+            Q.not_null("preco"), Q.check("preco_non_negative", F.col("preco") >= 0),
+            Q.not_null("estoque"), Q.check("estoque_non_negative", F.col("estoque") >= 0),
+        ],
+        "purchases": [
+            Q.not_null("cliente_id"), Q.not_null("produto_id"), Q.not_null("data_venda"),
+            Q.not_null("quantidade"), Q.check("quantidade_positive", F.col("quantidade") > 0),
+            Q.not_null("valor_unitario"),
+            Q.check("valor_unitario_non_negative", F.col("valor_unitario") >= 0),
+            Q.check("desconto_range", (F.col("desconto") >= 0) & (F.col("desconto") <= 1)),
+        ],
+    }
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,7 +58,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking each NOT NULL, length and range rule, per table and rule."""
-    parts = [Q.check_rules(_read(spark, root, t), t, SOURCE_RULES[t]) for t in SOURCE_TABLES]
+    parts = [Q.check_rules(_read(spark, root, t), t, source_rules()[t]) for t in SOURCE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
