@@ -15,9 +15,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(f"{value:.10g}")
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return float(f"{float(value):.10g}")
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
@@ -38,7 +38,7 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(df, sql: str, root: str) -> None:
-    """Same columns and the same multiset of rows (floats to 6 places)."""
+    """Same columns and the same multiset of rows (floats to 10 significant digits)."""
     cols, expected = duckdb_rows(sql, root)
     assert df.columns == cols, (df.columns, cols)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
