@@ -71,7 +71,7 @@ def _hash(root: str):
             digests = []
             for path in batch["path"]:
                 digest = hashlib.sha256()
-                with filesystem.open_input_stream(path) as stream:
+                with filesystem.open_input_stream(path, compression=None) as stream:
                     while chunk := stream.read(CHUNK_BYTES):
                         digest.update(chunk)
                 digests.append(digest.hexdigest())

@@ -45,7 +45,9 @@ def fetch_page(url: str, max_retries: int = 5, timeout: float = 30.0,
             status, body = err.code, None
             if status not in RETRY_STATUSES or attempt > max_retries:
                 return status, body, attempt
-        except urllib.error.URLError:
+        except urllib.error.URLError as err:
+            if isinstance(err.reason, FileNotFoundError):
+                return 404, None, attempt
             if attempt > max_retries:
                 raise
         time.sleep(backoff * 2 ** (attempt - 1))
