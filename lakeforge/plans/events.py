@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.operators import events as E
+from lakeforge.operators.partitioning import spread
 from lakeforge.session import ensure_utc, shared_dir
 from lakeforge.sources.tables import read_table
 
@@ -18,7 +19,7 @@ MESSAGES = "sale_events"
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return E.decode_messages(read_table(spark, root, MESSAGES))
+    return E.decode_messages(spread(read_table(spark, root, MESSAGES)))
 
 
 def decode_sale_events(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import words as W
+from lakeforge.operators.partitioning import spread
 from lakeforge.session import new_work_dir
 from lakeforge.sinks.files import read_counts_text, write_counts_text
 from lakeforge.sources.tables import read_table
@@ -33,7 +34,7 @@ class WordCountReport:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LINES).select("value")
+    return spread(read_table(spark, root, LINES).select("value"))
 
 
 def raw_word_count_job(lines: DataFrame, output_path: str) -> WordCountReport:
