@@ -32,14 +32,16 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), text.try_cast("timestamp"))
 
 
-def decode_event(body: Column) -> Column:
+def decode_event(body: Column, with_status: bool = False) -> Column:
     """The event fields as a struct; a field of the wrong kind is null on its own.
 
     Non-objects give a struct of nulls; ``data_venda`` becomes a timestamp.
+    With ``with_status`` the struct starts with ``parse_ok``.
     """
     parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     ok = is_json_object(body)
-    fields = [F.when(ok, parsed[name]).alias(name) for name in EVENT_FIELDS[:-1]]
+    fields = [ok.alias("parse_ok")] if with_status else []
+    fields += [F.when(ok, parsed[name]).alias(name) for name in EVENT_FIELDS[:-1]]
     fields.append(F.when(ok, parse_event_time(parsed["data_venda"])).alias("data_venda"))
     return F.struct(*fields)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.events import EVENT_FIELDS, decode_event, is_json_object
+from lakeforge.functions.events import decode_event
 
 WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "faturamento",
                   "qtd_itens"]
@@ -13,10 +13,14 @@ WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "fat
 
 def decode_messages(messages: DataFrame, body: str = "body",
                     keep: tuple[str, ...] = ("msg_partition", "msg_offset", "broker_ts")) -> DataFrame:
-    """One row per message: the kept message columns, ``parse_ok`` and the event fields."""
-    return messages.select(*keep, is_json_object(F.col(body)).alias("parse_ok"),
-                           decode_event(F.col(body)).alias("e")).select(
-        *keep, "parse_ok", *[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS])
+    """One row per message: the kept message columns, ``parse_ok`` and the event fields.
+
+    Decoding runs inside a generator (``inline`` of a one-element array).
+    Filters on decoded fields, such as the window's own non-null event-time
+    filter, cannot move below a generator, so after a spread step the JSON
+    is parsed once, in the spread tasks, and not first in the scan task.
+    """
+    return messages.select(*keep, F.inline(F.array(decode_event(F.col(body), with_status=True))))
 
 
 def timed_events(decoded: DataFrame) -> DataFrame:
