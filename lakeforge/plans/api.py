@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.lineage import row_id
 from lakeforge.operators import loads
 from lakeforge.operators import pages as P
+from lakeforge.operators.validation import file_stats
 from lakeforge.session import ensure_utc, new_work_dir
 from lakeforge.sources.tables import read_table
 
@@ -150,11 +151,8 @@ def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """
     report = _load(spark, root)
     written = spark.read.parquet(report.path)
-    files = (written.groupBy(F.col("_metadata.file_path").alias("file"),
-                             F.col("_metadata.file_size").alias("bytes"))
-             .agg(F.count(F.lit(1)).alias("rows")).orderBy("file").collect())
-    for f in files:
-        log.info("data file %s: %d rows, %d bytes", f["file"], f["rows"], f["bytes"])
+    for f in file_stats(written).orderBy("file_path").collect():
+        log.info("data file %s: %d rows, %d bytes", f["file_path"], f["rows"], f["file_bytes"])
     log.info("columns: %s", written.columns)
     audit = audit_load(report.records, read_table(spark, root, SNAPSHOT))
     verdict = audit.where(F.col("check_name") == "overall").agg(

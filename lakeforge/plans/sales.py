@@ -95,6 +95,41 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
                     .alias("missing")))
 
 
+def revenue_by_month(sales: DataFrame, products: DataFrame, *,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """List-price revenue beside revenue actually paid, per month and category.
+
+    Paid revenue is quantity x unit price paid x (1 - discount), with an
+    omitted discount taken as 0 and sales without a paid price left out of
+    that sum. Both sums are exact decimals rounded once to 2 places.
+    """
+    prod = products.select("produto_id", "categoria", "preco")
+    lines = join_dimension(sales.select("produto_id", "data_venda", "quantidade",
+                                        "valor_unitario", "desconto"), prod, "produto_id",
+                           max_broadcast_rows=max_broadcast_rows)
+    paid = (F.col("quantidade") * F.col("valor_unitario")
+            * (F.lit(1) - F.coalesce("desconto", F.lit(0).cast("decimal(5,4)"))))
+    return (lines.groupBy(F.trunc("data_venda", "month").alias("mes"), "categoria")
+            .agg(F.count(F.lit(1)).alias("num_vendas"),
+                 F.round(F.sum(F.col("quantidade") * F.col("preco")), 2).cast("double")
+                 .alias("receita_lista"),
+                 F.round(F.sum(paid), 2).cast("double").alias("receita_paga"))
+            .orderBy("mes", "categoria"))
+
+
+def invalid_state_codes(customers: DataFrame) -> DataFrame:
+    """Customers whose state is not an upper-case two-letter code.
+
+    ``estado_limpo`` is the trimmed, upper-cased value when that is a valid
+    code (' sp' gives 'SP'), else null (spelled-out names, one letter, null).
+    """
+    code = "^[A-Z]{2}$"
+    cleaned = F.upper(F.trim("estado"))
+    return (customers.where(F.col("estado").isNull() | ~F.col("estado").rlike(code))
+            .select("cliente_id", "estado",
+                    F.when(cleaned.rlike(code), cleaned).alias("estado_limpo")))
+
+
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     ensure_utc(spark)
     return (read_table(spark, root, SALES), read_table(spark, root, CUSTOMERS),
@@ -125,6 +160,17 @@ def orphan_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return orphan_sales(sales, customers, products)
 
 
+def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly list-price and paid revenue per product category."""
+    sales, _, products = _tables(spark, root)
+    return revenue_by_month(sales, products)
+
+
+def invalid_state_codes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with a malformed state code, and the code it cleans to."""
+    return invalid_state_codes(_tables(spark, root)[1])
+
+
 # Reference SQL for the reports above, over tables registered under their names.
 SALES_BY_STATE_CATEGORY_SQL = """
 SELECT c.estado, p.categoria,
@@ -173,3 +219,19 @@ WHERE nc OR np
 
 # The report job's result table holds the same rows as the flagship report.
 SALES_REPORT_JOB_SQL = SALES_BY_STATE_CATEGORY_SQL
+
+NET_REVENUE_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', v.data_venda) AS DATE) AS mes, p.categoria,
+       CAST(COUNT(*) AS BIGINT) AS num_vendas,
+       CAST(ROUND(SUM(v.quantidade * p.preco), 2) AS DOUBLE) AS receita_lista,
+       CAST(ROUND(SUM(v.quantidade * v.valor_unitario * (1 - coalesce(v.desconto, 0))), 2) AS DOUBLE) AS receita_paga
+FROM purchases v JOIN products p ON v.produto_id = p.produto_id
+GROUP BY ALL
+"""
+
+INVALID_STATE_CODES_SQL = """
+SELECT cliente_id, estado,
+       CASE WHEN regexp_full_match(upper(trim(estado)), '[A-Z]{2}') THEN upper(trim(estado)) END AS estado_limpo
+FROM shoppers
+WHERE estado IS NULL OR NOT regexp_full_match(estado, '[A-Z]{2}')
+"""

@@ -2,9 +2,9 @@
 
 Spark's file sources skip empty files and names starting with ``_`` or ``.``,
 which an inventory must include, so listing uses the filesystem API of
-``pyarrow`` (local disks, HDFS and object stores). The driver lists only the
-root folder's direct entries; executors walk the sub-folders and hash the
-files in fixed-size chunks, so no file is ever held whole in memory.
+``pyarrow`` (local disks, HDFS and object stores). Executors list the
+tree level by level and hash the files in fixed-size chunks, so no file is
+ever held whole in memory.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import shared_dir
+
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 CHUNK_BYTES = 1 << 20
 
@@ -26,42 +28,55 @@ def _filesystem(root: str):
     return filesystem, base.rstrip("/")
 
 
-def _info_rows(infos) -> pd.DataFrame:
-    from pyarrow import fs
-    rows = [(i.path, i.size, i.mtime) for i in infos if i.type == fs.FileType.File]
-    frame = pd.DataFrame(rows, columns=["path", "size_bytes", "modified_at"])
-    frame["size_bytes"] = frame["size_bytes"].astype("int64")
-    frame["modified_at"] = pd.to_datetime(frame["modified_at"], utc=True)
-    return frame
+LEVEL_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
 
 
-def _walk(root: str):
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _list_level(root: str):
+    """List the direct entries of each folder in the batch (one folder level)."""
+    def list_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
         filesystem, _ = _filesystem(root)
         for batch in batches:
+            rows = []
             for folder in batch["folder"]:
-                yield _info_rows(filesystem.get_file_info(
-                    fs.FileSelector(folder, recursive=True)))
-    return walk
+                for info in filesystem.get_file_info(fs.FileSelector(folder, recursive=False)):
+                    is_folder = info.type == fs.FileType.Directory
+                    if is_folder or info.type == fs.FileType.File:
+                        rows.append((info.path, is_folder, 0 if is_folder else info.size,
+                                     info.mtime))
+            frame = pd.DataFrame(rows, columns=["path", "is_folder", "size_bytes", "modified_at"])
+            frame["size_bytes"] = frame["size_bytes"].astype("int64")
+            frame["modified_at"] = pd.to_datetime(frame["modified_at"], utc=True)
+            yield frame
+    return list_level
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every regular file below ``root``: full ``path``, ``size_bytes``, ``modified_at``."""
-    from pyarrow import fs
-    filesystem, base = _filesystem(root)
-    top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
-    folders = [i.path for i in top if i.type == fs.FileType.Directory]
-    top_files = spark.createDataFrame(_info_rows(top), LISTING_SCHEMA) if top else None
-    listed = None
-    if folders:
-        listed = (spark.createDataFrame([(f,) for f in folders], "folder string")
-                  .repartition(min(len(folders), spark.sparkContext.defaultParallelism))
-                  .mapInPandas(_walk(root), LISTING_SCHEMA))
-    parts = [p for p in (top_files, listed) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    """Every regular file below ``root``: full ``path``, ``size_bytes``, ``modified_at``.
+
+    The tree is listed breadth-first, one Spark job per folder level: the
+    folders of a level are spread over tasks, each task lists its folders'
+    direct entries, and the level's listing is checkpointed to the shared
+    folder before its sub-folders become the next level. A folder with many
+    sub-folders is thus split across tasks at every depth, and only counts
+    ever reach the driver.
+    """
+    shared_dir(spark)
+    _, base = _filesystem(root)
+    slots = spark.sparkContext.defaultParallelism
+    level = spark.createDataFrame([(base,)], "folder string")
+    files = []
+    while True:
+        listed = (level.repartition(slots).mapInPandas(_list_level(root), LEVEL_SCHEMA)
+                  .checkpoint(eager=True))
+        files.append(listed.where(~F.col("is_folder")).drop("is_folder"))
+        level = listed.where(F.col("is_folder")).select(F.col("path").alias("folder"))
+        if level.isEmpty():
+            break
+    out = files[0]
+    for more in files[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def _hash(root: str):

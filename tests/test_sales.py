@@ -80,6 +80,8 @@ def test_dedup_counts_each_sale_once(tiny):
     (sales.sales_star_join, sales.SALES_STAR_JOIN_SQL),
     (sales.sales_summary_deduplicated, sales.SALES_SUMMARY_DEDUPLICATED_SQL),
     (sales.orphan_sales_report, sales.ORPHAN_SALES_SQL),
+    (sales.net_revenue_by_month, sales.NET_REVENUE_BY_MONTH_SQL),
+    (sales.invalid_state_codes_report, sales.INVALID_STATE_CODES_SQL),
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
@@ -96,3 +98,26 @@ def test_plan_prunes_columns_and_broadcasts(spark, sf001):
     plan = sales.sales_by_state_category(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<cliente_id:bigint,produto_id:bigint,quantidade:int>" in plan
+
+
+def test_paid_revenue_uses_discount_and_skips_missing_prices(spark):
+    from decimal import Decimal
+    import datetime as dt
+    sold = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 5), 2, Decimal("10.00"), Decimal("0.1000")),
+         (1, dt.datetime(2026, 1, 9), 1, None, None),
+         (1, dt.datetime(2026, 2, 1), 1, Decimal("4.00"), None)],
+        "produto_id bigint, data_venda timestamp_ntz, quantidade int, "
+        "valor_unitario decimal(12,2), desconto decimal(5,4)")
+    products = spark.createDataFrame([(1, "tools", Decimal("11.00"))],
+                                     "produto_id bigint, categoria string, preco decimal(12,2)")
+    got = [tuple(r) for r in sales.revenue_by_month(sold, products).collect()]
+    assert got == [(dt.date(2026, 1, 1), "tools", 2, 33.0, 18.0),
+                   (dt.date(2026, 2, 1), "tools", 1, 11.0, 4.0)]
+
+
+def test_state_codes(spark):
+    customers = spark.createDataFrame([(1, "SP"), (2, " rj "), (3, "Sao Paulo"), (4, None), (5, "S")],
+                                      "cliente_id bigint, estado string")
+    got = [tuple(r) for r in sales.invalid_state_codes(customers).orderBy("cliente_id").collect()]
+    assert got == [(2, " rj ", "RJ"), (3, "Sao Paulo", None), (4, None, None), (5, "S", None)]
