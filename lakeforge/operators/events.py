@@ -61,12 +61,13 @@ def late_events(events: DataFrame, *, delay_seconds: int = 10, window_seconds: i
     range-partitioned by arrival order and checkpointed, so each partition's
     maximum can be carried into the partitions after it.
     """
-    spark = events.sparkSession
     order = ["broker_ts", "msg_partition", "msg_offset"]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (events.select(*order, "categoria", "data_venda")
-              .repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    columns = events.select(*order, "categoria", "data_venda")
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps them contiguous and in order.
+    ranged = (columns.repartitionByRange(partitions, *order) if partitions
+              else columns.repartitionByRange(*order))
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     part_max = ranged.groupBy("_part").agg(F.max("data_venda").alias("_pmax"))

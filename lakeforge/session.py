@@ -47,9 +47,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write intermediate or result data without a caller-given
     location put it below this folder, which every executor can reach.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder shared by the "
