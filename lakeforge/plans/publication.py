@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeforge.operators import manifests as M
 from lakeforge.session import ensure_utc, new_work_dir
 from lakeforge.sinks.files import write_parquet
+from lakeforge.sources.files import copy_files, file_manifest
 from lakeforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,22 @@ def publish_dataset_copy(spark: SparkSession, root: str) -> DataFrame:
     return copy
 
 
+def publish_evidence_job(spark: SparkSession, source_root: str, serving_root: str,
+                         prefix: str = "") -> DataFrame:
+    """Copy a run's evidence files to the serving folder, hash the copies and
+    compare them with the source files' hashes; returns the per-status summary.
+
+    The copy is byte for byte, so equal hashes prove an intact transfer.
+    """
+    copied = copy_files(spark, source_root, serving_root).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("copied_bytes").alias("bytes")).first()
+    log.info("copied %s files, %s bytes", copied["files"], copied["bytes"])
+    source = file_manifest(spark, source_root)
+    served = file_manifest(spark, serving_root).select(
+        F.concat(F.lit(prefix), "rel_path").alias("object_key"), "size_bytes", "sha256")
+    return M.publication_summary(M.compare_manifests(source, served, prefix))
+
+
 def manifest_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Every path of the inventory or the lake, classified by presence and hash."""
     compared = M.compare_manifests(read_table(spark, root, INVENTORY),

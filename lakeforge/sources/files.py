@@ -108,3 +108,52 @@ def file_manifest(spark: SparkSession, root: str) -> DataFrame:
     ext = F.when(name.contains("."), F.element_at(F.split(name, r"\."), -1)).otherwise(F.lit(""))
     return hashed.select(rel.alias("rel_path"), name.alias("file_name"), ext.alias("extension"),
                          "size_bytes", "modified_at", "sha256")
+
+
+def _copier(source: str, target: str, base: str, target_base: str):
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        src_fs, _ = _filesystem(source)
+        dst_fs, _ = _filesystem(target)
+        for batch in batches:
+            copied = []
+            for path in batch["path"]:
+                rel = path[len(base) + 1:]
+                dest = f"{target_base}/{rel}"
+                dst_fs.create_dir(dest.rsplit("/", 1)[0], recursive=True)
+                size = 0
+                with src_fs.open_input_stream(path, compression=None) as reader, \
+                        dst_fs.open_output_stream(dest, compression=None) as writer:
+                    while chunk := reader.read(CHUNK_BYTES):
+                        writer.write(chunk)
+                        size += len(chunk)
+                copied.append(size)
+            yield batch.assign(copied_bytes=copied)
+    return copy
+
+
+def glob_regex(glob: str) -> str:
+    """Java regular expression for a file-name glob (``*`` and ``?``)."""
+    import re
+    parts = {"*": "[^/]*", "?": "[^/]"}
+    return "^" + "".join(parts.get(ch, re.escape(ch)) for ch in glob) + "$"
+
+
+def copy_files(spark: SparkSession, source: str, target: str, *,
+               glob: str | None = None) -> DataFrame:
+    """Copy every file below ``source`` (optionally matching ``glob`` by name) to
+    the same relative path below ``target``, byte for byte, on executors.
+
+    Returns one row per copied file: ``path`` (source), ``size_bytes``,
+    ``copied_bytes``. Files are spread over tasks by a hash of their path and
+    streamed in chunks.
+    """
+    _, base = _filesystem(source)
+    _, target_base = _filesystem(target)
+    listed = list_files(spark, source)
+    if glob:
+        name = F.element_at(F.split("path", "/"), -1)
+        listed = listed.where(name.rlike(glob_regex(glob)))
+    return (listed.repartition(spark.sparkContext.defaultParallelism, "path")
+            .mapInPandas(_copier(source, target, base, target_base),
+                         LISTING_SCHEMA + ", copied_bytes long")
+            .select("path", "size_bytes", "copied_bytes"))

@@ -84,3 +84,32 @@ def test_publish_copies_only_data_files(spark, sf001, scratch_dir):
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
+
+
+def test_publish_evidence_detects_damage(spark, scratch_dir):
+    src, dst = f"{scratch_dir}/src", f"{scratch_dir}/dst"
+    for rel, content in {"a/x.log": b"one", "a/b/y.json": b"{}", "z.txt": b""}.items():
+        os.makedirs(os.path.dirname(f"{src}/{rel}"), exist_ok=True)
+        with open(f"{src}/{rel}", "wb") as handle:
+            handle.write(content)
+    ok = {r.status: r.files for r in publication.publish_evidence_job(spark, src, dst).collect()}
+    assert ok == {"match": 3, "hash_mismatch": 0, "missing": 0, "extra": 0}
+    with open(f"{dst}/a/x.log", "wb") as handle:
+        handle.write(b"two")
+    src_manifest = publication.file_manifest(spark, src)
+    dst_manifest = publication.file_manifest(spark, dst).select(
+        "rel_path", "size_bytes", "sha256").withColumnRenamed("rel_path", "object_key")
+    got = {r.path: r.status for r in M.compare_manifests(src_manifest, dst_manifest, "").collect()}
+    assert got["a/x.log"] == "hash_mismatch" and got["z.txt"] == "match"
+
+
+def test_copy_files_glob(spark, scratch_dir):
+    from lakeforge.sources.files import copy_files
+    os.makedirs(f"{scratch_dir}/s/d", exist_ok=True)
+    for name in ("part-0.parquet", "_SUCCESS", "d/part-1.parquet", "notes.txt"):
+        with open(f"{scratch_dir}/s/{name}", "wb") as handle:
+            handle.write(name.encode())
+    copied = sorted(r.path.rsplit("/", 1)[-1] for r in
+                    copy_files(spark, f"{scratch_dir}/s", f"{scratch_dir}/t", glob="*.parquet").collect())
+    assert copied == ["part-0.parquet", "part-1.parquet"]
+    assert os.path.exists(f"{scratch_dir}/t/d/part-1.parquet") and not os.path.exists(f"{scratch_dir}/t/_SUCCESS")
