@@ -161,7 +161,7 @@ def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 LATEST_PAGES_SQL = """
 WITH latest AS (
   SELECT resource, page_offset, arg_max(body, requested_at) AS body

@@ -43,7 +43,7 @@ def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return E.redelivered(decoded_messages(spark, root))
 
 
-# Reference SQL (DuckDB): decoding with explicit JSON value-kind checks.
+# Expected-result SQL (DuckDB): decoding with explicit JSON value-kind checks.
 DECODED_EVENTS_SQL = r"""
 WITH m AS (
   SELECT msg_partition, msg_offset, broker_ts, j AS body,

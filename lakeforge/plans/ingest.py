@@ -86,7 +86,7 @@ def selected_columns_load(spark: SparkSession, root: str,
     return spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 SQL_SOURCE_TO_LAKE_SQL = """
 SELECT 'shoppers' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_loaded, 'L1' AS load_id FROM shoppers
 UNION ALL SELECT 'products', COUNT(*), 'L1' FROM products

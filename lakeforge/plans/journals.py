@@ -177,7 +177,7 @@ def journal_time_travel(spark: SparkSession, root: str) -> DataFrame:
     return earliest.unionByName(current)
 
 
-# Reference SQL (DuckDB) for the journal queries.
+# Expected-result SQL (DuckDB) for the journal queries.
 _STANDARDIZE = r"""
   SELECT '{fonte}' AS fonte,
     CASE WHEN regexp_matches(trim(rank, ' \t\n\r' || chr(11) || chr(12)), '^[+-]?[0-9]+(\.[0-9]+)?$')

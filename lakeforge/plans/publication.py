@@ -88,7 +88,7 @@ def evidence_publication_check(spark: SparkSession, root: str) -> DataFrame:
                                                      read_table(spark, root, PUBLISHED)))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 MANIFEST_COMPARISON_SQL = """
 WITH s AS (SELECT replace(rel_path, '\\', '/') AS path, lower(sha256) AS h, size_bytes FROM file_inventory),
 p AS (SELECT CASE WHEN starts_with(object_key, 'lake/evidencias/') THEN substr(object_key, 17) ELSE object_key END AS path,

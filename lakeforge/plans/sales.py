@@ -171,7 +171,7 @@ def invalid_state_codes_report(spark: SparkSession, root: str) -> DataFrame:
     return invalid_state_codes(_tables(spark, root)[1])
 
 
-# Reference SQL for the reports above, over tables registered under their names.
+# Expected-result SQL (DuckDB) for the reports above, over tables registered under their names.
 SALES_BY_STATE_CATEGORY_SQL = """
 SELECT c.estado, p.categoria,
        CAST(ROUND(SUM(v.quantidade * p.preco), 2) AS DOUBLE) AS total_vendido,

@@ -98,7 +98,7 @@ def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
                              approximate=True)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'shoppers' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM shoppers
 UNION ALL SELECT 'products', CAST(COUNT(*) AS BIGINT) FROM products

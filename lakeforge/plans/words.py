@@ -108,7 +108,7 @@ def normalized_word_count_report(spark: SparkSession, root: str) -> DataFrame:
     return normalized_word_count_job(_lines(spark, root), out).counts
 
 
-# Reference SQL for the word queries (DuckDB regular expressions).
+# Expected-result SQL for the word queries (DuckDB regular expressions).
 WORD_COUNT_RAW_SQL = r"""
 SELECT word, CAST(COUNT(*) AS BIGINT) AS count
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
