@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.events import decode_event
+from lakeforge.operators.ordered import max_before
 
 WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "faturamento",
                   "qtd_itens"]
@@ -57,27 +58,15 @@ def late_events(events: DataFrame, *, delay_seconds: int = 10, window_seconds: i
 
     Arrival order is (broker_ts, msg_partition, msg_offset). An event's
     watermark is the latest event time among the events before it, minus the
-    delay. The running maximum is computed without one global task: events are
-    range-partitioned by arrival order and checkpointed, so each partition's
-    maximum can be carried into the partitions after it.
+    delay; the running maximum comes from :func:`lakeforge.operators.ordered.max_before`.
     """
     order = ["broker_ts", "msg_partition", "msg_offset"]
-    columns = events.select(*order, "categoria", "data_venda")
-    # Without an explicit count, adaptive execution may merge neighbouring
-    # ranges, which keeps them contiguous and in order.
-    ranged = (columns.repartitionByRange(partitions, *order) if partitions
-              else columns.repartitionByRange(*order))
-    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    part_max = ranged.groupBy("_part").agg(F.max("data_venda").alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = part_max.select("_part", F.max("_pmax").over(before).alias("_carry"))
-    seen = F.greatest(F.max("data_venda").over(within), F.col("_carry"))
+    seen = max_before(events.select(*order, "categoria", "data_venda"), order, "data_venda",
+                      partitions=partitions, name="_seen")
     window_end = (F.timestamp_seconds(
         (F.floor(F.unix_seconds("data_venda") / window_seconds) + 1) * window_seconds))
-    return (ranged.join(F.broadcast(carried), "_part")
-            .select("msg_partition", "msg_offset", "categoria", "data_venda",
-                    window_end.alias("window_end"),
-                    (seen - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"))
+    return (seen.select("msg_partition", "msg_offset", "categoria", "data_venda",
+                        window_end.alias("window_end"),
+                        (F.col("_seen") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+                        .alias("watermark"))
             .where(F.col("window_end") <= F.col("watermark")))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, join_dimension
-from lakeforge.session import ensure_utc
+from lakeforge.operators.ordered import max_before
+from lakeforge.session import ensure_utc, shared_dir
 from lakeforge.sources.tables import read_table
 
 SALES = "purchases"
@@ -130,6 +131,22 @@ def invalid_state_codes(customers: DataFrame) -> DataFrame:
                     F.when(cleaned.rlike(code), cleaned).alias("estado_limpo")))
 
 
+def late_sales(sales: DataFrame, tolerance_days: int = 1) -> DataFrame:
+    """Sales dated more than ``tolerance_days`` before the latest date among
+    the sales with a lower id: rows that reached the export late.
+
+    Copies of a sale count once. ``dias_atraso`` is how many days earlier
+    than that latest date the sale is dated.
+    """
+    distinct = distinct_sales(sales.select("venda_id", "data_venda").dropna())
+    ordered = max_before(distinct, ["venda_id"], "data_venda", name="ultima_anterior")
+    lag = (F.unix_micros(F.col("ultima_anterior").cast("timestamp"))
+           - F.unix_micros(F.col("data_venda").cast("timestamp"))) / 86_400_000_000
+    return (ordered.where(F.col("data_venda")
+                          < F.col("ultima_anterior") - F.make_dt_interval(days=F.lit(tolerance_days)))
+            .select("venda_id", "data_venda", "ultima_anterior", lag.alias("dias_atraso")))
+
+
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     ensure_utc(spark)
     return (read_table(spark, root, SALES), read_table(spark, root, CUSTOMERS),
@@ -166,6 +183,12 @@ def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_month(sales, products)
 
 
+def late_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Sales dated more than a day before sales with lower ids."""
+    shared_dir(spark)
+    return late_sales(_tables(spark, root)[0])
+
+
 def invalid_state_codes_report(spark: SparkSession, root: str) -> DataFrame:
     """Customers with a malformed state code, and the code it cleans to."""
     return invalid_state_codes(_tables(spark, root)[1])
@@ -235,3 +258,15 @@ SELECT cliente_id, estado,
 FROM shoppers
 WHERE estado IS NULL OR NOT regexp_full_match(estado, '[A-Z]{2}')
 """
+
+LATE_SALES_ROWS_SQL = """
+SELECT venda_id, data_venda, ultima_anterior,
+       (epoch_us(ultima_anterior) - epoch_us(data_venda)) / 86400000000.0 AS dias_atraso
+FROM (
+  SELECT venda_id, data_venda,
+         max(data_venda) OVER (ORDER BY venda_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS ultima_anterior
+  FROM (SELECT DISTINCT venda_id, data_venda FROM purchases
+        WHERE venda_id IS NOT NULL AND data_venda IS NOT NULL))
+WHERE data_venda < ultima_anterior - INTERVAL 1 DAY
+"""

@@ -82,6 +82,7 @@ def test_dedup_counts_each_sale_once(tiny):
     (sales.orphan_sales_report, sales.ORPHAN_SALES_SQL),
     (sales.net_revenue_by_month, sales.NET_REVENUE_BY_MONTH_SQL),
     (sales.invalid_state_codes_report, sales.INVALID_STATE_CODES_SQL),
+    (sales.late_sales_rows, sales.LATE_SALES_ROWS_SQL),
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
@@ -121,3 +122,17 @@ def test_state_codes(spark):
                                       "cliente_id bigint, estado string")
     got = [tuple(r) for r in sales.invalid_state_codes(customers).orderBy("cliente_id").collect()]
     assert got == [(2, " rj ", "RJ"), (3, "Sao Paulo", None), (4, None, None), (5, "S", None)]
+
+
+def test_late_sales_brute_force(spark):
+    import datetime as dt
+    days = [1, 5, 3, 9, 2, 9, 10, 4, 4]
+    rows = [(i + 1, dt.datetime(2026, 1, d)) for i, d in enumerate(days)] + [(3, dt.datetime(2026, 1, 3))]
+    df = spark.createDataFrame(rows, "venda_id bigint, data_venda timestamp_ntz")
+    got = sorted((r.venda_id, r.dias_atraso) for r in sales.late_sales(df).collect())
+    want, latest = [], None
+    for i, d in enumerate(days):
+        if latest is not None and d < latest - 1:
+            want.append((i + 1, float(latest - d)))
+        latest = d if latest is None else max(latest, d)
+    assert got == want
