@@ -85,15 +85,16 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def key_cardinality(tables: Sequence[tuple[str, DataFrame, str]], *,
-                    approximate: bool = False, relative_sd: float = 0.01) -> DataFrame:
+                    approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Rows, non-null keys and distinct keys per (table, key column).
 
     The exact form counts distinct values with a shuffle on the key; the
-    approximate form merges HyperLogLog++ sketches of fixed size instead.
+    approximate form merges fixed-size HyperLogLog sketches (2^lg_k buckets,
+    about 0.8% standard error at lg_k = 14) built in each task.
     """
     parts = []
     for name, df, key in tables:
-        distinct = (F.approx_count_distinct(key, relative_sd).alias("distinct_estimate")
+        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("distinct_estimate")
                     if approximate else F.count_distinct(key).alias("distinct_keys"))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
                             F.count(key).alias("non_null"), distinct)

@@ -93,7 +93,7 @@ def key_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, non-null and estimated distinct keys (1% relative standard deviation)."""
+    """Rows, non-null and estimated distinct keys from mergeable HyperLogLog sketches."""
     return Q.key_cardinality([(t, _read(spark, root, t), k) for t, k in CARDINALITY_KEYS],
                              approximate=True)
 
