@@ -21,6 +21,9 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 # How many hot keys may be salted; the list itself is broadcast.
 MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 32
+# Share of fact rows sampled to find hot keys. The sample only decides which
+# keys are salted; every row still takes part in the join.
+HOT_KEY_SAMPLE = 0.01
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -33,16 +36,22 @@ def _keys(on: str | Sequence[str]) -> list[str]:
 
 
 def hot_keys(fact: DataFrame, on: str | Sequence[str], min_rows: int,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys holding more than ``min_rows`` fact rows, if there are few enough.
-
-    Counting is a partial-then-final aggregation, so the hot key's rows never
-    meet in one task. Returns None when there is no hot key, or when there are
-    more than ``max_keys`` (then no key dominates and a plain shuffle is fine).
+             max_keys: int = MAX_HOT_KEYS,
+             sample_fraction: float = HOT_KEY_SAMPLE) -> DataFrame | None:
+    """Keys estimated to hold more than ``min_rows`` fact rows, if there are few enough.
+
+    Keys are counted in a ``sample_fraction`` sample of the fact rows, with a
+    partial-then-final aggregation, so even a hot key's sampled rows never
+    meet in one task. Returns None when there is no hot key, or when there
+    are more than ``max_keys`` (then no key dominates and a plain shuffle is
+    fine).
     """
     keys = _keys(on)
-    counts = (fact.select(*keys).dropna()
-              .groupBy(*keys).count().where(F.col("count") > min_rows).select(*keys))
+    sampled = fact.select(*keys).dropna()
+    if sample_fraction < 1:
+        sampled = sampled.sample(fraction=sample_fraction, seed=17)
+    threshold = min_rows * sample_fraction
+    counts = (sampled.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys))
     found = counts.limit(max_keys + 1).collect()
     if not found or len(found) > max_keys:
         return None
@@ -54,7 +63,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
                    how: str = "inner", *,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   salt_buckets: int = SALT_BUCKETS,
+                   hot_key_sample: float = HOT_KEY_SAMPLE) -> DataFrame:
     """Equi-join ``fact`` (left) to ``dim`` on shared column names.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: every mode
@@ -63,7 +73,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
     keys = _keys(on)
     if has_at_most(dim, max_broadcast_rows):
         return fact.join(F.broadcast(dim), keys, how)
-    hot = hot_keys(fact, keys, hot_key_rows)
+    hot = hot_keys(fact, keys, hot_key_rows, sample_fraction=hot_key_sample)
     if hot is None:
         return fact.join(dim, keys, how)
     marked = hot.withColumn("_hot", F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.operators.joins import join_dimension
+from lakeforge.operators.joins import hot_keys, join_dimension
 from lakeforge.plans import sales
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
@@ -48,8 +48,11 @@ def test_salted_join_equals_plain_join(spark):
     for how in ("inner", "left", "left_anti", "left_semi"):
         plain = sorted((tuple(r) for r in fact.join(dim, "k", how).collect()), key=str)
         salted = sorted((tuple(r) for r in join_dimension(fact, dim, "k", how, max_broadcast_rows=0,
-                                                          hot_key_rows=100).collect()), key=str)
+                                                          hot_key_rows=100, hot_key_sample=1.0)
+                         .collect()), key=str)
         assert plain == salted, how
+    assert hot_keys(fact, "k", 100, sample_fraction=1.0).collect()[0].k == 0
+    assert hot_keys(fact, "k", 10_000, sample_fraction=1.0) is None
 
 
 def test_star_join_types_and_drops(tiny):
