@@ -51,7 +51,7 @@ def test_salted_join_equals_plain_join(spark):
                                                           hot_key_rows=100, hot_key_sample=1.0)
                          .collect()), key=str)
         assert plain == salted, how
-    assert hot_keys(fact, "k", 100, sample_fraction=1.0).collect()[0].k == 0
+    assert [r.k for r in hot_keys(fact, "k", 1500, sample_fraction=1.0).collect()] == [0]
     assert hot_keys(fact, "k", 10_000, sample_fraction=1.0) is None
 
 
