@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Row bound for broadcasting a dimension. Each executor keeps a full copy.
@@ -77,9 +77,11 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
     if hot is None:
         return fact.join(dim, keys, how)
     marked = hot.withColumn("_hot", F.lit(True))
-    # Any salt value gives the same join result, so a random one is exact even
-    # when a lost task is recomputed.
-    salt_of_row = F.floor(F.rand() * salt_buckets)
+    # The salt is a hash of the whole row: deterministic, so a recomputed task
+    # sends every row to the same place again, and distinct rows of a hot
+    # key spread over all salt values.
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]),
+                         F.lit(salt_buckets))
     fact_salted = (fact.join(F.broadcast(marked), keys, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), salt_of_row)
                                .otherwise(F.lit(0)).cast("int"))
@@ -91,10 +93,3 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
                   .drop("_hot"))
     return fact_salted.join(dim_salted, keys + ["_salt"], how).drop("_salt")
 
-
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition treating two nulls as equal, column by column."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
