@@ -14,7 +14,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeforge.operators import loads
 from lakeforge.session import ensure_utc, new_work_dir

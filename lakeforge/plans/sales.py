@@ -24,7 +24,6 @@ SALES = "purchases"
 CUSTOMERS = "shoppers"
 PRODUCTS = "products"
 
-SUMMARY_COLUMNS = ["estado", "categoria", "total_vendido", "num_vendas"]
 
 
 def star_join(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
