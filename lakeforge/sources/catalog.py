@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Plain delimited text as a schema-on-read warehouse reads it: one header
+# line, commas, no quote handling, and \N for null. Fields that do not parse
+# as their declared type read as null.
+DELIMITED_TEXT_OPTIONS = {"header": "true", "delimiter": ",", "quote": "", "nullValue": "\\N"}
+
+
 def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 

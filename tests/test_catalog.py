@@ -35,3 +35,12 @@ def test_drop_managed_deletes_files_external_keeps(spark, sf001):
     got = {r.table_kind: r for r in warehouse.managed_vs_external_drop(spark, sf001).collect()}
     assert got["external"].files_kept and got["external"].rows_after_drop > 0
     assert not got["managed"].files_kept and got["managed"].rows_after_drop == 0
+
+
+def test_delimited_text_like_a_warehouse(spark, scratch_dir):
+    with open(f"{scratch_dir}/v.csv", "w") as handle:
+        handle.write('id,nome,preco\n1,"Caneta",2.5\n2,\\N,x\n')
+    t = catalog.external_table(spark, "keep_db_text", "id INT, nome STRING, preco DOUBLE", scratch_dir,
+                               fmt="csv", options=catalog.DELIMITED_TEXT_OPTIONS)
+    rows = {r.id: (r.nome, r.preco) for r in t.collect()}
+    assert rows == {1: ('"Caneta"', 2.5), 2: (None, None)}
