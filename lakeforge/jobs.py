@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "net-revenue-by-month": sales.net_revenue_by_month,
     "invalid-state-codes": sales.invalid_state_codes_report,
     "late-sales-rows": sales.late_sales_rows,
+    "customer-state-summary": sales.customer_state_summary,
     "sales-report": warehouse.sales_report,
     "managed-vs-external-drop": warehouse.managed_vs_external_drop,
     "table-row-counts": source_audit.table_row_counts,
@@ -42,6 +43,7 @@ JOBS: dict[str, Job] = {
     "top-journals-by-impact": journals.top_journals_by_impact,
     "citation-discrepancies": journals.citation_discrepancies_top5,
     "journal-key-reconcile": journals.journal_key_reconcile,
+    "journal-title-conflicts": journals.journal_title_conflicts,
     "journal-comparison": journals.journal_comparison_report,
     "journal-versions": journals.journal_versions_current,
     "journal-version-history": journals.journal_version_history,

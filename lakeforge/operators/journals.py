@@ -135,3 +135,19 @@ def key_presence(left: DataFrame, right: DataFrame, key: str = "issn") -> DataFr
         F.coalesce("jcr_rows", F.lit(0)).cast("bigint").alias("jcr_rows"),
         F.coalesce("scimago_rows", F.lit(0)).cast("bigint").alias("scimago_rows"))
 
+
+
+def title_conflicts(left: DataFrame, right: DataFrame, key: str = "issn") -> DataFrame:
+    """Keys listed in both lists under different titles.
+
+    ``diferenca`` is 'case' when the titles differ only in letter case or
+    surrounding spaces, else 'text'. Each list is first reduced to its
+    distinct (key, title) pairs, so repeated lines do not multiply the pairs.
+    """
+    def titles(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col(key).isNotNull() & F.col("titulo").isNotNull())
+                .select(key, F.col("titulo").alias(name)).distinct())
+    pairs = join_dimension(titles(left, "titulo_jcr"), titles(right, "titulo_scimago"), key)
+    same_letters = F.lower(F.trim("titulo_jcr")) == F.lower(F.trim("titulo_scimago"))
+    return (pairs.where(F.col("titulo_jcr") != F.col("titulo_scimago"))
+            .withColumn("diferenca", F.when(same_letters, "case").otherwise("text")))

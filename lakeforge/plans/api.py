@@ -231,3 +231,4 @@ SELECT s.resource, CAST(s.stop + 1 AS BIGINT) AS pages_read,
        CAST(s.stop * 100 AS BIGINT) AS last_offset
 FROM stop s LEFT JOIN sized z ON z.resource = s.resource AND z.idx = s.stop
 """
+

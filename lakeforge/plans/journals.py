@@ -72,6 +72,12 @@ def journal_key_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return J.key_presence(jcr, sci)
 
 
+def journal_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """ISSNs listed in both lists under different titles, by kind of difference."""
+    jcr, sci = standardized_lists(spark, root)
+    return J.title_conflicts(jcr, sci)
+
+
 @dataclass
 class ComparisonReport:
     parquet_path: str
@@ -256,3 +262,12 @@ SELECT j.issn, j.titulo, j.total_citacoes AS citacoes_jcr, s.total_citacoes AS c
 FROM jcr j JOIN sci s ON j.issn = s.issn
 WHERE s.fator_impacto IS NOT NULL AND j.fator_impacto IS NOT NULL
 """
+
+JOURNAL_TITLE_CONFLICTS_SQL = STANDARDIZED_JOURNALS_SQL + """
+SELECT a.issn, a.titulo AS titulo_jcr, b.titulo AS titulo_scimago,
+       CASE WHEN lower(trim(a.titulo, ' ')) = lower(trim(b.titulo, ' ')) THEN 'case' ELSE 'text' END AS diferenca
+FROM (SELECT DISTINCT issn, titulo FROM jcr WHERE issn IS NOT NULL AND titulo IS NOT NULL) a
+JOIN (SELECT DISTINCT issn, titulo FROM sci WHERE issn IS NOT NULL AND titulo IS NOT NULL) b
+  ON a.issn = b.issn
+WHERE a.titulo <> b.titulo
+"""

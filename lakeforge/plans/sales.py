@@ -123,11 +123,43 @@ def invalid_state_codes(customers: DataFrame) -> DataFrame:
     ``estado_limpo`` is the trimmed, upper-cased value when that is a valid
     code (' sp' gives 'SP'), else null (spelled-out names, one letter, null).
     """
-    code = "^[A-Z]{2}$"
-    cleaned = F.upper(F.trim("estado"))
-    return (customers.where(F.col("estado").isNull() | ~F.col("estado").rlike(code))
-            .select("cliente_id", "estado",
-                    F.when(cleaned.rlike(code), cleaned).alias("estado_limpo")))
+    return (customers.where(F.col("estado").isNull() | ~F.col("estado").rlike("^[A-Z]{2}$"))
+            .select("cliente_id", "estado", cleaned_state(F.col("estado")).alias("estado_limpo")))
+
+
+def cleaned_state(estado) -> F.Column:
+    """Trimmed, upper-cased state code when that is two letters A-Z, else null."""
+    cleaned = F.upper(F.trim(estado))
+    return F.when(cleaned.rlike("^[A-Z]{2}$"), cleaned)
+
+
+def state_summary(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Customers, distinct sales and list-price revenue per cleaned state code.
+
+    Customers are counted from the customer table (with or without sales);
+    sales are counted once per sale id and must have a customer and product.
+    States that cannot be cleaned form one group with a null code. Sales are
+    reduced to one row per customer before they meet the customer table.
+    """
+    cust = customers.select("cliente_id", cleaned_state(F.col("estado")).alias("estado"))
+    per_state_customers = cust.groupBy("estado").agg(F.count(F.lit(1)).alias("clientes"))
+    lines = join_dimension(distinct_sales(sales).select("cliente_id", "produto_id", "quantidade"),
+                           products.select("produto_id", "preco"), "produto_id",
+                           max_broadcast_rows=max_broadcast_rows)
+    per_customer = lines.groupBy("cliente_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("quantidade") * F.col("preco")).alias("_total"))
+    per_state_sales = (join_dimension(per_customer, cust, "cliente_id",
+                                      max_broadcast_rows=max_broadcast_rows)
+                       .groupBy("estado").agg(F.sum("_n").alias("vendas"),
+                                              F.sum("_total").alias("_total")))
+    a, b = per_state_customers.alias("a"), per_state_sales.alias("b")
+    both = a.join(b, F.col("a.estado").eqNullSafe(F.col("b.estado")), "full_outer")
+    return both.select(
+        F.coalesce("a.estado", "b.estado").alias("estado"),
+        F.coalesce("clientes", F.lit(0)).cast("bigint").alias("clientes"),
+        F.coalesce("vendas", F.lit(0)).cast("bigint").alias("vendas"),
+        F.round(F.col("_total"), 2).cast("double").alias("receita"))
 
 
 def late_sales(sales: DataFrame, tolerance_days: int = 1) -> DataFrame:
@@ -182,6 +214,12 @@ def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_month(sales, products)
 
 
+def customer_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, sales and revenue per cleaned state code."""
+    sales, customers, products = _tables(spark, root)
+    return state_summary(sales, customers, products)
+
+
 def late_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sales dated more than a day before sales with lower ids."""
     shared_dir(spark)
@@ -269,3 +307,19 @@ FROM (
         WHERE venda_id IS NOT NULL AND data_venda IS NOT NULL))
 WHERE data_venda < ultima_anterior - INTERVAL 1 DAY
 """
+
+CUSTOMER_STATE_SUMMARY_SQL = """
+WITH c AS (
+  SELECT cliente_id,
+         CASE WHEN regexp_full_match(upper(trim(estado)), '[A-Z]{2}') THEN upper(trim(estado)) END AS estado
+  FROM shoppers
+), v AS (SELECT DISTINCT * FROM purchases),
+cs AS (SELECT estado, COUNT(*) AS clientes FROM c GROUP BY estado),
+ss AS (
+  SELECT c.estado, COUNT(*) AS vendas, SUM(v.quantidade * p.preco) AS total
+  FROM v JOIN products p ON v.produto_id = p.produto_id JOIN c ON v.cliente_id = c.cliente_id
+  GROUP BY c.estado)
+SELECT coalesce(cs.estado, ss.estado) AS estado, CAST(coalesce(clientes, 0) AS BIGINT) AS clientes,
+       CAST(coalesce(vendas, 0) AS BIGINT) AS vendas, CAST(ROUND(total, 2) AS DOUBLE) AS receita
+FROM cs FULL OUTER JOIN ss ON cs.estado IS NOT DISTINCT FROM ss.estado
+"""

@@ -103,6 +103,7 @@ def test_versions_keep_history(spark, scratch_dir):
     (journals.journal_key_reconcile, journals.JOURNAL_KEY_RECONCILE_SQL),
     (journals.journal_comparison_report, journals.MATCHED_JOURNALS_SQL),
     (journals.journal_versions_current, journals.JOURNAL_VERSIONS_CURRENT_SQL),
+    (journals.journal_title_conflicts, journals.JOURNAL_TITLE_CONFLICTS_SQL),
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
@@ -122,3 +123,14 @@ def test_time_travel(spark, sf001):
     assert len(earliest) == len(current) > 0
     assert all(r.impacto_jcr == 999.9 for r in current)
     assert all(r.impacto_jcr != 999.9 for r in earliest)
+
+
+def test_title_conflicts_kinds(spark):
+    left = J.standardize(spark.createDataFrame(
+        [("1", "Acta X", "a", "k1", "1", "1"), ("2", "Acta X", "a", "k1", "1", "1"),
+         ("3", "Revista Y", "r", "k2", "1", "1"), ("4", None, "n", "k3", "1", "1")], RAW))
+    right = J.standardize(spark.createDataFrame(
+        [("1", "ACTA X ", "a", "k1", "1", "1"), ("2", "Revista Z", "r", "k2", "1", "1"),
+         ("3", "Other", "o", "k3", "1", "1")], RAW))
+    got = sorted(tuple(r) for r in J.title_conflicts(left, right).collect())
+    assert got == [("k1", "Acta X", "ACTA X ", "case"), ("k2", "Revista Y", "Revista Z", "text")]

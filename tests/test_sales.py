@@ -86,6 +86,7 @@ def test_dedup_counts_each_sale_once(tiny):
     (sales.net_revenue_by_month, sales.NET_REVENUE_BY_MONTH_SQL),
     (sales.invalid_state_codes_report, sales.INVALID_STATE_CODES_SQL),
     (sales.late_sales_rows, sales.LATE_SALES_ROWS_SQL),
+    (sales.customer_state_summary, sales.CUSTOMER_STATE_SUMMARY_SQL),
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
@@ -139,3 +140,9 @@ def test_late_sales_brute_force(spark):
             want.append((i + 1, float(latest - d)))
         latest = d if latest is None else max(latest, d)
     assert got == want
+
+
+def test_state_summary_counts_customers_without_sales(tiny):
+    s, c, p = tiny
+    got = {r.estado: (r.clientes, r.vendas, r.receita) for r in sales.state_summary(s, c, p).collect()}
+    assert got == {None: (3, 5, 67.65)}
