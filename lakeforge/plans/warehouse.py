@@ -51,7 +51,7 @@ def sales_report_job(spark: SparkSession, root: str, database: str, result_locat
 def sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the report job into the database tied to ``root``; return the result table."""
     return sales_report_job(spark, root, database_for(root),
-                            new_work_dir(spark, "sales_report") + "/resultado", show=False)
+                            new_work_dir(spark, "sales_report") + "/resultado")
 
 
 def _rows_at(spark: SparkSession, path: str) -> int:
