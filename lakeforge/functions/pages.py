@@ -12,3 +12,8 @@ PAGE_SCHEMA = ("count bigint, next string, previous string, "
 def parse_page(body: Column, schema: str = PAGE_SCHEMA) -> Column:
     """The page envelope as a struct (null fields for a body that is not JSON)."""
     return F.from_json(body, schema)
+
+
+def array_length(array: Column) -> Column:
+    """Number of elements, null for a null array whatever the session's ANSI setting."""
+    return F.when(array.isNotNull(), F.size(array))

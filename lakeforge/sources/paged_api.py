@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lakeforge.functions.pages import array_length
+
 RESPONSE_SCHEMA = ("page_offset bigint, page_limit int, requested_at timestamp, "
                    "http_status int, attempts int, body string")
 RETRY_STATUSES = {429, 500, 502, 503, 504}
@@ -135,7 +137,7 @@ def read_paged_api_until_short(spark: SparkSession, url: str, resource: str, sta
                         offsets=wave)
          .write.mode("append").parquet(staging))
         sizes = (spark.read.parquet(staging).where(F.col("page_offset").isin(wave))
-                 .select("page_offset", F.coalesce(F.size(F.from_json(
+                 .select("page_offset", F.coalesce(array_length(F.from_json(
                      "body", "results array<string>")["results"]), F.lit(0)).alias("n"))
                  .where(F.col("n") < page_size).agg(F.min("page_offset")).first()[0])
         if sizes is not None:
