@@ -25,6 +25,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this writer knows of; the history is read once, then kept
+        # current by this (single) writer's own commits.
+        self._bounds: tuple[int | None, int | None] | None = None
 
     @property
     def data_path(self) -> str:
@@ -44,16 +47,18 @@ class VersionedTable:
             hist = self.spark.createDataFrame([], HISTORY_SCHEMA)
         return hist.orderBy("version")
 
-    def _version_bound(self, fn) -> int | None:
-        row = self.history().agg(fn("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def _known(self) -> tuple[int | None, int | None]:
+        if self._bounds is None:
+            row = self.history().agg(F.min("version").alias("lo"), F.max("version").alias("hi")).first()
+            self._bounds = (row["lo"], row["hi"]) if row is not None else (None, None)
+        return self._bounds
 
     def current_version(self) -> int | None:
-        return self._version_bound(F.max)
+        return self._known()[1]
 
     def earliest_version(self) -> int | None:
         """The first version ever written, even after later replaces."""
-        return self._version_bound(F.min)
+        return self._known()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the current one), read by partition pruning."""
@@ -75,6 +80,8 @@ class VersionedTable:
             F.lit(operation).alias("operation"),
             F.lit(rows).cast("bigint").alias("row_count"))
         record.write.mode("append").parquet(self.history_path)
+        earliest = self.earliest_version()
+        self._bounds = (version if earliest is None else earliest, version)
         return version
 
     def replace(self, df: DataFrame) -> int:
