@@ -127,3 +127,16 @@ def test_stream_windows_agree_with_batch(spark, sf001):
              events.tumbling_sales_batch(spark, sf001).collect()}
     for r in streams.window_sales_stream_job(spark, sf001).collect():
         assert tuple(r)[:6] == batch[(r.categoria, r.window_start)]
+
+
+def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
+    from lakeforge.streaming.sources import MESSAGE_SCHEMA, read_event_stream
+    from lakeforge.streaming import windows as SW
+    source = os.path.join(scratch_dir, "json")
+    messages(spark, [body(1), body(2), body(45)]).write.json(source)
+    stream = read_event_stream(spark, "json", {"maxFilesPerTrigger": "1"}, MESSAGE_SCHEMA, source)
+    query = SW.start_window_sink(SW.window_sales_stream(stream), f"{scratch_dir}/out",
+                                 f"{scratch_dir}/ckpt", available_now=True, state_partitions=2)
+    SW.run_until_caught_up(query)
+    got = [(r.window_start, r.qtd_eventos) for r in SW.read_windows(spark, f"{scratch_dir}/out").collect()]
+    assert got == [(BASE, 2)]
