@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every lakeforge session gets: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime, and splits skewed join partitions.
 DEFAULT_CONF = {
@@ -45,13 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate or result data without a caller-given
-    location put it below this folder, which every executor can reach.
+    location put it below this folder, which every executor can reach. When
+    the setting is absent, a folder below the session's warehouse directory
+    (where managed tables live, so also shared on a cluster) is used and
+    registered as the checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder shared by the "
-            "driver and every executor (for example on HDFS or object storage)")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lakeforge_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
