@@ -16,7 +16,7 @@ from lakeforge.sources.tables import read_table
 ALPHABET = "aZé ç'\t\n\r\f\x0b\xa0.,-1İK"
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=60))
 def test_tokenizers_match_regexes(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
