@@ -7,17 +7,24 @@ summaries of all tasks are then added up per item by a shuffle and pruned the
 same way once more. Every estimate is a lower bound of the true count, off by
 at most N / (k + 1) for N items in total (Agarwal et al., "Mergeable
 Summaries", PODS 2012).
+
+Batches arrive as Arrow record batches and are counted with Arrow compute
+functions; only the k counters per task leave the task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SUMMARY_SCHEMA = "item string, weight long"
+
 
 def counters_for_error(relative_error: float) -> int:
     """Smallest ``k`` whose error bound N / (k + 1) is below ``relative_error`` x N."""
@@ -32,30 +39,52 @@ def _prune(summary: pd.Series, k: int) -> pd.Series:
     return ordered.iloc[:k] - threshold
 
 
-def _fold_partition(k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_partition(k: int, items_of: Callable[[pa.Array], pa.Array]):
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            counts = batch["item"].value_counts()
-            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(object),
-                            "weight": summary.to_numpy(dtype="int64")})
+            items = items_of(batch.column(0))
+            items = items.filter(pc.is_valid(items))
+            if len(items) == 0:
+                continue
+            counts = pc.value_counts(items)
+            batch_counts = pd.Series(counts.field("counts").to_numpy(zero_copy_only=False),
+                                     index=counts.field("values").to_pandas(), dtype="int64")
+            summary = _prune(summary.add(batch_counts, fill_value=0).astype("int64"), k)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(summary.index.astype(object), pa.string()),
+             pa.array(summary.to_numpy(dtype="int64"), pa.int64())], names=["item", "weight"])
     return fold
 
 
-def frequent_items(items: DataFrame, column: str, k: int) -> DataFrame:
-    """Misra-Gries estimates (``item``, ``estimated_count``) for ``column`` of ``items``.
-
-    At most ``k`` rows per task leave the map side; the final prune needs
-    only the (k+1)-th largest summed weight, a bounded top-k.
-    """
-    item_type = items.schema[column].dataType.simpleString()
-    partial = (items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-               .mapInPandas(_fold_partition(k), f"item {item_type}, weight long"))
+def _merge(partial: DataFrame, k: int) -> DataFrame:
     summed = partial.groupBy("item").agg(F.sum("weight").alias("weight"))
     kth = (summed.orderBy(F.desc("weight")).limit(k + 1)
-           .agg(F.when(F.count(F.lit(1)) > k, F.min("weight")).otherwise(F.lit(0))
-                .alias("t")))
+           .agg(F.when(F.count(F.lit(1)) > k, F.min("weight")).otherwise(F.lit(0)).alias("t")))
     threshold = kth.select("t").scalar()
     return summed.select(
         "item", F.greatest(F.col("weight") - threshold, F.lit(0)).alias("estimated_count"))
+
+
+def frequent_items(items: DataFrame, column: str, k: int) -> DataFrame:
+    """Misra-Gries estimates (``item``, ``estimated_count``) for text ``column`` of ``items``.
+
+    At most ``k`` rows per task leave the map side; the final prune needs
+    only the (k+1)-th largest summed weight, a bounded top-k.
+    """
+    source = items.select(F.col(column).cast("string").alias("item"))
+    return _merge(source.mapInArrow(_fold_partition(k, lambda a: a), SUMMARY_SCHEMA), k)
+
+
+def frequent_tokens(lines: DataFrame, column: str, k: int, separators: str) -> DataFrame:
+    """Misra-Gries estimates for the tokens of text lines, split at ``separators``.
+
+    Lines, not exploded tokens, are sent to the tasks' Arrow batches and split
+    there with the same regular expression (RE2 and Java agree on a plain
+    character class), so far fewer rows cross into Python.
+    """
+    def tokens_of(text: pa.Array) -> pa.Array:
+        tokens = pc.list_flatten(pc.split_pattern_regex(text, separators))
+        return tokens.filter(pc.not_equal(tokens, ""))
+    source = lines.select(F.col(column).alias("line")).where(F.col("line").isNotNull())
+    return _merge(source.mapInArrow(_fold_partition(k, tokens_of), SUMMARY_SCHEMA), k)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.text import TOKENIZERS
-from lakeforge.operators.sketches import counters_for_error, frequent_items
+from lakeforge.functions.text import TOKENIZERS, WHITESPACE_SEPARATORS
+from lakeforge.operators.sketches import counters_for_error, frequent_items, frequent_tokens
 
 
 def tokens(lines: DataFrame, tokenizer: str, text: str = "value") -> DataFrame:
@@ -62,9 +62,16 @@ def corpus_totals(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def approx_top_words(lines: DataFrame, k: int = 20, relative_error: float = 0.001,
                      tokenizer: str = "whitespace", text: str = "value") -> DataFrame:
-    """Approximate ``k`` most frequent tokens with counts within ``relative_error`` x N."""
-    estimates = frequent_items(tokens(lines, tokenizer, text), "word",
-                               counters_for_error(relative_error))
+    """Approximate ``k`` most frequent tokens with counts within ``relative_error`` x N.
+
+    Whitespace tokens are split inside the tasks; other tokenizers run as
+    column expressions and their tokens are folded.
+    """
+    counters = counters_for_error(relative_error)
+    if tokenizer == "whitespace":
+        estimates = frequent_tokens(lines, text, counters, WHITESPACE_SEPARATORS)
+    else:
+        estimates = frequent_items(tokens(lines, tokenizer, text), "word", counters)
     return (estimates.select(F.col("item").alias("word"),
                              F.col("estimated_count").cast("bigint").alias("estimated_count"))
             .orderBy(F.desc("estimated_count"), F.asc("word")).limit(k))
