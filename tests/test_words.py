@@ -95,8 +95,9 @@ def test_sketch_error_bound_on_skewed_stream(spark):
     assert est["hot"] >= exact["hot"] - bound
 
 
-def test_approx_top_words_guarantee(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_top_words_guarantee(spark, scale):
+    lines = spark.read.parquet(f"{data_root(scale)}/text_lines.parquet")
     exact = W.word_counts(lines, "whitespace").orderBy(F.desc("count"), "word").collect()
     total = sum(r["count"] for r in exact)
     e = 0.001 * total
