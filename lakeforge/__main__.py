@@ -21,6 +21,7 @@ from lakeforge.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="python -m lakeforge")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")

@@ -22,6 +22,7 @@ HISTORY_SCHEMA = ("load_id string, table_name string, row_count bigint, status s
 
 
 def table_location(root: str, dataset: str, table: str) -> str:
+    """Folder of one loaded table: ``<root>/<dataset>/<table>``."""
     return f"{root.rstrip('/')}/{dataset}/{table}"
 
 

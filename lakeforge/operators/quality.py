@@ -21,6 +21,7 @@ class Rule:
 
 
 def not_null(column: str) -> Rule:
+    """The column must have a value."""
     return Rule(f"{column}_not_null", F.col(column).isNull())
 
 
@@ -99,14 +100,14 @@ def key_cardinality(tables: Sequence[tuple[str, DataFrame, str]], *,
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
                             F.count(key).alias("non_null"), distinct)
                      .select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"),
-                             "row_count", "non_null", distinct_name(approximate)))
+                             "row_count", "non_null", _distinct_name(approximate)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "key_column",
                       F.col("row_count").cast("bigint"), F.col("non_null").cast("bigint"),
-                      F.col(distinct_name(approximate)).cast("bigint"))
+                      F.col(_distinct_name(approximate)).cast("bigint"))
 
 
-def distinct_name(approximate: bool) -> str:
+def _distinct_name(approximate: bool) -> str:
     return "distinct_estimate" if approximate else "distinct_keys"

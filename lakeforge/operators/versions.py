@@ -22,6 +22,8 @@ HISTORY_SCHEMA = "version bigint, committed_at timestamp, operation string, row_
 
 
 class VersionedTable:
+    """A table under ``root`` whose contents change only by adding versions."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -54,6 +56,7 @@ class VersionedTable:
         return self._bounds
 
     def current_version(self) -> int | None:
+        """The latest committed version, or None before the first commit."""
         return self._known()[1]
 
     def earliest_version(self) -> int | None:

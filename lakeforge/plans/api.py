@@ -36,6 +36,8 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class ApiLoadReport:
+    """Where a load wrote, the loaded records, and the reported figures."""
+
     path: str
     records: DataFrame
     figures: dict = field(default_factory=dict)

@@ -18,6 +18,7 @@ MESSAGES = "sale_events"
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message table decoded, its scan spread over task slots when it is small."""
     ensure_utc(spark)
     return E.decode_messages(spread(read_table(spark, root, MESSAGES)))
 

@@ -29,6 +29,7 @@ SELECTION_PATTERNS = ("purchases.venda_id", "purchases.data_venda", "purchases.v
 
 
 def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three source tables by name."""
     ensure_utc(spark)
     return {name: read_table(spark, root, name) for name in SOURCE_KEYS}
 

@@ -26,6 +26,7 @@ UPDATED_IMPACT = 999.9
 
 
 def standardized_lists(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Both journal lists renamed, trimmed and typed (first list, second list)."""
     return (J.standardize(read_table(spark, root, FIRST)),
             J.standardize(read_table(spark, root, SECOND)))
 
@@ -80,6 +81,8 @@ def journal_title_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class ComparisonReport:
+    """Output folders, the matched rows read back, and the reported figures."""
+
     parquet_path: str
     csv_path: str
     matched: DataFrame
@@ -128,6 +131,8 @@ def leading_title(spark: SparkSession, root: str) -> str | None:
 
 @dataclass
 class VersionsReport:
+    """The table, the updated title, its impact before and after, history and earliest rows."""
+
     table: VersionedTable
     title: str | None
     before: list

@@ -56,11 +56,15 @@ def fetch_page(url: str, max_retries: int = 5, timeout: float = 30.0,
 
 
 class OffsetGroup(InputPartition):
+    """The page offsets one task fetches."""
+
     def __init__(self, offsets: list[int]):
         self.offsets = offsets
 
 
 class PagedApiReader(DataSourceReader):
+    """Plans the offsets on the driver and fetches the pages in the tasks."""
+
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
         self.page_size = int(options.get("pageSize", 100))
@@ -83,11 +87,13 @@ class PagedApiReader(DataSourceReader):
         return list(range(0, max(end, 1), self.page_size))
 
     def partitions(self):
+        """Offsets dealt over at most ``concurrency`` partitions."""
         offsets = self._all_offsets()
         groups = [offsets[i::self.concurrency] for i in range(self.concurrency)]
         return [OffsetGroup(g) for g in groups if g]
 
     def read(self, partition: OffsetGroup):
+        """One row per page response of this partition's offsets."""
         for offset in partition.offsets:
             requested = dt.datetime.now(dt.timezone.utc)
             status, body, attempts = fetch_page(self._url(offset), self.max_retries, self.timeout)
@@ -95,6 +101,8 @@ class PagedApiReader(DataSourceReader):
 
 
 class PagedApiDataSource(DataSource):
+    """The ``paged_api`` format: page responses of an offset/limit endpoint."""
+
     @classmethod
     def name(cls) -> str:
         return "paged_api"
