@@ -15,11 +15,14 @@ from lakeforge.sinks.files import write_parquet
 from lakeforge.sources import catalog
 from lakeforge.sources.tables import read_table, table_path
 
-# Typed declarations of the raw inputs (only the columns the report reads).
+# Typed declarations of the raw inputs; scans still read only the columns used.
 RAW_TABLES = {
-    "purchases": "venda_id BIGINT, cliente_id BIGINT, produto_id BIGINT, quantidade INT",
-    "shoppers": "cliente_id BIGINT, estado STRING",
-    "products": "produto_id BIGINT, categoria STRING, preco DECIMAL(12,2)",
+    "purchases": ("venda_id BIGINT, cliente_id BIGINT, produto_id BIGINT, data_venda TIMESTAMP_NTZ, "
+                  "quantidade INT, valor_unitario DECIMAL(12,2), desconto DECIMAL(5,4)"),
+    "shoppers": ("cliente_id BIGINT, nome STRING, email STRING, cidade STRING, estado STRING, "
+                 "criado_em TIMESTAMP_NTZ"),
+    "products": ("produto_id BIGINT, nome STRING, categoria STRING, preco DECIMAL(12,2), "
+                 "estoque INT, criado_em TIMESTAMP_NTZ"),
 }
 RESULT_COLUMNS = "estado STRING, categoria STRING, total_vendido DOUBLE, num_vendas BIGINT"
 
