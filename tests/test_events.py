@@ -133,7 +133,8 @@ def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
     from lakeforge.streaming.sources import MESSAGE_SCHEMA, read_event_stream
     from lakeforge.streaming import windows as SW
     source = os.path.join(scratch_dir, "json")
-    messages(spark, [body(1), body(2), body(45)]).write.json(source)
+    # One file, so the three events arrive in one micro-batch in a fixed order.
+    messages(spark, [body(1), body(2), body(45)]).coalesce(1).write.json(source)
     stream = read_event_stream(spark, "json", {"maxFilesPerTrigger": "1"}, MESSAGE_SCHEMA, source)
     query = SW.start_window_sink(SW.window_sales_stream(stream), f"{scratch_dir}/out",
                                  f"{scratch_dir}/ckpt", available_now=True, state_partitions=2)
