@@ -111,3 +111,24 @@ def key_cardinality(tables: Sequence[tuple[str, DataFrame, str]], *,
 
 def _distinct_name(approximate: bool) -> str:
     return "distinct_estimate" if approximate else "distinct_keys"
+
+
+def reconcile_keys(source: DataFrame, loaded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys missing from the load (side 'missing') and keys only in it (side 'extra').
+
+    Distinct keys are compared with null-safe equality, so a null key present
+    on both sides matches. Each direction is one anti join.
+    """
+    src = source.select(*keys).distinct()
+    dst = loaded.select(*keys).distinct()
+
+    def only_in(left: DataFrame, right: DataFrame, side: str) -> DataFrame:
+        a, b = left.alias("a"), right.alias("b")
+        cond = None
+        for k in keys:
+            term = F.col(f"a.`{k}`").eqNullSafe(F.col(f"b.`{k}`"))
+            cond = term if cond is None else cond & term
+        return a.join(b, cond, "left_anti").select(*[F.col(f"a.`{k}`").alias(k) for k in keys],
+                                                  F.lit(side).alias("side"))
+
+    return only_in(src, dst, "missing").unionByName(only_in(dst, src, "extra"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import manifests as M
+from lakeforge.operators.quality import reconcile_keys
 from lakeforge.session import ensure_utc, new_work_dir
 from lakeforge.sinks.files import write_parquet
 from lakeforge.sources.files import copy_files, file_manifest
@@ -32,12 +33,11 @@ def publish_dataset(spark: SparkSession, source: str, destination: str,
 
 def verify_copy(source: DataFrame, copy: DataFrame, key: str) -> dict:
     """Row counts of both sides and keys present on only one side."""
-    src_keys = source.select(key).distinct()
-    dst_keys = copy.select(key).distinct()
+    sides = {r["side"]: r["n"] for r in reconcile_keys(source, copy, [key])
+             .groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
     figures = {
         "source_rows": source.count(), "copy_rows": copy.count(),
-        "missing_keys": src_keys.join(dst_keys, key, "left_anti").count(),
-        "extra_keys": dst_keys.join(src_keys, key, "left_anti").count(),
+        "missing_keys": sides.get("missing", 0), "extra_keys": sides.get("extra", 0),
     }
     figures["ok"] = (figures["source_rows"] == figures["copy_rows"]
                      and figures["missing_keys"] == 0 and figures["extra_keys"] == 0)

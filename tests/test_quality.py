@@ -62,3 +62,10 @@ def test_cardinality_laws(spark, sf001):
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))
+
+
+def test_reconcile_keys_null_safe(spark):
+    src = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k bigint")
+    dst = spark.createDataFrame([(2,), (3,), (None,)], "k bigint")
+    got = sorted(tuple(r) for r in Q.reconcile_keys(src, dst, ["k"]).collect())
+    assert got == [(1, "missing"), (3, "extra")]
