@@ -159,7 +159,7 @@ def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     audit = audit_load(report.records, read_table(spark, root, SNAPSHOT))
     verdict = audit.where(F.col("check_name") == "overall").agg(
         F.bool_and("passed").alias("ok")).first()["ok"]
-    log.info("load audit: %s", "pass" if verdict else "fail")
+    print(f"load audit: {'pass' if verdict else 'fail'}")
     return audit
 
 

@@ -157,7 +157,7 @@ def journal_versions_job(spark: SparkSession, root: str, store: str,
     table.update_where(is_title, {"impacto_jcr": F.lit(UPDATED_IMPACT)})
     after = [tuple(r) for r in table.read().where(is_title)
              .select("titulo", "impacto_jcr").limit(20).collect()]
-    log.info("impact of %r before %s after %s", title, before, after)
+    print(f"impact of {title!r}: before {before}, after {after}")
     earliest = table.read(table.earliest_version()).where(is_title)
     return VersionsReport(table, title, before, after, table.history(), earliest)
 
