@@ -7,7 +7,6 @@ published as a versioned table whose older versions stay readable.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,6 @@ from lakeforge.session import new_work_dir
 from lakeforge.sinks.files import write_csv, write_parquet
 from lakeforge.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 FIRST, SECOND = "journal_jcr", "journal_scimago"
 UPDATED_IMPACT = 999.9
@@ -113,7 +111,13 @@ def journal_comparison_job(spark: SparkSession, root: str, output_dir: str) -> C
     write_csv(spark.read.parquet(parquet_path), csv_path)
     back = spark.read.parquet(parquet_path)
     figures["rows_written"] = back.count()
-    log.info("journal comparison: %s", figures)
+    for fonte, (rows, null_impact) in figures["lists"].items():
+        print(f"{fonte}: {rows} rows, {null_impact} without impact factor")
+    for row in figures["stats"]:
+        print(f"stats {row}")
+    print(f"top titles by impact: {figures['top_titles']}")
+    print(f"top citation gaps: {figures['top_gaps']}")
+    print(f"rows written: {figures['rows_written']}")
     return ComparisonReport(parquet_path, csv_path, back, figures)
 
 

@@ -8,7 +8,6 @@ counts as text (``word<TAB>n`` by word bytes, or ``('word', n)`` by count).
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from lakeforge.session import new_work_dir
 from lakeforge.sinks.files import read_counts_text, write_counts_text
 from lakeforge.sources.tables import read_table
 
-log = logging.getLogger(__name__)
 
 LINES = "text_lines"
 
@@ -60,9 +58,9 @@ def normalized_word_count_job(lines: DataFrame, output_path: str,
     figures = totals.first().asDict()
     figures["lines"] = lines.count()
     figures["top"] = [tuple(r) for r in W.numbered_top_words(written, top_k).collect()]
-    log.info("lines=%(lines)s words=%(words)s distinct=%(distinct)s", figures)
+    print(f"lines: {figures['lines']}  words: {figures['words']}  distinct: {figures['distinct']}")
     for pos, word, n in figures["top"]:
-        log.info("%d. %s: %d", pos, word, n)
+        print(f"{pos}. {word}: {n}")
     return WordCountReport(output_path, written, figures)
 
 
