@@ -18,7 +18,6 @@ from lakeforge.session import new_work_dir
 from lakeforge.sinks.files import write_csv, write_parquet
 from lakeforge.sources.tables import read_table
 
-
 FIRST, SECOND = "journal_jcr", "journal_scimago"
 UPDATED_IMPACT = 999.9
 

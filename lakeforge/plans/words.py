@@ -19,7 +19,6 @@ from lakeforge.session import new_work_dir
 from lakeforge.sinks.files import read_counts_text, write_counts_text
 from lakeforge.sources.tables import read_table
 
-
 LINES = "text_lines"
 
 
