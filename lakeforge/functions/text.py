@@ -13,7 +13,7 @@ NON_LETTERS = "[^a-z]+"
 
 
 def _non_empty(tokens: Column) -> Column:
-    return F.filter(tokens, lambda t: t != F.lit(""))
+    return F.array_remove(tokens, "")
 
 
 def whitespace_tokens(text: Column) -> Column:
