@@ -141,3 +141,15 @@ def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
     SW.run_until_caught_up(query)
     got = [(r.window_start, r.qtd_eventos) for r in SW.read_windows(spark, f"{scratch_dir}/out").collect()]
     assert got == [(BASE, 2)]
+
+
+def test_window_state_in_rocksdb(spark, sf001, scratch_dir):
+    from lakeforge.streaming import windows as SW
+    from lakeforge.streaming.sources import file_message_stream
+    stream = file_message_stream(spark, sf001, glob="sale_events.parquet")
+    query = SW.start_window_sink(SW.window_sales_stream(stream), f"{scratch_dir}/out",
+                                 f"{scratch_dir}/ckpt", available_now=True, state_partitions=4,
+                                 state_in_rocksdb=True)
+    SW.run_until_caught_up(query)
+    rocks = SW.read_windows(spark, f"{scratch_dir}/out")
+    assert_matches_sql(rocks, events.WINDOW_SALES_STREAM_SQL, sf001)
