@@ -44,3 +44,9 @@ def test_delimited_text_like_a_warehouse(spark, scratch_dir):
                                fmt="csv", options=catalog.DELIMITED_TEXT_OPTIONS)
     rows = {r.id: (r.nome, r.preco) for r in t.collect()}
     assert rows == {1: ('"Caneta"', 2.5), 2: (None, None)}
+
+
+def test_sql_over_view(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2)], "k string, v int")
+    got = catalog.sql_over_view(df, "valores", "SELECT k, SUM(v) AS total FROM valores GROUP BY k ORDER BY k")
+    assert [tuple(r) for r in got.collect()] == [("a", 5), ("b", 1)]
