@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "journal-time-travel": journals.journal_time_travel,
     "decode-sale-events": events.decode_sale_events,
     "tumbling-sales": events.tumbling_sales_batch,
+    "peak-category-windows": events.peak_category_windows,
     "late-events": events.late_events_dropped,
     "duplicate-event-ids": events.duplicate_event_ids,
     "window-sales-stream": streams.window_sales_stream_job,
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
     "normalize-pages": api.normalize_nested_pages,
     "paged-read-without-total": api.paged_read_without_total,
     "page-coverage": api.page_coverage,
+    "api-request-outcomes": api.api_request_outcomes,
     "reconcile-api-names": api.reconcile_api_names,
     "load-audit": api.load_audit_job,
     "sql-source-to-lake": ingest.sql_source_to_lake,

@@ -70,3 +70,20 @@ def late_events(events: DataFrame, *, delay_seconds: int = 10, window_seconds: i
                         (F.col("_seen") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
                         .alias("watermark"))
             .where(F.col("window_end") <= F.col("watermark")))
+
+
+def peak_windows(windows: DataFrame) -> DataFrame:
+    """Per category and day, the window with the highest revenue (earliest on ties).
+
+    The best window is kept with a max over a struct, a partial-then-final
+    aggregation, so a category with very many windows never sorts them in
+    one task.
+    """
+    ranked = windows.where(F.col("faturamento").isNotNull()).withColumn(
+        "dt", F.to_date("window_start"))
+    best = ranked.groupBy("categoria", "dt").agg(F.max(F.struct(
+        F.col("faturamento"), (-F.unix_micros("window_start")).alias("_neg_start"),
+        "window_start", "qtd_eventos")).alias("b"))
+    return best.select("categoria", "dt", F.col("b.window_start").alias("window_start"),
+                       F.col("b.faturamento").alias("faturamento"),
+                       F.col("b.qtd_eventos").alias("qtd_eventos"))

@@ -97,6 +97,11 @@ def reconcile_api_names(spark: SparkSession, root: str) -> DataFrame:
     return P.reconcile_names(loaded, read_table(spark, root, SNAPSHOT))
 
 
+def api_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per resource and HTTP status: how often the endpoint failed or throttled."""
+    return P.request_outcomes(_responses(spark, root))
+
+
 def _text(column: str):
     return F.col(column).cast("string")
 
@@ -234,3 +239,10 @@ SELECT s.resource, CAST(s.stop + 1 AS BIGINT) AS pages_read,
 FROM stop s LEFT JOIN sized z ON z.resource = s.resource AND z.idx = s.stop
 """
 
+
+API_REQUEST_OUTCOMES_SQL = """
+SELECT resource, http_status, CAST(COUNT(*) AS BIGINT) AS requests,
+       CAST(COUNT(DISTINCT page_offset) AS BIGINT) AS pages,
+       ROUND(COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY resource), 4) AS share
+FROM api_pages GROUP BY resource, http_status
+"""

@@ -33,6 +33,11 @@ def tumbling_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     return E.window_sales(E.timed_events(decoded_messages(spark, root)))
 
 
+def peak_category_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's busiest 30-second window by revenue, per day."""
+    return E.peak_windows(tumbling_sales_batch(spark, root))
+
+
 def late_events_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Events arriving after a 10-second watermark closed their 30-second window."""
     shared_dir(spark)
@@ -119,3 +124,14 @@ SELECT CAST(broker_ts AS DATE) AS dt, CAST(COUNT(*) AS BIGINT) AS eventos,
        CAST(COUNT(DISTINCT evento_id) AS BIGINT) AS eventos_distintos, SUM(valor_total) AS faturamento
 FROM d WHERE parse_ok GROUP BY ALL
 """
+
+PEAK_CATEGORY_WINDOWS_SQL = DECODED_EVENTS_SQL + """
+, w AS (
+  SELECT categoria, to_timestamp(floor(epoch(data_venda) / 30) * 30)::TIMESTAMP AS window_start,
+         CAST(COUNT(*) AS BIGINT) AS qtd_eventos, SUM(valor_total) AS faturamento
+  FROM d WHERE data_venda IS NOT NULL GROUP BY ALL)
+SELECT categoria, CAST(window_start AS DATE) AS dt, window_start, faturamento, qtd_eventos
+FROM w WHERE faturamento IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY categoria, CAST(window_start AS DATE)
+                           ORDER BY faturamento DESC, window_start) = 1
+"""

@@ -106,6 +106,7 @@ def test_rest_source_without_total(spark, scratch_dir):
     (api.paged_read_without_total, api.PAGED_READ_WITHOUT_TOTAL_SQL),
     (api.page_coverage, api.PAGE_COVERAGE_SQL),
     (api.reconcile_api_names, api.RECONCILE_API_NAMES_SQL),
+    (api.api_request_outcomes, api.API_REQUEST_OUTCOMES_SQL),
 ])
 def test_against_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, data_root(scale)), sql, data_root(scale))

@@ -112,6 +112,7 @@ def test_landing_batch_is_idempotent(spark, scratch_dir):
     (events.tumbling_sales_batch, events.TUMBLING_SALES_BATCH_SQL),
     (events.late_events_dropped, events.LATE_EVENTS_DROPPED_SQL),
     (events.duplicate_event_ids, events.DUPLICATE_EVENT_IDS_SQL),
+    (events.peak_category_windows, events.PEAK_CATEGORY_WINDOWS_SQL),
     (streams.window_sales_stream_job, events.WINDOW_SALES_STREAM_SQL),
     (streams.window_sales_sql, events.WINDOW_SALES_STREAM_SQL),
     (streams.raw_event_landing_job, events.RAW_EVENT_LANDING_SQL),
@@ -153,3 +154,13 @@ def test_window_state_in_rocksdb(spark, sf001, scratch_dir):
     SW.run_until_caught_up(query)
     rocks = SW.read_windows(spark, f"{scratch_dir}/out")
     assert_matches_sql(rocks, events.WINDOW_SALES_STREAM_SQL, sf001)
+
+
+def test_peak_window_ties_take_the_earliest(spark):
+    import datetime as dt
+    w = spark.createDataFrame(
+        [("Livros", dt.datetime(2026, 7, 1, 0, 1), 5.0, 1), ("Livros", dt.datetime(2026, 7, 1, 0, 0, 30), 5.0, 2),
+         ("Livros", dt.datetime(2026, 7, 1, 9), 1.0, 1), ("Livros", dt.datetime(2026, 7, 2, 9), None, 3)],
+        "categoria string, window_start timestamp, faturamento double, qtd_eventos bigint")
+    got = [tuple(r) for r in E.peak_windows(w).collect()]
+    assert got == [("Livros", dt.date(2026, 7, 1), dt.datetime(2026, 7, 1, 0, 0, 30), 5.0, 2)]
