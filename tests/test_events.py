@@ -164,3 +164,16 @@ def test_peak_window_ties_take_the_earliest(spark):
         "categoria string, window_start timestamp, faturamento double, qtd_eventos bigint")
     got = [tuple(r) for r in E.peak_windows(w).collect()]
     assert got == [("Livros", dt.date(2026, 7, 1), dt.datetime(2026, 7, 1, 0, 0, 30), 5.0, 2)]
+
+
+def test_publish_landed_day_compacts_files(spark, sf001, scratch_dir):
+    path = streams.land_events(spark, sf001)
+    day = "2026-07-02"
+    small = L.read_landed(spark, path, day)
+    served = L.publish_landed_day(spark, path, f"{scratch_dir}/serving", day, rows_per_file=10_000)
+    assert sorted(map(tuple, served.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+    files_before = small.select("_metadata.file_path").distinct().count()
+    files_after = served.select("_metadata.file_path").distinct().count()
+    assert files_after < files_before and files_after == -(-small.count() // 10_000)
+    L.publish_landed_day(spark, path, f"{scratch_dir}/serving", day, rows_per_file=10_000)
+    assert L.read_landed(spark, f"{scratch_dir}/serving").count() == small.count()
