@@ -52,3 +52,10 @@ def test_landed_partition_read_prunes_dates(spark, sf001):
     path = streams.land_events(spark, sf001)
     plan = plan_of(landing.read_landed(spark, path, "2026-07-02"))
     assert "PartitionFilters: [isnotnull(dt" in plan and "= 2026-07-02" in plan
+
+
+def test_event_time_filter_stays_after_the_spread(spark, sf001):
+    plan = plan_of(events.tumbling_sales_batch(spark, sf001))
+    scan = [line for line in plan.split("\n") if "FileScan" in line]
+    assert scan and "jsonObjectKeys" not in scan[0] and "from_json" not in scan[0].lower()
+    assert "RoundRobinPartitioning" in plan
