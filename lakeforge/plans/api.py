@@ -162,10 +162,11 @@ def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
         log.info("data file %s: %d rows, %d bytes", f["file_path"], f["rows"], f["file_bytes"])
     log.info("columns: %s", written.columns)
     audit = audit_load(report.records, read_table(spark, root, SNAPSHOT))
-    verdict = audit.where(F.col("check_name") == "overall").agg(
-        F.bool_and("passed").alias("ok")).first()["ok"]
+    # Six rows per resource: computed once, then printed and returned.
+    rows = audit.collect()
+    verdict = all(r["passed"] for r in rows if r["check_name"] == "overall")
     print(f"load audit: {'pass' if verdict else 'fail'}")
-    return audit
+    return spark.createDataFrame(rows, audit.schema)
 
 
 # Expected-result SQL (DuckDB).
