@@ -49,6 +49,8 @@ def api_to_lake_job(responses: DataFrame, lake_root: str, dataset: str, load_id:
 
     Resources are partitions of one dataset; dynamic partition overwrite
     replaces only the resources being loaded, so a reload leaves one copy.
+    A resource that now returns no record at all writes no partition, so its
+    earlier records stay until it returns records again.
     """
     spark = responses.sparkSession
     records = P.read_resource(responses, page_size)
