@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "window-sales-stream": streams.window_sales_stream_job,
     "window-sales-sql": streams.window_sales_sql,
     "raw-event-landing": streams.raw_event_landing_job,
+    "read-landed-partition": streams.read_landed_partition,
     "landed-events-per-day": streams.landed_events_per_day,
     "api-to-lake": api.api_to_lake,
     "normalize-pages": api.normalize_nested_pages,
