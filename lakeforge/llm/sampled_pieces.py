@@ -47,25 +47,28 @@ class Lattice:
         char = np.flatnonzero((data & 0xC0) != 0x80)
         known = voc.table.find(span_hash(sums, char, np.append(char[1:], len(data)))) >= 0
         at = np.flatnonzero(~np.repeat(known, np.diff(np.append(char, len(data)))))
+        # Long pieces first: they tend to be the likelier ones, and draws try the edges of a place in turn.
+        for length in reversed(voc.table.lengths):
+            start = np.flatnonzero(left >= length)
+            if len(start):
+                piece = voc.table.find(span_hash(sums, start, start + length))
+                start, piece = start[piece >= 0], piece[piece >= 0]
+                edges.append((start, np.full(len(start), length), voc.ids[piece], weight[piece]))
         edges.append((at, np.ones(len(at), np.int64), voc.byte_ids[data[at]], np.full(len(at), BYTE_WEIGHT)))
-        for length in voc.table.lengths:
-            at = np.flatnonzero(left >= length)
-            piece = voc.table.find(span_hash(sums, at, at + length))
-            at, piece = at[piece >= 0], piece[piece >= 0]
-            edges.append((at, np.full(len(at), length), voc.ids[piece], weight[piece]))
         place, size, ids, weights = (np.concatenate(x) for x in zip(*edges))
         # Nodes: one per byte and one at the end of each word. Their sums are filled from the words' ends backwards.
         word = np.repeat(np.arange(len(words)), lengths)
         node = place + word[place]
         sums = np.zeros(len(data) + len(words))
         sums[first + lengths + np.arange(len(words))] = 1
-        order = np.argsort(left[place], kind="stable")
-        bounds = np.searchsorted(left[place][order], np.arange(1, (left.max() if len(left) else 0) + 2))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            some = order[a:b]
-            np.add.at(sums, node[some], weights[some] * sums[node[some] + size[some]])
+        remaining = left[place].astype(np.uint16)
+        order = np.argsort(remaining, kind="stable")
+        at, to, value = node[order], (node + size)[order], weights[order]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(remaining))])
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            np.add.at(sums, at[a:b], value[a:b] * sums[to[a:b]])
         share = weights * sums[node + size] / np.where(sums[node] > 0, sums[node], 1)
-        order = np.lexsort((-share, node))
+        order = np.argsort(node, kind="stable")
         order = order[share[order] > 0]
         self.share, self.size, self.ids = share[order], size[order], ids[order]
         self.begin = np.searchsorted(node[order], np.arange(len(sums) + 1))
@@ -226,7 +229,7 @@ def _encode(path: str, k: int, alpha: float, seed: int):
         voc = vocabulary(path)
         for batch in batches:
             all_keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
-            for first, end, data, offsets in slices(batch.column("text"), 1 << 20):
+            for first, end, data, offsets in slices(batch.column("text")):
                 drawn, following, lattice, whole, bounds = sample_segmentations(voc, data, offsets, all_keys[first:end], k, alpha)
                 for number, (texts, steps, value) in enumerate(drawn, 1):
                     ids, counts = lattice.ids[steps.edge].astype(np.int32), np.diff(steps.begin)[texts]
