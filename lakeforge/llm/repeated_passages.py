@@ -22,12 +22,13 @@ Names are 48-bit hashes inside a part.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType, LongType, StringType
 
 from lakeforge.llm.text_batches import mix, running_hash, slices, span_hash, take_runs
 from lakeforge.llm.work_tables import partitions, write_table
@@ -338,6 +339,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             .select(*[F.col("text_left").alias(c) if c == "text" else F.col("source")[c].alias(c) for c in docs.columns]))
 
 
-@F.pandas_udf("string")
-def _characters(kept):
+@F.pandas_udf(StringType())
+def _characters(kept: pd.Series) -> pd.Series:
     return kept.map(lambda x: x.decode("utf-8", "ignore"))
