@@ -19,12 +19,24 @@ EVENT_SCHEMA = T.StructType([
 EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
 
 # Zone-less event time: date, 'T' or a space, time, and up to 6 fraction digits.
-EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def is_json_object(body: Column) -> Column:
-    """True when ``body`` is a complete JSON object (not truncated text or 'ping')."""
-    return F.json_object_keys(body).isNotNull()
+# Kinds of JSON values that each field's type accepts.
+TEXT, WHOLE, NUMBER = r"^STRING", r"^BIGINT", r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+KINDS = {T.StringType(): TEXT, T.LongType(): WHOLE, T.IntegerType(): WHOLE, T.DoubleType(): NUMBER}
+
+
+def parse_object(body: Column) -> Column:
+    """The JSON object that is all of ``body``, as a variant; null for anything else.
+
+    Inside brackets, text after an object is no longer valid, and several
+    objects in a row show as several elements.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    only = F.try_variant_get(listed, "$[0]", "variant")
+    several = F.try_variant_get(listed, "$[1]", "variant")
+    return F.when(several.isNull() & F.schema_of_variant(only).startswith("OBJECT"), only)
 
 
 def parse_event_time(text: Column) -> Column:
@@ -32,18 +44,14 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), text.try_cast("timestamp"))
 
 
-def decode_event(body: Column, with_status: bool = False) -> Column:
-    """The event fields as a struct; a field of the wrong kind is null on its own.
-
-    Non-objects give a struct of nulls; ``data_venda`` becomes a timestamp.
-    With ``with_status`` the struct starts with ``parse_ok``.
-    """
-    parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
-    ok = is_json_object(body)
-    fields = [ok.alias("parse_ok")] if with_status else []
-    fields += [F.when(ok, parsed[name]).alias(name) for name in EVENT_FIELDS[:-1]]
-    fields.append(F.when(ok, parse_event_time(parsed["data_venda"])).alias("data_venda"))
-    return F.struct(*fields)
+def event_fields(event: Column) -> list[Column]:
+    """The fields of a parsed event; a missing field or one of the wrong kind is null on its own."""
+    fields = []
+    for field in EVENT_SCHEMA.fields:
+        value = F.try_variant_get(event, f"$.{field.name}", "variant")
+        typed = F.try_variant_get(event, f"$.{field.name}", field.dataType.simpleString())
+        fields.append(F.when(F.schema_of_variant(value).rlike(KINDS[field.dataType]), typed).alias(field.name))
+    return fields[:-1] + [parse_event_time(fields[-1]).alias("data_venda")]
 
 
 def partition_date(ts: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.functions.events import decode_event
+from lakeforge.functions.events import event_fields, parse_object
 from lakeforge.operators.ordered import max_before
 
 WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "faturamento",
@@ -16,12 +16,11 @@ def decode_messages(messages: DataFrame, body: str = "body",
                     keep: tuple[str, ...] = ("msg_partition", "msg_offset", "broker_ts")) -> DataFrame:
     """One row per message: the kept message columns, ``parse_ok`` and the event fields.
 
-    Decoding runs inside a generator (``inline`` of a one-element array).
-    Filters on decoded fields, such as the window's own non-null event-time
-    filter, cannot move below a generator, so after a spread step the JSON
-    is parsed once, in the spread tasks, and not first in the scan task.
+    The JSON is parsed inside a generator (``explode`` of a one-element array),
+    whose output Spark computes once per message; the fields are read from it.
     """
-    return messages.select(*keep, F.inline(F.array(decode_event(F.col(body), with_status=True))))
+    parsed = messages.select(*keep, F.explode(F.array(parse_object(F.col(body)))).alias("_event"))
+    return parsed.select(*keep, F.col("_event").isNotNull().alias("parse_ok"), *event_fields(F.col("_event")))
 
 
 def timed_events(decoded: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.casting import lenient_double, lenient_int
-from lakeforge.operators.joins import join_dimension
 
 # Source headers (as exported in CSV, or as stored in the lake) and the
 # canonical names they are given.
@@ -75,7 +74,7 @@ def match_sources(left: DataFrame, right: DataFrame, key: str = "issn") -> DataF
     rhs = right.where(F.col(key).isNotNull()).select(
         key, F.col("total_citacoes").alias("citacoes_scimago"),
         F.col("fator_impacto").alias("impacto_scimago"))
-    return join_dimension(lhs, rhs, key).select(*MATCH_COLUMNS)
+    return lhs.join(rhs, key).select(*MATCH_COLUMNS)
 
 
 def source_stats(union: DataFrame) -> DataFrame:
@@ -147,7 +146,7 @@ def title_conflicts(left: DataFrame, right: DataFrame, key: str = "issn") -> Dat
     def titles(df: DataFrame, name: str) -> DataFrame:
         return (df.where(F.col(key).isNotNull() & F.col("titulo").isNotNull())
                 .select(key, F.col("titulo").alias(name)).distinct())
-    pairs = join_dimension(titles(left, "titulo_jcr"), titles(right, "titulo_scimago"), key)
+    pairs = titles(left, "titulo_jcr").join(titles(right, "titulo_scimago"), key)
     same_letters = F.lower(F.trim("titulo_jcr")) == F.lower(F.trim("titulo_scimago"))
     return (pairs.where(F.col("titulo_jcr") != F.col("titulo_scimago"))
             .withColumn("diferenca", F.when(same_letters, "case").otherwise("text")))

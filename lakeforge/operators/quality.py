@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.operators.joins import join_dimension
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def shared_values(df: DataFrame, value: str, owner: str) -> DataFrame:
     """
     conflicts = (df.where(F.col(value).isNotNull()).groupBy(value).count()
                  .where(F.col("count") > 1).select(value))
-    rows = join_dimension(df.select(value, owner), conflicts, value, "left_semi")
+    rows = df.select(value, owner).join(conflicts, value, "left_semi")
     return rows.groupBy(value).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.array_sort(F.collect_list(owner)).alias(f"{owner}s"))

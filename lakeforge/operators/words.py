@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.text import TOKENIZERS, WHITESPACE_SEPARATORS
-from lakeforge.operators.sketches import counters_for_error, frequent_items, frequent_tokens
+from lakeforge.functions.text import TOKENIZERS
 
 
 def tokens(lines: DataFrame, tokenizer: str, text: str = "value") -> DataFrame:
@@ -54,24 +53,23 @@ def corpus_totals(lines: DataFrame, text: str = "value") -> DataFrame:
     per_word = (per_line.select("tokenizer", F.explode("tokens").alias("word"))
                 .groupBy("tokenizer", "word").agg(F.count(F.lit(1)).alias("n")))
     is_marker = F.col("word").isNull()
-    return (per_word.groupBy("tokenizer").agg(
+    names = lines.sparkSession.createDataFrame([(name,) for name in TOKENIZERS], "tokenizer string")
+    totals = (per_word.groupBy("tokenizer").agg(
         F.sum(F.when(is_marker, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("lines"),
         F.sum(F.when(~is_marker, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("tokens"),
         F.count_if(~is_marker).cast("bigint").alias("distinct_tokens")))
+    # An empty corpus has totals too.
+    return names.join(totals, "tokenizer", "left").fillna(0)
 
 
 def approx_top_words(lines: DataFrame, k: int = 20, relative_error: float = 0.001,
                      tokenizer: str = "whitespace", text: str = "value") -> DataFrame:
     """Approximate ``k`` most frequent tokens with counts within ``relative_error`` x N.
 
-    Whitespace tokens are split inside the tasks; other tokenizers run as
-    column expressions and their tokens are folded.
+    The sketch behind ``approx_top_k`` keeps a fixed number of counters, whatever the number of tokens.
     """
-    counters = counters_for_error(relative_error)
-    if tokenizer == "whitespace":
-        estimates = frequent_tokens(lines, text, counters, WHITESPACE_SEPARATORS)
-    else:
-        estimates = frequent_items(tokens(lines, tokenizer, text), "word", counters)
-    return (estimates.select(F.col("item").alias("word"),
-                             F.col("estimated_count").cast("bigint").alias("estimated_count"))
+    counters = max(k, int(10 / relative_error))
+    found = tokens(lines, tokenizer, text).agg(F.expr(f"approx_top_k(word, {k}, {counters})").alias("top"))
+    return (found.select(F.inline("top")).toDF("word", "estimated_count")
+            .select("word", F.col("estimated_count").cast("bigint").alias("estimated_count"))
             .orderBy(F.desc("estimated_count"), F.asc("word")).limit(k))

@@ -4,10 +4,9 @@ Sales (``purchases``) join their customer (``shoppers``) for the state and
 their product (``products``) for the category and list price. Revenue is the
 exact decimal sum of quantity times list price, rounded once to 2 places.
 
-Plan shape: the product catalogue has a fixed size and is broadcast after a
-row check. When the customer table is too large to broadcast, sales are first
-reduced to one row per (customer, category) so that the shuffle join with
-customers moves few rows and a customer with many sales is already collapsed.
+Plan shape: sales are first reduced to one row per (customer, product), so that
+the joins move few rows and a customer with many sales is already collapsed.
+Spark picks each join by the sizes it finds and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, join_dimension
 from lakeforge.operators.ordered import max_before
 from lakeforge.session import ensure_utc, shared_dir
 from lakeforge.sources.tables import read_table
@@ -26,8 +24,7 @@ PRODUCTS = "products"
 
 
 
-def star_join(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def star_join(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale with its customer's state and its product's category and list price.
 
     Inner joins: a sale without a customer or product row is dropped. Keys are
@@ -35,33 +32,23 @@ def star_join(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
     """
     prod = products.select("produto_id", "categoria", "preco")
     cust = customers.select("cliente_id", "estado")
-    with_product = join_dimension(sales, prod, "produto_id",
-                                  max_broadcast_rows=max_broadcast_rows)
-    joined = join_dimension(with_product, cust, "cliente_id",
-                            max_broadcast_rows=max_broadcast_rows)
+    with_product = sales.join(prod, "produto_id")
+    joined = with_product.join(cust, "cliente_id")
     return joined.select(
         "venda_id", "cliente_id", "produto_id", "estado", "categoria", "quantidade",
         "preco", (F.col("quantidade") * F.col("preco")).alias("valor"))
 
 
-def sales_summary(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sales_summary(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue at list price and sale count per (state, category), highest revenue first."""
     prod = products.select("produto_id", "categoria", "preco")
     cust = customers.select("cliente_id", "estado")
-    lines = join_dimension(sales.select("cliente_id", "produto_id", "quantidade"), prod,
-                           "produto_id", max_broadcast_rows=max_broadcast_rows)
-    amount = F.col("quantidade") * F.col("preco")
-    if has_at_most(cust, max_broadcast_rows):
-        grouped = (lines.join(F.broadcast(cust), "cliente_id")
-                   .groupBy("estado", "categoria")
-                   .agg(F.sum(amount).alias("_total"), F.count(F.lit(1)).alias("_n")))
-    else:
-        per_customer = (lines.groupBy("cliente_id", "categoria")
-                        .agg(F.sum(amount).alias("_total"), F.count(F.lit(1)).alias("_n")))
-        grouped = (per_customer.join(cust, "cliente_id")
-                   .groupBy("estado", "categoria")
-                   .agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n")))
+    # One row per customer and product first: a customer with very many sales moves few rows.
+    pairs = (sales.groupBy("cliente_id", "produto_id")
+             .agg(F.sum("quantidade").alias("quantidade"), F.count(F.lit(1)).alias("_n")))
+    lines = pairs.join(prod, "produto_id").join(cust, "cliente_id")
+    grouped = (lines.groupBy("estado", "categoria")
+               .agg(F.sum(F.col("quantidade") * F.col("preco")).alias("_total"), F.sum("_n").alias("_n")))
     return (grouped.select(
         "estado", "categoria",
         F.round(F.col("_total"), 2).cast("double").alias("total_vendido"),
@@ -74,8 +61,7 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["venda_id"])
 
 
-def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose non-null customer or product id has no parent row.
 
     A null reference is not checked, as with SQL foreign keys.
@@ -83,10 +69,8 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
     cust = customers.select("cliente_id").dropna().distinct().withColumn("_c", F.lit(True))
     prod = products.select("produto_id").dropna().distinct().withColumn("_p", F.lit(True))
     base = sales.select("venda_id", "cliente_id", "produto_id")
-    flagged = join_dimension(base, cust, "cliente_id", "left",
-                             max_broadcast_rows=max_broadcast_rows)
-    flagged = join_dimension(flagged, prod, "produto_id", "left",
-                             max_broadcast_rows=max_broadcast_rows)
+    flagged = base.join(cust, "cliente_id", "left")
+    flagged = flagged.join(prod, "produto_id", "left")
     no_c = F.col("cliente_id").isNotNull() & F.col("_c").isNull()
     no_p = F.col("produto_id").isNotNull() & F.col("_p").isNull()
     return (flagged.where(no_c | no_p)
@@ -95,8 +79,7 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
                     .alias("missing")))
 
 
-def revenue_by_month(sales: DataFrame, products: DataFrame, *,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def revenue_by_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """List-price revenue beside revenue actually paid, per month and category.
 
     Paid revenue is quantity x unit price paid x (1 - discount), with an
@@ -104,9 +87,8 @@ def revenue_by_month(sales: DataFrame, products: DataFrame, *,
     that sum. Both sums are exact decimals rounded once to 2 places.
     """
     prod = products.select("produto_id", "categoria", "preco")
-    lines = join_dimension(sales.select("produto_id", "data_venda", "quantidade",
-                                        "valor_unitario", "desconto"), prod, "produto_id",
-                           max_broadcast_rows=max_broadcast_rows)
+    lines = sales.select("produto_id", "data_venda", "quantidade",
+                                        "valor_unitario", "desconto").join(prod, "produto_id")
     paid = (F.col("quantidade") * F.col("valor_unitario")
             * (F.lit(1) - F.coalesce("desconto", F.lit(0).cast("decimal(5,4)"))))
     return (lines.groupBy(F.trunc("data_venda", "month").alias("mes"), "categoria")
@@ -123,18 +105,17 @@ def invalid_state_codes(customers: DataFrame) -> DataFrame:
     ``estado_limpo`` is the trimmed, upper-cased value when that is a valid
     code (' sp' gives 'SP'), else null (spelled-out names, one letter, null).
     """
-    return (customers.where(F.col("estado").isNull() | ~F.col("estado").rlike("^[A-Z]{2}$"))
+    return (customers.where(F.col("estado").isNull() | ~F.col("estado").rlike(r"^[A-Z]{2}\z"))
             .select("cliente_id", "estado", cleaned_state(F.col("estado")).alias("estado_limpo")))
 
 
 def cleaned_state(estado) -> F.Column:
     """Trimmed, upper-cased state code when that is two letters A-Z, else null."""
     cleaned = F.upper(F.trim(estado))
-    return F.when(cleaned.rlike("^[A-Z]{2}$"), cleaned)
+    return F.when(cleaned.rlike(r"^[A-Z]{2}\z"), cleaned)
 
 
-def state_summary(sales: DataFrame, customers: DataFrame, products: DataFrame, *,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def state_summary(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Customers, distinct sales and list-price revenue per cleaned state code.
 
     Customers are counted from the customer table (with or without sales);
@@ -144,13 +125,10 @@ def state_summary(sales: DataFrame, customers: DataFrame, products: DataFrame, *
     """
     cust = customers.select("cliente_id", cleaned_state(F.col("estado")).alias("estado"))
     per_state_customers = cust.groupBy("estado").agg(F.count(F.lit(1)).alias("clientes"))
-    lines = join_dimension(distinct_sales(sales).select("cliente_id", "produto_id", "quantidade"),
-                           products.select("produto_id", "preco"), "produto_id",
-                           max_broadcast_rows=max_broadcast_rows)
+    lines = distinct_sales(sales).select("cliente_id", "produto_id", "quantidade").join(products.select("produto_id", "preco"), "produto_id")
     per_customer = lines.groupBy("cliente_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("quantidade") * F.col("preco")).alias("_total"))
-    per_state_sales = (join_dimension(per_customer, cust, "cliente_id",
-                                      max_broadcast_rows=max_broadcast_rows)
+    per_state_sales = (per_customer.join(cust, "cliente_id")
                        .groupBy("estado").agg(F.sum("_n").alias("vendas"),
                                               F.sum("_total").alias("_total")))
     a, b = per_state_customers.alias("a"), per_state_sales.alias("b")

@@ -24,6 +24,8 @@ CHUNK_BYTES = 1 << 20
 
 def _filesystem(root: str):
     from pyarrow import fs
+    if root.startswith("file:/"):  # Spark names local folders with one slash or three
+        root = "/" + root.removeprefix("file:").lstrip("/")
     filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
     return filesystem, base.rstrip("/")
 

@@ -62,6 +62,12 @@ class OffsetGroup(InputPartition):
         self.offsets = offsets
 
 
+def check_page(url: str, status: int, body: str | None) -> None:
+    """Stop the load at a page that still fails after its retries: a load is complete or it fails."""
+    if status != 200 or not body:
+        raise RuntimeError(f"{url} gave status {status} after all retries")
+
+
 class PagedApiReader(DataSourceReader):
     """Plans the offsets on the driver and fetches the pages in the tasks."""
 
@@ -82,7 +88,8 @@ class PagedApiReader(DataSourceReader):
         if self.offsets:
             return [int(o) for o in self.offsets.split(",") if o.strip()]
         status, body, _ = fetch_page(self._url(0), self.max_retries, self.timeout)
-        total = int(json.loads(body).get(self.total_field) or 0) if status == 200 and body else 0
+        check_page(self._url(0), status, body)
+        total = int(json.loads(body).get(self.total_field) or 0)
         end = total if self.max_offset is None else min(total, self.max_offset)
         return list(range(0, max(end, 1), self.page_size))
 
@@ -97,6 +104,7 @@ class PagedApiReader(DataSourceReader):
         for offset in partition.offsets:
             requested = dt.datetime.now(dt.timezone.utc)
             status, body, attempts = fetch_page(self._url(offset), self.max_retries, self.timeout)
+            check_page(self._url(offset), status, body)
             yield (offset, self.page_size, requested, status, attempts, body)
 
 

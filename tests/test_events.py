@@ -127,7 +127,8 @@ def test_stream_windows_agree_with_batch(spark, sf001):
     batch = {(r.categoria, r.window_start): tuple(r) for r in
              events.tumbling_sales_batch(spark, sf001).collect()}
     for r in streams.window_sales_stream_job(spark, sf001).collect():
-        assert tuple(r)[:6] == batch[(r.categoria, r.window_start)]
+        # Sums of floats depend on the order of the rows in their last digits.
+        assert tuple(r)[:6] == pytest.approx(batch[(r.categoria, r.window_start)], rel=1e-12)
 
 
 def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
@@ -147,7 +148,7 @@ def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
 def test_window_state_in_rocksdb(spark, sf001, scratch_dir):
     from lakeforge.streaming import windows as SW
     from lakeforge.streaming.sources import file_message_stream
-    stream = file_message_stream(spark, sf001, glob="sale_events.parquet")
+    stream = file_message_stream(spark, f"{sf001}/sale_events.parque[t]")
     query = SW.start_window_sink(SW.window_sales_stream(stream), f"{scratch_dir}/out",
                                  f"{scratch_dir}/ckpt", available_now=True, state_partitions=4,
                                  state_in_rocksdb=True)
@@ -177,3 +178,24 @@ def test_publish_landed_day_compacts_files(spark, sf001, scratch_dir):
     assert files_after < files_before and files_after == -(-small.count() // 10_000)
     L.publish_landed_day(spark, path, f"{scratch_dir}/serving", day, rows_per_file=10_000)
     assert L.read_landed(spark, f"{scratch_dir}/serving").count() == small.count()
+
+
+def test_fields_of_the_wrong_kind_are_null(spark):
+    # Bodies made up for the test.
+    bodies = ['{"evento_id": 123, "categoria": {"a": 1}, "valor_total": "NaN", "quantidade": 2}',
+              '{"evento_id": "a", "valor_total": 3, "data_venda": "2026-07-01 10:00:00\\n"}',
+              '{"evento_id": "a"} trailing', '{"a": 1}, {"b": 2}', "ping", None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
+    got = [tuple(r) for r in E.decode_messages(rows, keep=("n",)).orderBy("n").collect()]
+    assert got[0] == (0, True, None, None, None, None, 2, None, None)
+    assert got[1] == (1, True, "a", None, None, None, None, 3.0, None)
+    assert [r[1:] for r in got[2:]] == [(False,) + (None,) * 7] * 4
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch_dir):
+    from lakeforge.plans import streams
+    events = spark.read.parquet(f"{sf001}/sale_events.parquet")
+    events.repartition(3).write.parquet(f"{scratch_dir}/sale_events.parquet")
+    assert streams.raw_event_landing_job(spark, scratch_dir).count() == streams.raw_event_landing_job(spark, sf001).count() > 0
+    events.limit(0).write.parquet(f"{scratch_dir}/none/sale_events.parquet")
+    assert streams.raw_event_landing_job(spark, f"{scratch_dir}/none").count() == 0

@@ -41,16 +41,3 @@ def test_late_events_ignore_partitioning(spark, sf001):
     a = sorted(tuple(r) for r in E.late_events(decoded, partitions=2).collect())
     b = sorted(tuple(r) for r in E.late_events(decoded.repartition(9), partitions=11).collect())
     assert a == b and len(a) > 0
-
-
-@settings(max_examples=5, deadline=None, derandomize=True)
-@given(st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=60))
-def test_task_side_split_matches_column_tokenizer(spark, lines):
-    from lakeforge.functions.text import WHITESPACE_SEPARATORS
-    from lakeforge.operators.sketches import frequent_tokens
-    df = spark.createDataFrame([(v,) for v in lines], "value string")
-    exact = {r.word: r["count"] for r in W.word_counts(df, "whitespace").collect()}
-    # With more counters than distinct tokens the summary is exact.
-    sketch = {r.item: r.estimated_count for r in
-              frequent_tokens(df, "value", 10_000, WHITESPACE_SEPARATORS).collect()}
-    assert sketch == exact

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.operators.joins import hot_keys, join_dimension
 from lakeforge.plans import sales
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
@@ -32,29 +31,6 @@ def test_summary_small_case(tiny):
                    ("south", "tools", 20.5, 1), (None, "books", -4.1, 1)]
 
 
-def test_summary_same_with_shuffle_and_salting(tiny):
-    s, c, p = tiny
-    broadcast = sorted((tuple(r) for r in sales.sales_summary(s, c, p).collect()), key=str)
-    shuffled = sorted((tuple(r) for r in
-                       sales.sales_summary(s, c, p, max_broadcast_rows=0).collect()), key=str)
-    assert broadcast == shuffled
-
-
-def test_salted_join_equals_plain_join(spark):
-    fact = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    fact = fact.unionByName(spark.range(0, 2000).select(F.lit(0).cast("bigint").alias("k"),
-                                                       F.col("id").alias("v")))
-    dim = spark.createDataFrame([(0, "hot"), (1, "one")], "k bigint, label string")
-    for how in ("inner", "left", "left_anti", "left_semi"):
-        plain = sorted((tuple(r) for r in fact.join(dim, "k", how).collect()), key=str)
-        salted = sorted((tuple(r) for r in join_dimension(fact, dim, "k", how, max_broadcast_rows=0,
-                                                          hot_key_rows=100, hot_key_sample=1.0)
-                         .collect()), key=str)
-        assert plain == salted, how
-    assert [r.k for r in hot_keys(fact, "k", 1500, sample_fraction=1.0).collect()] == [0]
-    assert hot_keys(fact, "k", 10_000, sample_fraction=1.0) is None
-
-
 def test_star_join_types_and_drops(tiny):
     s, c, p = tiny
     out = sales.star_join(s, c, p)
@@ -146,3 +122,8 @@ def test_state_summary_counts_customers_without_sales(tiny):
     s, c, p = tiny
     got = {r.estado: (r.clientes, r.vendas, r.receita) for r in sales.state_summary(s, c, p).collect()}
     assert got == {None: (3, 5, 67.65)}
+
+
+def test_state_code_with_line_break_is_invalid(spark):
+    rows = spark.createDataFrame([(1, "SP\n"), (2, "SP")], "cliente_id bigint, estado string")
+    assert [r.cliente_id for r in sales.invalid_state_codes(rows).collect()] == [1]

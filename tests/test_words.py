@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.operators import words as W
-from lakeforge.operators.sketches import frequent_items
 from lakeforge.plans import words
 from lakeforge.sinks.files import read_counts_text, write_counts_text
 from tests.conftest import data_root
@@ -80,19 +79,9 @@ def test_text_sinks_round_trip(spark, lines, scratch_dir):
     assert counts_of(read_counts_text(spark, f"{scratch_dir}/tuple", style="tuple")) == counts_of(letters)
 
 
-def test_sketch_error_bound_on_skewed_stream(spark):
-    # Made-up skewed item stream: one item holds a third of all rows.
-    n = 30_000
-    items = spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot"))
-        .otherwise(F.concat(F.lit("w"), (F.col("id") % 997).cast("string"))).alias("item"))
-    exact = {r.item: r["count"] for r in items.groupBy("item").count().collect()}
-    k = 50
-    est = {r.item: r.estimated_count for r in frequent_items(items.repartition(7), "item", k).collect()}
-    bound = n / (k + 1)
-    for item, true in exact.items():
-        assert true - bound <= est.get(item, 0) <= true
-    assert est["hot"] >= exact["hot"] - bound
+def test_empty_corpus_has_totals(spark):
+    rows = W.corpus_totals(spark.createDataFrame([], "value string")).collect()
+    assert sorted(tuple(r) for r in rows) == [("letters", 0, 0, 0), ("whitespace", 0, 0, 0)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
