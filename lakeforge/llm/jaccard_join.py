@@ -10,7 +10,7 @@ union. Every link is found, without comparing all pairs:
 2. With rare shingles first, two sets that link share one of their first
    ``n - ceil(percent * n) + 1`` shingles (their *signature*).
 3. Similar classes are put into groups: those whose signatures name the same
-   leader. Links with leaders give first components, which join most copies.
+   leader. Links with a few leaders each give first components, which join most copies.
 4. The token-group matrix holds, per signature shingle, the groups that contain it,
    for shingles that stand in several components. The overlap of a class with the union of
    a group's shingles bounds its overlap with each member, so only the groups
@@ -33,6 +33,7 @@ from lakeforge.llm.text_batches import BASE, LOWER, mix, running_hash, slices, s
 from lakeforge.llm.work_tables import partitions, write_table
 
 GROUP_MEMBERS = 64
+LEADERS = 4
 # One row carries the shingles of many documents: ids, numbers per id, and the values of all ids in turn.
 PACKED = "part int, kind int, ids binary, counts binary, tokens binary, extra binary"
 MEMBERS, SHINGLES = 0, 1
@@ -198,11 +199,16 @@ def _linked(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links that connect every pair of linked classes, directly or through others."""
     signature = classes.select("class", F.explode(F.slice("tokens", 1, F.size("tokens") - F.col("need") + 1)).alias("token"))
-    leaders = signature.groupBy("token").agg(F.min("class").alias("leader"), F.count("*").alias("held")).where("held > 1")
-    grouped = (signature.join(leaders, "token").groupBy("class", "leader").count()
-               .groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    grouped = write_table(grouped, "groups")
-    near = write_table(_linked(grouped.select(F.col("class").alias("a"), F.col("leader").alias("b")), classes, percent), "links")
+    # Each shingle names a few leaders, the first of its classes in different orders; a class takes the most named of each order.
+    first = [F.min_by("class", F.xxhash64("class", F.lit(k))) for k in range(LEADERS)]
+    leaders = (signature.groupBy("token").agg(F.array(*first).alias("leaders"), F.count("*").alias("held")).where("held > 1")
+               .select("token", F.posexplode("leaders").alias("order", "leader")))
+    named = (signature.join(leaders, "token").groupBy("class", "order", "leader").count()
+             .groupBy("class", "order").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+    named = write_table(named, "groups")
+    grouped = named.where("order = 0").select("class", "leader")
+    pairs = named.select(F.greatest("class", "leader").alias("a"), F.least("class", "leader").alias("b")).distinct()
+    near = write_table(_linked(pairs, classes, percent), "links")
 
     component = connected_components(near).select(F.col("node").alias("class"), "component")
     chunks = F.ceil(F.col("members") / GROUP_MEMBERS)
@@ -226,9 +232,11 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
               .select("group", F.explode("tokens").alias("token")).distinct()
               .groupBy("group").agg(F.collect_list("token").alias("union")))
     opened = (asked.join(classes, "class").join(unions, "group")
-              .where(F.size(F.array_intersect("tokens", "union")) >= F.col("need")).select("class", "group"))
-    pairs = (opened.withColumnRenamed("class", "a")
-             .join(placed.select("group", F.col("class").alias("b")), "group").select("a", "b"))
+              .where(F.size(F.array_intersect("tokens", "union")) >= F.col("need")).select(F.col("class").alias("a"), F.col("n").alias("n_a"), "group"))
+    # Sets of too different sizes can't overlap enough.
+    members = placed.join(classes, "class").select("group", F.col("class").alias("b"), F.col("n").alias("n_b"))
+    close = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    pairs = opened.join(members, "group").where(close).select("a", "b")
     return near.union(_linked(pairs, classes, percent))
 
 
