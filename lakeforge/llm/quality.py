@@ -68,9 +68,10 @@ class PairModel:
                       + self._find(self.contexts, self.back_off, before, 1.0) * alone)
 
 
-def learn_trusted(texts: DataFrame, *, sample: int = 4_000) -> PairModel | None:
-    """The model of at most ``sample`` trusted texts (doc_id, text), chosen by a hash of their id; None without any word."""
-    rows = texts.where("text is not null").orderBy(F.xxhash64("doc_id")).limit(sample).select("text")
+def learn_trusted(docs: DataFrame, trusted: DataFrame, *, sample: int = 4_000) -> PairModel | None:
+    """The model of at most ``sample`` of the ``trusted`` ids, chosen by a hash; None without any word."""
+    chosen = trusted.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample)
+    rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text")
     found = rows.mapInArrow(_count_pairs, "before long, word long").groupBy("before", "word").count().toPandas()
     return PairModel(*(found[c].to_numpy() for c in ("before", "word", "count"))) if len(found) else None
 
@@ -105,7 +106,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct()
     # Half of the trusted documents teach the model and the others set the limits, as known texts look better than new ones.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    model = learn_trusted(docs.select("doc_id", "text").join(chosen.where(half == 0), "doc_id"), sample=sample)
+    model = learn_trusted(docs.select("doc_id", "text"), chosen.where(half == 0), sample=sample)
     scored = with_perplexity(docs.select("doc_id", "text", "lang"), model).select("source.doc_id", "source.lang", "n_words", "perplexity")
     known = scored.join(chosen.where(half == 1), "doc_id").where("perplexity is not null")
     # Percentiles of the logarithm come from a mergeable summary, so no group has to meet in one task.

@@ -208,8 +208,8 @@ def _word_weights(rows: DataFrame, costs: np.ndarray, words: int) -> dict[str, f
     return {r["feature"]: r["weight"] for r in found}
 
 
-def learn_toxicity(docs: DataFrame, labelled: DataFrame, *, sample: int = 16_000, words: int = 50_000) -> ToxicityModel:
-    """Learn from all texts of ``docs`` (text), and the labels of ``labelled`` (doc_id, text, label 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000, words: int = 50_000) -> ToxicityModel:
+    """Learn from all texts of ``docs`` (doc_id, text), and the ``labels`` (doc_id, label 0 or 1) of some.
 
     The character model counts every text. The classifier is fitted on at most ``sample``
     labelled rows, chosen by a hash of their id, and keeps at most ``words`` weights. The
@@ -218,8 +218,11 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, *, sample: int = 16_000
     """
     costs = learn_characters(docs)
     draw = F.xxhash64("doc_id")
-    rows = (labelled.where("text is not null and label in (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-            .orderBy(draw).limit(sample).withColumn("half", F.pmod(draw, F.lit(2))))
+    chosen = (labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+              .orderBy(draw).limit(sample))
+    # The sample's limit also bounds what is broadcast.
+    rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .withColumn("half", F.pmod(draw, F.lit(2))))
     rows = write_table(rows, "labelled")
     tried = []
     for half in (0, 1):
@@ -246,7 +249,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def _model(docs: DataFrame, spark: SparkSession, sf_dir: str) -> ToxicityModel:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     known = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 != 1, F.lit(False))
-    return learn_toxicity(docs, docs.select("doc_id", "text").join(labels.where(known), "doc_id"))
+    return learn_toxicity(docs, labels.where(known))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
