@@ -24,6 +24,7 @@ from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_has
 
 STRETCH = 48  # longer runs without a blank are cut between characters, about every so many bytes
 BYTE_WEIGHT = 1e-7
+SLICE = 1 << 19  # a slice's lattice takes some hundred times the room of its text
 
 
 def _uniform(keys: np.ndarray, at: np.ndarray, draw: int) -> np.ndarray:
@@ -229,7 +230,7 @@ def _encode(path: str, k: int, alpha: float, seed: int):
         voc = vocabulary(path)
         for batch in batches:
             all_keys = mix(batch.column("key").to_numpy().view(np.uint64) + np.uint64(seed))
-            for first, end, data, offsets in slices(batch.column("text")):
+            for first, end, data, offsets in slices(batch.column("text"), SLICE):
                 drawn, following, lattice, whole, bounds = sample_segmentations(voc, data, offsets, all_keys[first:end], k, alpha)
                 for number, (texts, steps, value) in enumerate(drawn, 1):
                     ids, counts = lattice.ids[steps.edge].astype(np.int32), np.diff(steps.begin)[texts]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.text_batches import LOWER, slices, word_spans, word_types
-from lakeforge.llm.work_tables import partitions, write_table
+from lakeforge.llm.work_tables import write_table
 
 # Letters that a symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -132,17 +132,17 @@ class Restorer:
 def _count_features(costs: np.ndarray):
     def run(batches):
         restorer = Restorer(costs, lambda words: {f for w in words for f in features(w)})
-        totals = (Counter(), Counter())
+        totals = [Counter() for _ in range(4)]  # by half of the sample and label
         for batch in batches:
-            labels = batch.column("label").to_pylist()
+            kinds = batch.column("kind").to_pylist()
             for first, end, data, offsets in slices(batch.column("text")):
                 index, values, joined, rows = restorer.rows(LOWER[data], offsets)
                 for k, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):
                     found = set().union(*(values[x] for x in np.unique(index[a:b]).tolist()), *(v for at, v in joined.items() if a <= at < b))
-                    totals[labels[first + k]].update(found)
-        names = list(totals[0].keys() | totals[1].keys())
+                    totals[kinds[first + k]].update(found)
+        names = list(set().union(*totals))
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([t[n] for n in names], pa.int64()) for t in totals)],
-                                         ["feature", "clean", "toxic"])
+                                         ["feature", "n00", "n01", "n10", "n11"])
 
     return run
 
@@ -194,17 +194,15 @@ def _weighed(docs: DataFrame, costs: np.ndarray, weights: dict[str, float], text
     return rows.mapInArrow(_weigh(costs, weights), rows.select("source").schema.add("top", "double").add("total", "double"))
 
 
-def _word_weights(rows: DataFrame, costs: np.ndarray, words: int) -> dict[str, float]:
+def _word_weights(counts: DataFrame, sizes: dict[tuple[int, int], int], halves: tuple[int, ...], words: int) -> dict[str, float]:
     """Log of how much likelier a toxic document holds each word, less for rare words; the ``words`` largest."""
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    clean, toxic = (sum(sizes.get((half, label), 0) for half in halves) for label in (0, 1))
+    if not clean or not toxic:
         return {}
-    odds = F.log((F.col("toxic") / F.lit(sizes[1]) + F.lit(0.5 / sizes[1])) / (F.col("clean") / F.lit(sizes[0]) + F.lit(1.5 / sizes[1])))
-    found = (rows.select("text", "label").repartition(partitions(rows.sparkSession))
-             .mapInArrow(_count_features(costs), "feature string, clean long, toxic long")
-             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where("toxic >= 2").withColumn("weight", odds).where("weight > 0.3")
-             .orderBy(F.desc("weight"), "feature").limit(words).select("feature", "weight").collect())
+    held = [sum((F.col(f"n{half}{label}") for half in halves), F.lit(0)) for label in (0, 1)]
+    odds = F.log((held[1] / F.lit(toxic) + F.lit(0.5 / toxic)) / (held[0] / F.lit(clean) + F.lit(1.5 / toxic)))
+    found = (counts.where(held[1] >= 2).select("feature", odds.alias("weight")).where("weight > 0.3")
+             .orderBy(F.desc("weight"), "feature").limit(words).collect())
     return {r["feature"]: r["weight"] for r in found}
 
 
@@ -224,14 +222,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000,
     rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .withColumn("half", F.pmod(draw, F.lit(2))))
     rows = write_table(rows, "labelled")
+    sizes = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
+    columns = ["n00", "n01", "n10", "n11"]
+    counts = write_table(rows.select("text", (2 * F.col("half") + F.col("label")).cast("int").alias("kind"))
+                         .mapInArrow(_count_features(costs), "feature string, " + ", ".join(f"{c} long" for c in columns))
+                         .groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]).where("n01 + n11 >= 2"), "word-counts")
     tried = []
     for half in (0, 1):
-        weights = _word_weights(rows.where(F.col("half") != half), costs, words)
+        weights = _word_weights(counts, sizes, (1 - half,), words)
         tried.append(_weighed(rows.where(F.col("half") == half), costs, weights, "text").select("source.label", "top", "total"))
     tried = tried[0].union(tried[1]).toPandas()
     if tried["label"].nunique() < 2:
         return ToxicityModel(costs, {}, np.zeros(3))
-    return ToxicityModel(costs, _word_weights(rows, costs, words), _logistic(tried[["top", "total"]].to_numpy(), tried["label"].to_numpy()))
+    return ToxicityModel(costs, _word_weights(counts, sizes, (0, 1), words), _logistic(tried[["top", "total"]].to_numpy(), tried["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
