@@ -104,7 +104,9 @@ class PagedApiReader(DataSourceReader):
         for offset in partition.offsets:
             requested = dt.datetime.now(dt.timezone.utc)
             status, body, attempts = fetch_page(self._url(offset), self.max_retries, self.timeout)
-            check_page(self._url(offset), status, body)
+            # Readers without a total ask beyond the end, where there may be no page.
+            if not (self.offsets and status == 404):
+                check_page(self._url(offset), status, body)
             yield (offset, self.page_size, requested, status, attempts, body)
 
 

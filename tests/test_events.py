@@ -128,7 +128,9 @@ def test_stream_windows_agree_with_batch(spark, sf001):
              events.tumbling_sales_batch(spark, sf001).collect()}
     for r in streams.window_sales_stream_job(spark, sf001).collect():
         # Sums of floats depend on the order of the rows in their last digits.
-        assert tuple(r)[:6] == pytest.approx(batch[(r.categoria, r.window_start)], rel=1e-12)
+        expected = batch[(r.categoria, r.window_start)]
+        assert r.faturamento == pytest.approx(expected[4], rel=1e-12)
+        assert tuple(r)[:4] + tuple(r)[5:6] == expected[:4] + expected[5:]
 
 
 def test_generic_stream_reader_feeds_the_windows(spark, scratch_dir):
