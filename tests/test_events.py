@@ -129,7 +129,7 @@ def test_stream_windows_agree_with_batch(spark, sf001):
     for r in streams.window_sales_stream_job(spark, sf001).collect():
         # Sums of floats depend on the order of the rows in their last digits.
         expected = batch[(r.categoria, r.window_start)]
-        assert r.faturamento == pytest.approx(expected[4], rel=1e-12)
+        assert r.faturamento == expected[4] or r.faturamento == pytest.approx(expected[4], rel=1e-12)
         assert tuple(r)[:4] + tuple(r)[5:6] == expected[:4] + expected[5:]
 
 
