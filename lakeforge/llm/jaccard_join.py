@@ -10,11 +10,14 @@ union. Every link is found, without comparing all pairs:
 2. With rare shingles first, two sets that link share one of their first
    ``n - ceil(percent * n) + 1`` shingles (their *signature*).
 3. Similar classes are put into groups: those whose signatures name the same
-   leader. Links with a few leaders each give first components, which join most copies.
+   leader. Leaders are the classes whose shingles are the most widespread: in a group of
+   edited copies, the one closest to the original, with which most others link. Links with a
+   few leaders each give first components, which join most copies.
 4. The token-group matrix holds, per signature shingle, the groups that contain it,
    for shingles that stand in several components. The overlap of a class with the union of
    a group's shingles bounds its overlap with each member, so only the groups
-   that reach the needed overlap are opened and compared member by member.
+   that reach the overlap needed for their smallest member are opened, and only the members
+   whose own size still allows a link are compared.
 
 Links inside one component are not listed, as they can't change the result.
 """
@@ -160,7 +163,7 @@ def _count(parts: int):
 def _gather(percent: int):
     """Per part of the classes: the documents of each class, and the classes with enough shared shingles."""
     schema = pa.schema([("id", pa.int64()), ("class", pa.int64()), ("n", pa.int64()), ("need", pa.int64()),
-                        ("tokens", pa.list_(pa.int64()))])
+                        ("typical", pa.float64()), ("tokens", pa.list_(pa.int64()))])
 
     def run(batches):
         members, shingles = [], []
@@ -170,20 +173,22 @@ def _gather(percent: int):
         ids, sizes, classes, _ = _unpack(members)
         none = pa.nulls(len(ids), pa.int64())
         yield pa.RecordBatch.from_arrays([ids.view(np.int64), classes.view(np.int64), sizes, none,
-                                          pa.nulls(len(ids), schema.field("tokens").type)], schema=schema)
+                                          *[pa.nulls(len(ids), schema.field(name).type) for name in ("typical", "tokens")]], schema=schema)
         size_of = dict(zip(classes.tolist(), sizes.tolist()))
         owners, counts, tokens, spread = _unpack(shingles)
         owner = np.repeat(owners, counts)
         order = np.lexsort((tokens, spread, owner))
-        tokens, owner = tokens[order], owner[order]
+        tokens, spread, owner = tokens[order], spread[order], owner[order]
         owners, starts, held = np.unique(owner, return_index=True, return_counts=True)
         sizes = np.array([size_of[c] for c in owners.tolist()], np.int64)
+        # The mean logarithm of how many classes have a shingle.
+        typical = np.bincount(np.repeat(np.arange(len(owners)), held), np.log(spread), len(owners)) / sizes
         need = -(-percent * sizes // 100)
         for at in np.array_split(np.flatnonzero(held >= need), 1 + len(owners) // 2000):
             bounds = np.concatenate([[0], np.cumsum(held[at])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(bounds, take_runs(tokens, starts[at], held[at]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), owners[at].view(np.int64), sizes[at], need[at], lists],
-                                             schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), owners[at].view(np.int64), sizes[at], need[at],
+                                              typical[at], lists], schema=schema)
 
     return run
 
@@ -198,15 +203,18 @@ def _linked(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links that connect every pair of linked classes, directly or through others."""
-    signature = classes.select("class", F.explode(F.slice("tokens", 1, F.size("tokens") - F.col("need") + 1)).alias("token"))
-    # Each shingle names a few leaders, the first of its classes in different orders; a class takes the most named of each order.
-    first = [F.min_by("class", F.xxhash64("class", F.lit(k))) for k in range(LEADERS)]
+    # The overlap that two sets need grows with both sizes, and can't exceed the shared shingles of either.
+    enough = lambda overlap, size_a, size_b: (100 + percent) * overlap >= percent * (F.col(size_a) + F.col(size_b))
+    signature = classes.select("class", "typical", "n", F.size("tokens").alias("shared"), F.explode(F.slice("tokens", 1, F.size("tokens") - F.col("need") + 1)).alias("token"))
+    # Classes are dealt into a few lots. A shingle names the most typical of its classes in each lot, and a class takes the most named of each.
+    lot = F.pmod(F.xxhash64("class"), F.lit(LEADERS))
+    first = [F.max_by("class", F.when(lot == k, F.struct("typical", "class"))) for k in range(LEADERS)]
     leaders = (signature.groupBy("token").agg(F.array(*first).alias("leaders"), F.count("*").alias("held")).where("held > 1")
-               .select("token", F.posexplode("leaders").alias("order", "leader")))
-    named = (signature.join(leaders, "token").groupBy("class", "order", "leader").count()
-             .groupBy("class", "order").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    named = write_table(named, "groups")
-    grouped = named.where("order = 0").select("class", "leader")
+               .select("token", F.posexplode("leaders").alias("lot", "leader")).where("leader is not null"))
+    named = (signature.join(leaders, "token").groupBy("class", "lot", "leader").count()
+             .groupBy("class", "lot").agg(F.max(F.struct("count", "leader")).alias("most")))
+    named = write_table(named.select("class", "most.*"), "groups")
+    grouped = named.groupBy("class").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     pairs = named.select(F.greatest("class", "leader").alias("a"), F.least("class", "leader").alias("b")).distinct()
     near = write_table(_linked(pairs, classes, percent), "links")
 
@@ -219,24 +227,26 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     placed = write_table(placed, "groups")
 
     # Only a shingle of several components can show a link that is still missing.
-    matrix = signature.join(placed, "class")
+    matrix = signature.drop("typical").join(placed, "class")
     bridges = (matrix.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("token"))
     matrix = write_table(matrix.join(bridges, "token"), "matrix")
-    cells = matrix.select("token", "group", F.col("component").alias("other")).distinct()
-    asked = (matrix.drop("group").join(cells, "token").where("component > other")
+    cells = (matrix.groupBy("token", "group", F.col("component").alias("other"))
+             .agg(F.min("n").alias("least"), F.max("shared").alias("most")))
+    asked = (matrix.drop("group").join(cells, "token").where("component > other").where(enough(F.least("shared", "most"), "n", "least"))
              .select("class", "group").distinct())
     asked = write_table(asked, "asked")
 
     unions = (placed.join(asked.select("group").distinct(), "group", "left_semi").join(classes, "class")
               .select("group", F.explode("tokens").alias("token")).distinct()
               .groupBy("group").agg(F.collect_list("token").alias("union")))
+    members = placed.join(classes, "class").select("group", F.col("class").alias("b"), F.col("n").alias("n_b"), F.size("tokens").alias("shared_b"))
+    unions = unions.join(members.groupBy("group").agg(F.min("n_b").alias("least")), "group")
     opened = (asked.join(classes, "class").join(unions, "group")
-              .where(F.size(F.array_intersect("tokens", "union")) >= F.col("need")).select(F.col("class").alias("a"), F.col("n").alias("n_a"), "group"))
-    # Sets of too different sizes can't overlap enough.
-    members = placed.join(classes, "class").select("group", F.col("class").alias("b"), F.col("n").alias("n_b"))
-    close = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = opened.join(members, "group").where(close).select("a", "b")
+              .select(F.col("class").alias("a"), F.col("n").alias("n_a"), "need", "group", "least",
+                      F.size(F.array_intersect("tokens", "union")).alias("bound"))
+              .where((F.col("bound") >= F.col("need")) & enough(F.col("bound"), "n_a", "least")))
+    pairs = opened.join(members, "group").where(enough(F.least("bound", "shared_b"), "n_a", "n_b")).select("a", "b")
     return near.union(_linked(pairs, classes, percent))
 
 
@@ -259,9 +269,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     known = rows.where("id is not null")
     scanned = known.mapInArrow(_scan(width, parts), PACKED).repartitionById(parts, "part")
     counted = scanned.mapInArrow(_count(parts), PACKED).repartitionById(parts, "part")
-    sets = write_table(counted.mapInArrow(_gather(percent), "id long, class long, n long, need long, tokens array<long>"), "shingles")
+    sets = write_table(counted.mapInArrow(_gather(percent), "id long, class long, n long, need long, typical double, tokens array<long>"), "shingles")
     members = sets.where("id is not null").select("id", "class", "n")
-    classes = sets.where("id is null").select("class", "n", "need", "tokens")
+    classes = sets.where("id is null").select("class", "n", "need", "typical", "tokens")
     component = connected_components(_links(classes, percent)).select(F.col("node").alias("class"), "component")
 
     lone = members.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
