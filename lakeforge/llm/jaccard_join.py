@@ -222,7 +222,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     chunks = F.ceil(F.col("members") / GROUP_MEMBERS)
     placed = (grouped.join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
               .join(grouped.groupBy("leader").agg(F.count("*").alias("members")), "leader")
-              .withColumn("group", F.xxhash64("leader", "component", F.pmod(F.xxhash64("class"), chunks)))
+              .withColumn("group", F.xxhash64("leader", F.pmod(F.xxhash64("class"), chunks)))
               .select("class", "component", "group"))
     placed = write_table(placed, "groups")
 
@@ -231,22 +231,21 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     bridges = (matrix.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("token"))
     matrix = write_table(matrix.join(bridges, "token"), "matrix")
-    cells = (matrix.groupBy("token", "group", F.col("component").alias("other"))
-             .agg(F.min("n").alias("least"), F.max("shared").alias("most")))
-    asked = (matrix.drop("group").join(cells, "token").where("component > other").where(enough(F.least("shared", "most"), "n", "least"))
-             .select("class", "group").distinct())
+    cells = matrix.groupBy("token", "group").agg(F.min("component").alias("low"), F.min("n").alias("least"), F.max("shared").alias("most"))
+    asked = (matrix.drop("group").join(cells, "token").where("component > low").where(enough(F.least("shared", "most"), "n", "least"))
+             .select("class", "component", "group").distinct())
     asked = write_table(asked, "asked")
 
     unions = (placed.join(asked.select("group").distinct(), "group", "left_semi").join(classes, "class")
               .select("group", F.explode("tokens").alias("token")).distinct()
               .groupBy("group").agg(F.collect_list("token").alias("union")))
-    members = placed.join(classes, "class").select("group", F.col("class").alias("b"), F.col("n").alias("n_b"), F.size("tokens").alias("shared_b"))
+    members = placed.join(classes, "class").select("group", F.col("component").alias("other"), F.col("class").alias("b"), F.col("n").alias("n_b"), F.size("tokens").alias("shared_b"))
     unions = unions.join(members.groupBy("group").agg(F.min("n_b").alias("least")), "group")
     opened = (asked.join(classes, "class").join(unions, "group")
-              .select(F.col("class").alias("a"), F.col("n").alias("n_a"), "need", "group", "least",
+              .select(F.col("class").alias("a"), "component", F.col("n").alias("n_a"), "need", "group", "least",
                       F.size(F.array_intersect("tokens", "union")).alias("bound"))
               .where((F.col("bound") >= F.col("need")) & enough(F.col("bound"), "n_a", "least")))
-    pairs = opened.join(members, "group").where(enough(F.least("bound", "shared_b"), "n_a", "n_b")).select("a", "b")
+    pairs = opened.join(members, "group").where("component > other").where(enough(F.least("bound", "shared_b"), "n_a", "n_b")).select("a", "b")
     return near.union(_linked(pairs, classes, percent))
 
 
