@@ -26,8 +26,13 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 # Costs, as negative natural logs, of the ways in which the channel changes a letter.
 # Leaving out a symbol that may be a letter costs more, or short words would always win.
 SWAP_COST, DROP_COST, LETTER_DROP_COST, REPEAT_COST = 1.0, 2.0, 8.0, 0.5
-DISGUISED = re.compile(r"[^\W\d_][\d@$!|+€*._\-]+[^\W\d_]|^[@$\d!|+€]+[^\W\d_]{2}|[^\W\d_]{2}[@$!|+€\d]+$|([^\W\d_])\1\1")
-APART = 4  # so many single characters in a row count as one word set apart
+DISGUISED = re.compile(r"[\d@$!|+€]|([^\W\d_])\1|[^\W\d_][*._\-]+[^\W\d_]")
+NUMBER = re.compile(r"[(+$€-]?\d+([.,:/-]\d+)*[%€$)]?[.,;:!?]*")  # digits alone are a number, not a word
+LOOKALIKE = re.compile(r"[\d@$!|+€]")
+LONGEST, CUT_SLACK = 30, 6.0  # letters of a word set apart; how much less likely than the best a cut may be
+APART = 3  # so many single characters in a row may be words set apart; shorter words have no weight
+# Bytes that begin a letter, a digit or a symbol read as a letter; other punctuation may stick to a letter set apart.
+SIGNS = np.array([chr(b).isalnum() or chr(b) in "@$" for b in range(128)] + [b >= 0xC0 for b in range(128, 256)])
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 # Character classes: 0 edge of a word, 1 any other ASCII character, a-z, then the bytes from 128 on.
 CLASS_OF = np.ones(256, np.int64)
@@ -64,27 +69,49 @@ def learn_characters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return -np.log((counts + 5 * pairs) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
 
 
-def restore(word: str, costs: np.ndarray) -> str:
-    """The likeliest letters behind ``word``: a Viterbi search whose states are the last two classes."""
+def restore(word: str, costs: np.ndarray, whole: bool = False) -> str:
+    """The likeliest letters behind ``word``: a Viterbi search whose states are the last two classes.
+
+    With ``whole``, nothing that may be a letter is left out, as in words with true double letters.
+    """
     paths = {(0, 0, ""): (0.0, "")}  # (class before last, last class, last letter) to (cost, letters)
     for sign in word:
         options = [(sign, 0.0)] if sign.isalpha() else [(x, SWAP_COST) for x in LOOKALIKES.get(sign, "")]
         drop = LETTER_DROP_COST if options else DROP_COST
         following: dict = {}
         for (a, b, last), (cost, letters) in paths.items():
-            steps = [] if sign.isalpha() and sign != last else [(a, b, last, cost + (REPEAT_COST if sign == last else drop), letters)]
+            steps = [] if (whole and options) or (sign.isalpha() and sign != last) else [(a, b, last, cost + (REPEAT_COST if sign == last else drop), letters)]
             for letter, price in options:
                 x, y, total = a, b, cost + price
                 for byte in letter.encode("utf-8", "ignore"):
                     z = int(CLASS_OF[byte])
-                    total += float(costs[x, y, z])
+                    total += costs.item(x, y, z)
                     x, y = y, z
                 steps.append((x, y, letter, total, letters + letter))
             for x, y, letter, total, text in steps:
                 if (x, y, letter) not in following or total < following[x, y, letter][0]:
                     following[x, y, letter] = (total, text)
         paths = following
-    return min((cost + float(costs[a, b, 0]), text) for (a, b, _), (cost, text) in paths.items())[1]
+    return min((cost + costs.item(a, b, 0), text) for (a, b, _), (cost, text) in paths.items())[1]
+
+
+def cut_words(letters: str, costs: np.ndarray) -> list[str]:
+    """Words of all cuts of ``letters`` that are nearly as likely as the best one."""
+    size = len(letters)
+    codes = [[int(CLASS_OF[byte]) for byte in x.encode("utf-8", "ignore")] for x in letters]
+    before, after, words = [0.0] + [math.inf] * size, [math.inf] * size + [0.0], []
+    for low in range(size):
+        a, b, total = 0, 0, 0.0
+        for high in range(low + 1, min(size, low + LONGEST) + 1):
+            for z in codes[high - 1]:
+                total += costs.item(a, b, z)
+                a, b = b, z
+            price = total + costs.item(a, b, 0)
+            words.append((low, high, price))
+            before[high] = min(before[high], before[low] + price)
+    for low, high, price in reversed(words):
+        after[low] = min(after[low], price + after[high])
+    return list(dict.fromkeys(letters[low:high] for low, high, price in words if before[low] + price + after[high] <= before[size] + CUT_SLACK))
 
 
 def features(word: str) -> list[str]:
@@ -98,18 +125,29 @@ class Restorer:
     def __init__(self, costs: np.ndarray, value):
         self.costs, self.value, self.known = costs, value, {}
 
+    def _readings(self, text: str) -> list[str]:
+        """All readings count, as an odd word may be just that."""
+        found = [EDGES.sub("", text)]
+        if DISGUISED.search(text) and not NUMBER.fullmatch(text):
+            found.append(restore(text, self.costs))
+            if LOOKALIKE.search(text):
+                found.append(restore(text, self.costs, whole=True))
+        return found
+
     def _of(self, word: bytes):
-        text = word.decode("utf-8", "ignore").lower()
-        if DISGUISED.search(text):
-            # Both readings count, as an odd word may be just that.
-            return self.value([EDGES.sub("", text), restore(text, self.costs)])
-        return self.value([EDGES.sub("", text)])
+        return self.value(self._readings(word.decode("utf-8", "ignore").lower()))
+
+    def _apart(self, letters: bytes):
+        """Value of letters set apart, which may be one word or several."""
+        found = self._readings(letters.decode("utf-8", "ignore").lower())
+        return self.value([*found, *(w for text in dict.fromkeys(found) for w in cut_words(text, self.costs))])
 
     def rows(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list]:
-        """(first word of each row, value of each word in turn); letters set apart are read as one word."""
+        """(first word of each row, value of each word in turn); letters set apart are also read together."""
         starts, ends, _ = word_spans(data, offsets)
         single = np.zeros(len(starts) + 2, np.int64)
-        single[1:-1] = ends - starts == 1
+        signs = np.concatenate([[0], np.cumsum(SIGNS[data])])
+        single[1:-1] = (ends - starts == 1) | (ends - starts <= 3) & (signs[ends] - signs[starts] == 1) & (data[starts] < 0xE0)
         edges = np.unique(np.searchsorted(starts, offsets))
         begins, stops = np.flatnonzero(np.diff(single) == 1), np.flatnonzero(np.diff(single) == -1)
         data, starts, ends = data.copy(), starts.copy(), ends.copy()
@@ -126,7 +164,7 @@ class Restorer:
             if word not in self.known:
                 self.known[word] = self._of(word)
         values = [self.known[w] for w in words]
-        return index, values, {at: self._of(word) for at, word in joined.items()}, np.searchsorted(starts, offsets)
+        return index, values, {at: self._apart(word) for at, word in joined.items()}, np.searchsorted(starts, offsets)
 
 
 def _count_features(costs: np.ndarray):

@@ -178,6 +178,19 @@ def test_toxicity_of_disguised_words(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labelled.limit(0))).where("score != 0.5").count() == 0
 
 
+def test_toxicity_of_thoroughly_disguised_words(spark):
+    # Texts and insults made up for the test.
+    plain = "we walk along the river and look at idle boats under a quiet sky in class 55 or 1700 as this is it"
+    rude = ["idiot", "shit", "ass"]
+    rows = [(k, re.sub("[0-9]+", "", prose(k, 30, plain)) + (f" you {rude[k // 4 % 3]}" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.learn_toxicity(labelled, labelled)
+    insults = ["1d107", "!d!07", "iiddiioott", "you are an i d i o t.", "y o u i d i o t", "5h17", "$h!7", "a55", "a$$", "a s s"]
+    cases = spark.createDataFrame([(f"{plain} {x}",) for x in [*insults, "", "b o a t", "455", "look!"]], "text string")
+    got = {r.source.text.removeprefix(plain).strip(): r.predicted for r in toxicity.score_toxicity(cases, model).collect()}
+    assert got == dict.fromkeys(insults, 1) | {"": 0, "b o a t": 0, "455": 0, "look!": 0}
+
+
 def test_quality_keeps_trusted_prose(spark, docs):
     rows = spark.createDataFrame([(k, prose(k, 60) if k < 300 else prose(k, 60, "zx qj vw kk"), "en") for k in range(330)], "doc_id long, text string, lang string")
     got = {r.doc_id: r.keep for r in quality.classify_quality(rows, rows.where("doc_id < 200")).collect()}
