@@ -1,9 +1,9 @@
 """Quality of documents by how well a model of trusted text predicts them.
 
 The model is an interpolated modified Kneser-Ney bigram model. Spark counts the
-trusted texts' word pairs, dealt out by hash; the discounts follow from
-the counts of counts. Each document's pairs are matched with the counts in
-sorted arrays, inside the tasks. A document is kept if its perplexity is within the range
+word pairs of all trusted texts; the discounts follow from the counts of counts.
+The model grows with the trusted texts, so it stays a table dealt out by hash, and
+the documents' words and pairs travel to it. A document is kept if its perplexity is within the range
 of trusted documents of its language.
 """
 
@@ -11,12 +11,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from lakeforge.llm.text_batches import LOWER, mix, running_hash, slices, span_hash, word_spans
+from lakeforge.llm.work_tables import partitions, write_table
 
 START = np.uint64(1)
+SLICE = 4 << 20
 
 
 def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,73 +34,156 @@ def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return before, names, counts
 
 
+def _keys(kind: int, names: np.ndarray) -> np.ndarray:
+    return mix(names + np.uint64(kind))
+
+
+# What a key stands for: a word, a word and the context it gives to the next one, or a context alone.
+WORD, BOTH, CONTEXT = 1, 2, 3
+
+
+def _pair_keys(before: np.ndarray, names: np.ndarray) -> np.ndarray:
+    return mix(before + mix(names))
+
+
 def _count_pairs(batches):
     for batch in batches:
-        for _, _, data, offsets in slices(batch.column("text")):
+        for _, _, data, offsets in slices(batch.column("text"), SLICE):
             before, names, _ = _pairs(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(names.view(np.int64))], ["before", "word"])
-
-
-class PairModel:
-    """Sorted names with their discounted probabilities and back-off weights."""
-
-    def __init__(self, before: np.ndarray, word: np.ndarray, uses: np.ndarray):
-        before, word = before.astype(np.int64).view(np.uint64), word.astype(np.int64).view(np.uint64)
-        some = [max(1, int((uses == k).sum())) for k in (1, 2, 3, 4)]
-        y = some[0] / (some[0] + 2 * some[1])
-        discounts = np.array([0.0] + [np.clip(k - (k + 1) * y * some[k] / some[k - 1], 0.05 * k, 0.95 * k) for k in (1, 2, 3)])
-        kind = np.minimum(uses, 3)
-        self.contexts, at = np.unique(before, return_inverse=True)
-        total = np.bincount(at, uses)
-        self.back_off = np.bincount(at, discounts[kind]) / total
-        names = mix(before + mix(word))
-        order = np.argsort(names)
-        self.pairs, self.share = names[order], ((uses - discounts[kind]) / total[at])[order]
-        # Shorter order: in how many contexts a word stands, with 0.75 of each left for words never seen.
-        self.words, spread = np.unique(word, return_counts=True)
-        self.alone = (spread - 0.75) / max(1, len(word))
-        self.unseen = 0.75 * len(self.words) / max(1, len(word)) / max(1, len(self.words))
-        self.alone = self.alone + self.unseen
-
-    @staticmethod
-    def _find(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, missing: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        return np.where(keys[at] == asked, values[at], missing)
-
-    def log_probability(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        alone = self._find(self.words, self.alone, word, self.unseen)
-        return np.log(self._find(self.pairs, self.share, mix(before + mix(word)), 0.0)
-                      + self._find(self.contexts, self.back_off, before, 1.0) * alone)
-
-
-def learn_trusted(docs: DataFrame, trusted: DataFrame, *, sample: int = 4_000) -> PairModel | None:
-    """The model of at most ``sample`` of the ``trusted`` ids, chosen by a hash; None without any word."""
-    chosen = trusted.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample)
-    rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text")
-    found = rows.mapInArrow(_count_pairs, "before long, word long").groupBy("before", "word").count().toPandas()
-    return PairModel(*(found[c].to_numpy() for c in ("before", "word", "count"))) if len(found) else None
-
-
-def with_perplexity(docs: DataFrame, model: PairModel | None, text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` in ``source``, with ``n_words`` and ``perplexity`` per word; null without words or model."""
+            _, first, uses = np.unique(_pair_keys(before, names), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(names[first].view(np.int64)), pa.array(uses)], ["before", "word", "uses"])
+
 
+def learn_pairs(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float] | None:
+    """(values, base) from all texts of the ``trusted`` ids; None without any word.
+
+    A word that was never seen has the log probability ``base``. Each row of ``values`` (kind, before, word, value) is what a
+    known word, context or pair adds to it, so a text's log probability is a sum over keys that are looked up one by one.
+    """
+    rows = docs.where("text is not null").join(trusted.select("doc_id").distinct(), "doc_id").select("text")
+    counts = write_table(rows.mapInArrow(_count_pairs, "before long, word long, uses long").groupBy("before", "word").agg(F.sum("uses").alias("uses")), "pairs")
+    some = counts.agg(*[F.count(F.when(F.col("uses") == k, 1)) for k in (1, 2, 3, 4)], F.count("*"), F.count_distinct("word")).first()
+    pairs, words = some[4], some[5]
+    if not pairs:
+        return None
+    some = [max(1, n) for n in some[:4]]
+    y = some[0] / (some[0] + 2 * some[1])
+    discount = F.lit(None)
+    for k in (3, 2, 1):
+        held = float(np.clip(k - (k + 1) * y * some[k] / some[k - 1], 0.05 * k, 0.95 * k))
+        discount = F.lit(held) if k == 3 else F.when(F.col("uses") == k, held).otherwise(discount)
+    # Shorter order: in how many contexts a word stands, with 0.75 of each left for words never seen.
+    unseen = 0.75 / pairs
+    contexts = counts.groupBy("before").agg(F.sum("uses").alias("total"), (F.sum(discount) / F.sum("uses")).alias("back_off"))
+    alone = counts.groupBy("word").agg(((F.count("*") - 0.75) / pairs + unseen).alias("alone"))
+    both = (counts.join(contexts, "before").join(alone, "word")
+            .select(F.lit(0).alias("kind"), "before", "word", F.log1p((F.col("uses") - discount) / F.col("total") / F.col("back_off") / F.col("alone")).alias("value")))
+    named = (alone.select("word", F.log(F.col("alone") / unseen).alias("value"), F.lit(None).cast("double").alias("back"))
+             .union(contexts.select("before", F.lit(None).cast("double"), F.log("back_off")))
+             .groupBy("word").agg(F.max("value").alias("value"), F.max("back").alias("back")))
+    nothing = F.lit(0.0)
+    single = named.select(F.explode(F.array(
+        F.struct(F.lit(WORD).alias("kind"), F.coalesce("value", nothing).alias("value")),
+        F.struct(F.lit(BOTH).alias("kind"), (F.coalesce("value", nothing) + F.coalesce("back", nothing)).alias("value")),
+        F.struct(F.lit(CONTEXT).alias("kind"), F.coalesce("back", nothing).alias("value")))).alias("x"), "word")
+    values = both.union(single.select("x.kind", F.lit(0).cast("long"), "word", "x.value"))
+    return write_table(values, "pair-values"), float(np.log(unseen))
+
+
+PACKED = [StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "times", "rows", "numbers"))]
+
+
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order by part and key, first place of each part)."""
+    to = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((keys, to))
+    return order, np.searchsorted(to[order], np.arange(parts + 1))
+
+
+def _deal_values(parts: int, like: pa.Schema):
     def run(batches):
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column("text")):
-                before, names, counts = _pairs(data, offsets)
-                sums = np.zeros(len(names) + 1)
-                if model is not None:
-                    np.cumsum(model.log_probability(before, names), out=sums[1:])
-                ends = np.cumsum(counts)
-                value = np.exp(-(sums[ends] - sums[ends - counts]) / np.maximum(counts, 1))
-                yield pa.RecordBatch.from_arrays([batch.column("source").slice(first, end - first), pa.array(counts.astype(np.int64)),
-                                                  pa.array(value, mask=(counts == 0) | (model is None))], ["source", "n_words", "perplexity"])
+            kind, before, word = (batch.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("kind", "before", "word"))
+            keys, value = np.where(kind == 0, _pair_keys(before, word), mix(word + kind)), batch.column("value").to_numpy()
+            order, bounds = _dealt(keys, parts)
+            yield pa.RecordBatch.from_pylist([{"part": k, "keys": keys[order[a:b]].tobytes(), "numbers": value[order[a:b]].tobytes()}
+                           for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b], schema=like)
+
+    return run
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("source"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, rows.select("source").schema.add("n_words", "long").add("perplexity", "double"))
 
+def _deal_texts(parts: int, like: pa.Schema):
+    """Each key of a slice once per part, with the rows that hold it; and the slice's rows themselves."""
+
+    def run(batches):
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column("text"), SLICE):
+                before, names, counts = _pairs(data, offsets)
+                source, ids = batch.slice(first, end - first), batch.column("row").to_numpy()[first:end]
+                row, last = np.repeat(np.arange(end - first), counts), np.zeros(len(names), bool)
+                last[np.cumsum(counts)[counts > 0] - 1] = True
+                begins = np.flatnonzero(counts)
+                keys = np.concatenate([_pair_keys(before, names), np.where(last, _keys(WORD, names), _keys(BOTH, names)),
+                                       np.repeat(_keys(CONTEXT, np.array([START])), len(begins))])
+                rows = np.concatenate([row, row, begins]).astype(np.uint32)
+                order, bounds = _dealt(keys, parts)
+                out = []
+                for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    if a < b:
+                        held, times = np.unique(keys[order[a:b]], return_counts=True)
+                        used, at = np.unique(rows[order[a:b]], return_inverse=True)
+                        out.append({"part": k, "keys": held.tobytes(), "times": times.astype(np.uint32).tobytes(),
+                                    "rows": at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), "numbers": ids[used].tobytes()})
+                out += [{"part": int(i % parts), "row": int(i), "n_words": int(n), "doc_id": d, "lang": x}
+                        for i, n, d, x in zip(ids, counts, source.column("doc_id").to_pylist(), source.column("lang").to_pylist())]
+                yield pa.RecordBatch.from_pylist(out, schema=like)
+
+    return run
+
+
+def _look_up(like: pa.Schema):
+    """Per row of the texts: the sum of what this part's keys add."""
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995, sample: int = 4_000) -> DataFrame:
+    def run(batches):
+        values, asked = [], []
+        for batch in batches:
+            yield batch.filter(pc.is_valid(batch.column("row"))).select(like.names)
+            for x in batch.filter(pc.is_null(batch.column("row"))).select(["keys", "times", "rows", "numbers"]).to_pylist():
+                (values if x["times"] is None else asked).append(x)
+        join = lambda key, kind: np.concatenate([np.frombuffer(x[key], kind) for x in values] or [np.zeros(0, kind)])
+        keys, value = join("keys", np.uint64), join("numbers", float)
+        order = np.argsort(keys)
+        keys, value = keys[order], value[order]
+        for x in asked if len(keys) else []:
+            held, times, ids = np.frombuffer(x["keys"], np.uint64), np.frombuffer(x["times"], np.uint32), np.frombuffer(x["numbers"], np.int64)
+            rows = np.frombuffer(x["rows"], np.uint16 if len(x["rows"]) == 2 * times.sum() else np.uint32)
+            at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
+            sums = np.bincount(rows, np.repeat(np.where(keys[at] == held, value[at], 0.0), times), len(ids))
+            none = lambda name: pa.nulls(len(ids), like.field(name).type)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), none("n_words"), none("doc_id"), none("lang"), pa.array(sums)], schema=like)
+
+    return run
+
+
+def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, lang, n_words, perplexity) per row of ``docs``; the perplexity is null without words or trusted text."""
+    model = learn_pairs(docs.select("doc_id", "text"), trusted)
+    parts = partitions(docs.sparkSession)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", F.col("text").cast("string").alias("text"))
+    sums = rows.select("row", F.lit(0).cast("long").alias("n_words"), "doc_id", "lang", F.lit(0.0).alias("log")).schema
+    sums = StructType([StructField(f.name, f.dataType) for f in sums])
+    packed = StructType([*PACKED, *sums])
+    like, summed = to_arrow_schema(packed), to_arrow_schema(sums)
+    dealt = rows.mapInArrow(_deal_texts(parts, like), packed)
+    if model:
+        dealt = dealt.union(model[0].mapInArrow(_deal_values(parts, like), packed))
+    found = (dealt.repartitionById(parts, "part").mapInArrow(_look_up(summed), sums).groupBy("row")
+             .agg(F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.sum("log").alias("log")))
+    value = F.exp(-(F.coalesce("log", F.lit(0.0)) / F.col("n_words") + F.lit(model[1]))) if model else F.lit(None).cast("double")
+    return found.select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, value).alias("perplexity"))
+
+
+def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995) -> DataFrame:
     """(doc_id, n_words, perplexity, limit, keep) for every row of ``docs`` (doc_id, text, lang).
 
     ``trusted`` names trusted documents (doc_id). ``limit`` is the ``quantile`` of the perplexity of
@@ -106,8 +194,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct()
     # Half of the trusted documents teach the model and the others set the limits, as known texts look better than new ones.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    model = learn_trusted(docs.select("doc_id", "text"), chosen.where(half == 0), sample=sample)
-    scored = with_perplexity(docs.select("doc_id", "text", "lang"), model).select("source.doc_id", "source.lang", "n_words", "perplexity")
+    scored = write_table(with_perplexity(docs, chosen.where(half == 0)), "perplexity")
     known = scored.join(chosen.where(half == 1), "doc_id").where("perplexity is not null")
     # Percentiles of the logarithm come from a mergeable summary, so no group has to meet in one task.
     by_lang = known.groupBy("lang").agg(F.exp(F.percentile_approx(F.log("perplexity"), quantile, 10_000)).alias("limit")).collect()

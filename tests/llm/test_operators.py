@@ -199,6 +199,33 @@ def test_quality_keeps_trusted_prose(spark, docs):
     assert len(odd) == docs.count() and not any(r.keep for r in odd if r.n_words == 0)
 
 
+def test_quality_counts_all_trusted_text(spark):
+    """Perplexities equal those of a bigram model in plain Python, counted from more than 4,000 texts."""
+    texts = [prose(k, 6) for k in range(5000)] + ["alpha1 unheard", "unheard", ""]
+    rows = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality.with_perplexity(rows, rows.where("doc_id < 4500")).collect()}
+    pairs_of = lambda t: list(zip(["", *t.split()], t.split()))
+    uses = Counter(p for t in texts[:4500] for p in pairs_of(t))
+    some = [sum(n == k for n in uses.values()) for k in range(5)]
+    y = some[1] / (some[1] + 2 * some[2])
+    held = {k: min(0.95 * k, max(0.05 * k, k - (k + 1) * y * some[k + 1] / some[k])) for k in (1, 2, 3)}
+    total, left, spread = Counter(), Counter(), Counter(w for _, w in uses)
+    for (b, _), n in uses.items():
+        total[b] += n
+        left[b] += held[min(n, 3)]
+
+    def chance(b, w):
+        alone = (max(0, spread[w] - 0.75) + 0.75) / len(uses)
+        n = uses[b, w]
+        return (n - held[min(n, 3)] if n else 0) / max(1, total[b]) + (left[b] / total[b] if total[b] else 1) * alone
+
+    for k in [*range(0, 5000, 97), 5000, 5001]:
+        found = pairs_of(texts[k])
+        assert got[k].n_words == len(found)
+        assert got[k].perplexity == pytest.approx(math.exp(-sum(math.log(chance(*p)) for p in found) / len(found)))
+    assert len(got) == len(texts) and got[5002].perplexity is None
+
+
 def test_samples_are_distinct_and_decode(docs, texts):
     got = sampled_pieces.encode_samples(docs, PIECES, k=3).collect()
     voc = vocabulary(PIECES)
