@@ -197,10 +197,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0
     scored = write_table(with_perplexity(docs, chosen.where(half == 0)), "perplexity")
     known = scored.join(chosen.where(half == 1), "doc_id").where("perplexity is not null")
     # Percentiles of the logarithm come from a mergeable summary, so no group has to meet in one task.
-    by_lang = known.groupBy("lang").agg(F.exp(F.percentile_approx(F.log("perplexity"), quantile, 10_000)).alias("limit")).collect()
-    overall = max((r["limit"] for r in by_lang), default=float("inf"))
-    limit = F.lit(overall)
-    for row in by_lang:
+    limits = known.rollup("lang").agg(F.exp(F.percentile_approx(F.log("perplexity"), quantile, 10_000)).alias("limit"), F.grouping("lang").alias("overall")).collect()
+    limit = F.lit(next((r["limit"] for r in limits if r["overall"] and r["limit"] is not None), float("inf")))
+    for row in (r for r in limits if not r["overall"]):
         limit = F.when(F.col("lang").eqNullSafe(F.lit(row["lang"]).cast("string")), F.lit(row["limit"])).otherwise(limit)
     return scored.select("doc_id", "n_words", "perplexity", limit.alias("limit"),
                          ((F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= limit, F.lit(True))).alias("keep"))

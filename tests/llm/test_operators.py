@@ -199,6 +199,17 @@ def test_quality_keeps_trusted_prose(spark, docs):
     assert len(odd) == docs.count() and not any(r.keep for r in odd if r.n_words == 0)
 
 
+def test_quality_limit_of_languages_without_trusted_text(spark):
+    """A small language with odd trusted texts doesn't loosen the limit of others."""
+    odd = "zx qj vw kk"
+    rows = [(k, prose(k, 60), "en") for k in range(400)] + [(k, prose(k, 60, odd), "small") for k in range(400, 410)]
+    rows += [(500, prose(500, 60), "new"), (501, prose(501, 60, "yy rr pp"), "new")]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality.classify_quality(rows, rows.where("doc_id < 410"), quantile=0.9).collect()}
+    assert got[400].limit > 2 * got[500].limit
+    assert got[500].limit == pytest.approx(got[0].limit, rel=0.2)
+
+
 def test_quality_counts_all_trusted_text(spark):
     """Perplexities equal those of a bigram model in plain Python, counted from more than 4,000 texts."""
     texts = [prose(k, 6) for k in range(5000)] + ["alpha1 unheard", "unheard", ""]
