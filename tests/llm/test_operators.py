@@ -116,6 +116,13 @@ def test_benchmark_items_are_found(spark, docs, texts):
     assert found == {(d, i) for d in (5, 6, 7) for i in (1, 2)}
 
 
+def test_short_benchmark_items_are_found(spark):
+    rows = [(1, "the Capital of  France is known"), (2, "capital France of the"), (3, "of France"), (4, "france"), (5, None)]
+    items = [(1, "capital of france"), (2, "of france"), (3, "France"), (4, ""), (5, "the capital of france is")]
+    found = decontamination.contained_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 2), (1, 3), (1, 5), (2, 3), (3, 2), (3, 3), (4, 3)}
+
+
 def test_top_inner_products_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-40, 40, (700, 6))
