@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ NEVER = 1 << 60
 PRIME, FACTOR = (1 << 61) - 1, 0x1F3D5B79A2C4E68
 # A turn's mark: its role's initial (or another letter), in upper case if the text breaks off; or the fault for which it must go.
 BLANK, REPEATED = "!", "="
-SHORT = 64  # audits of conversations up to this length are remembered
+SHORT, REMEMBERED = 64, 100_000  # so many audits of conversations up to this length are remembered
 
 
 class Node:
@@ -126,9 +125,6 @@ def cheapest_repair(marks: str) -> tuple[int, str]:
     return best[state], found[state].audit()
 
 
-_remembered = lru_cache(maxsize=100_000)(cheapest_repair)
-
-
 def _runs(ids: np.ndarray) -> Iterator[tuple[int, int]]:
     """(first row, end row) of each run of equal values."""
     edges = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)]
@@ -150,23 +146,25 @@ class _Conversation:
             self.numbers += int((turns[1:] != turns[:-1]).sum()) + (self.highest != turns[0])
             self.lowest, self.highest = turns[0] if self.lowest is None else self.lowest, turns[-1]
 
-    def row(self) -> tuple:
+    def row(self, known: dict[str, tuple[int, str]]) -> tuple:
         marks = "".join(self.marks)
         faults, roles = marks[0::2], marks[1::2]
         gaps = int(self.highest) - int(self.lowest) + 1 - self.numbers if self.numbers else 0
         legal = sum(roles.count(pair) for pair in ("su", "ua", "au"))  # no such pair overlaps its like
-        cost, audit = (_remembered if len(faults) <= SHORT else cheapest_repair)(faults)
-        return (self.conv_id, gaps, faults.count(BLANK), faults.count(REPEATED), sum(map(str.isupper, faults)), len(roles) - 1 - legal, cost, audit)
+        found = known.get(faults) or cheapest_repair(faults)
+        if len(faults) <= SHORT and len(known) < REMEMBERED:
+            known[faults] = found
+        return (self.conv_id, gaps, faults.count(BLANK), faults.count(REPEATED), sum(map(str.isupper, faults)), len(roles) - 1 - legal, *found)
 
 
 def _audits(batches):
     """One row for each conversation; its turns follow one another, also from batch to batch."""
-    current = None
+    current, known = None, {}
     kinds = [pa.int64()] * 7 + [pa.string()]
     names = [field.split()[0] for field in AUDIT.split(", ")]
 
     def table(done: list[_Conversation]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*(c.row() for c in done)), kinds)], names)
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*(c.row(known) for c in done)), kinds)], names)
 
     for batch in batches:
         done, ids, marks, turns = [], batch.column("conv_id").to_numpy(), batch.column("marks").to_pylist(), batch.column("turn")
