@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.pieces import vocabulary
+from lakeforge.llm.pieces import joints, vocabulary
 from lakeforge.llm.text_batches import LOWER, running_hash, slices, span_hash, word_spans, word_types
 
-WORD_BYTES = 48  # longer words are scored in stretches of this length
+WORD_BYTES = 48  # longer words are cut where no piece spans the place; learning cuts what is still longer
 LEARN_BYTES = 8 << 20
 # Scaled by this per byte, the probabilities of long words stay within the range of floats.
 SCALE = 64.0
@@ -68,10 +68,26 @@ class Words:
         return alpha
 
     def log_probability(self, weights: np.ndarray, bytes_: np.ndarray) -> np.ndarray:
-        """Log probability of each word in each language, in the order the words were given."""
-        alpha = self.forward(weights, bytes_)
-        out = np.empty((len(self.lengths), weights.shape[1]))
-        out[self.order] = np.log(alpha[self.lengths, np.arange(len(self.lengths))]) - np.log(SCALE) * self.lengths[:, None]
+        """Log probability of each word in each language, in the order the words were given.
+
+        Only the positions that a piece can reach back to are kept. Words whose values leave the middle range of floats are scaled back to 1.
+        """
+        room = max((length for length, _ in self.spans), default=1) + 1
+        alpha = np.zeros((room, len(self.lengths), weights.shape[1]))
+        alpha[0] = 1
+        scale = np.zeros(alpha.shape[1:]) - np.log(SCALE) * self.lengths[:, None]
+        out = np.empty(scale.shape)
+        for end, n, spans, last in self._steps():
+            value = alpha[(end - 1) % room, :n] * bytes_[last]
+            for length, piece in spans:
+                value += alpha[(end - length) % room, :n] * weights[piece]
+            alpha[end % room, :n] = value
+            if end % 8 == 0 and (value.min() < 1e-100 or value.max() > 1e100):
+                scale[:n] += np.log(value)
+                alpha[:, :n] /= value
+                value = alpha[end % room, :n]
+            done = np.searchsorted(-self.lengths, -end)  # words of this length end here
+            out[self.order[done:n]] = np.log(value[done:]) + scale[done:n]
         return out
 
     def expected(self, weights: np.ndarray, bytes_: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +108,20 @@ class Words:
         return uses, byte_uses
 
 
-def _cut_long(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, word) with words over WORD_BYTES cut into stretches."""
-    counts = -(-(ends - starts) // WORD_BYTES)
-    word = np.repeat(np.arange(len(starts)), counts)
-    first = starts[word] + WORD_BYTES * (np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts))
-    return first, np.minimum(first + WORD_BYTES, ends[word]), word
+def _cut_long(path: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, word) with long words cut where every segmentation has a border, and stretches over ``longest`` cut anywhere."""
+    first = [starts]
+    for k in np.flatnonzero(ends - starts > WORD_BYTES).tolist():
+        first.append(starts[k] + joints(vocabulary(path), data[starts[k]:ends[k]], WORD_BYTES))
+    begins = np.sort(np.concatenate(first))
+    word = np.searchsorted(starts, begins, "right") - 1
+    stops = np.minimum(np.append(begins[1:], len(data)), ends[word])
+    if longest and len(begins):
+        counts = -(-(stops - begins) // longest)
+        part = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        begins, stops, word = np.repeat(begins, counts) + longest * part, np.repeat(stops, counts), np.repeat(word, counts)
+        stops = np.minimum(begins + longest, stops)
+    return begins, stops, word
 
 
 def _equal_weights(path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +143,7 @@ def _learn(path: str):
                 data = LOWER[data]
                 starts, ends, counts = word_spans(data, offsets)
                 row = np.repeat(of_row[first:end], counts)
-                starts, ends, word = _cut_long(starts, ends)
+                starts, ends, word = _cut_long(path, data, starts, ends, 2 * WORD_BYTES)
                 index, words = word_types(data, starts, ends)
                 if not words:
                     continue
@@ -183,12 +207,14 @@ def _predict(path: str, model):
             for first, end, data, offsets in slices(batch.column("text")):
                 data = LOWER[data]
                 starts, ends, counts = word_spans(data, offsets)
-                starts, ends, word = _cut_long(starts, ends)
+                starts, ends, _ = _cut_long(path, data, starts, ends)
                 index, words = word_types(data, starts, ends)
-                sums = np.zeros((len(starts) + 1, max(1, len(names))))
+                total = np.zeros((end - first, max(1, len(names))))
                 if len(starts) and names:
-                    np.cumsum(scores.of(words)[index], axis=0, out=sums[1:])
-                total = np.diff(sums[np.searchsorted(starts, offsets)], axis=0)
+                    # Added up for each text on its own, so its neighbours make no difference.
+                    values, row = scores.of(words)[index], np.searchsorted(offsets, starts, "right") - 1
+                    for k in range(len(names)):
+                        total[:, k] = np.bincount(row, values[:, k], end - first)
                 best = total.argmax(1)
                 share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
                 known = letters[first:end] & bool(names)

@@ -34,11 +34,15 @@ class PieceTable:
 
     def find(self, names: np.ndarray) -> np.ndarray:
         """Index of the piece with each name, or -1."""
-        found = np.full(len(names), -1, np.int32)
-        for k, table in enumerate(self.tables):
-            piece = table[self._slot(names, k)]
-            np.copyto(found, piece, where=self.names[piece] == names)
-        found[found == len(self.names) - 1] = -1
+        none = len(self.names) - 1
+        found = self.tables[0][self._slot(names, 0)] if self.tables else np.full(len(names), none, np.int32)
+        # A free place in one table means that no later table holds the name.
+        wrong = np.flatnonzero((self.names[found] != names) & (found != none))
+        for k, table in enumerate(self.tables[1:], 1):
+            found[wrong] = table[self._slot(names[wrong], k)]
+            wrong = wrong[(self.names[found[wrong]] != names[wrong]) & (found[wrong] != none)]
+        found[wrong] = none
+        found[found == none] = -1
         return found
 
 
@@ -63,8 +67,35 @@ class Vocabulary:
         self.size = model.get_piece_size()
         self.ids, self.scores = np.array(self.ids), np.array(scores)
         self.table = PieceTable(self.texts)
+        # The bytes behind each id, one after the other.
+        behind = [b""] * self.size
+        for number, text in zip(self.ids.tolist(), self.texts):
+            behind[number] = text
+        for byte, number in enumerate(self.byte_ids.tolist()):
+            behind[number] = bytes([byte])
+        self.text = np.frombuffer(b"".join(behind), np.uint8)
+        self.lengths = np.array([len(t) for t in behind], np.int64)
+        self.first = np.cumsum(self.lengths) - self.lengths
 
 
 @lru_cache(maxsize=1)
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
+
+
+def joints(voc: Vocabulary, run: np.ndarray, apart: int) -> np.ndarray:
+    """Places in a long run, after its first character, that no piece and no character spans, at most one in each ``apart`` bytes.
+
+    Every segmentation of the run has a border at each of them.
+    """
+    sums, spans = running_hash(run), np.zeros(len(run) + 1, np.int32)
+    for length in voc.table.lengths:
+        if 1 < length <= len(run):
+            start = np.arange(len(run) + 1 - length)
+            start = start[voc.table.find(span_hash(sums, start, start + length)) >= 0]
+            spans[start + 1] += 1
+            spans[start + length] -= 1
+    free = (np.cumsum(spans)[:-1] == 0) & ((run & 0xC0) != 0x80)
+    free[0] = False
+    free = np.flatnonzero(free)
+    return free[np.unique(free // apart, return_index=True)[1]]

@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.pieces import Vocabulary, vocabulary
+from lakeforge.llm.pieces import Vocabulary, joints, vocabulary
 from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_hash, take_runs, word_types
 
-STRETCH = 48  # longer runs without a blank are cut between characters, about every so many bytes
+STRETCH = 48  # longer runs without a blank are cut where no piece can span the place, at most once in so many bytes
 BYTE_WEIGHT = 1e-7
-SLICE = 1 << 19  # a slice's lattice takes some hundred times the room of its text
+SMALLEST, LARGEST = 2.0**-300, 2.0**300  # sums beyond these get a power of two of their own
+SLICE = 1 << 18  # a slice's lattice takes some hundred times the room of its text
 
 
 def _uniform(keys: np.ndarray, at: np.ndarray, draw: int) -> np.ndarray:
@@ -53,29 +54,54 @@ class Lattice:
             start = np.flatnonzero(left >= length)
             if len(start):
                 piece = voc.table.find(span_hash(sums, start, start + length))
-                start, piece = start[piece >= 0], piece[piece >= 0]
-                edges.append((start, np.full(len(start), length), voc.ids[piece], weight[piece]))
-        edges.append((at, np.ones(len(at), np.int64), voc.byte_ids[data[at]], np.full(len(at), BYTE_WEIGHT)))
+                held = np.flatnonzero(piece >= 0)
+                start, piece = start[held].astype(np.int32), piece[held]
+                edges.append((start, np.full(len(start), length, np.int32), voc.ids[piece].astype(np.int32), weight[piece]))
+        edges.append((at.astype(np.int32), np.ones(len(at), np.int32), voc.byte_ids[data[at]].astype(np.int32), np.full(len(at), BYTE_WEIGHT)))
         place, size, ids, weights = (np.concatenate(x) for x in zip(*edges))
+        del edges, sums
         # Nodes: one per byte and one at the end of each word. Their sums are filled from the words' ends backwards.
-        word = np.repeat(np.arange(len(words)), lengths)
-        node = place + word[place]
-        sums = np.zeros(len(data) + len(words))
-        sums[first + lengths + np.arange(len(words))] = 1
-        remaining = left[place].astype(np.uint16)
-        order = np.argsort(remaining, kind="stable")
-        at, to, value = node[order], (node + size)[order], weights[order]
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(remaining))])
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            np.add.at(sums, at[a:b], value[a:b] * sums[to[a:b]])
+        node = place + np.repeat(np.arange(len(words), dtype=np.int32), lengths)[place]
+        ends = first + lengths + np.arange(len(words))
+        sums, powers = self._sums(len(data) + len(words), ends, node, size, weights, left[place])
         share = weights * sums[node + size] / np.where(sums[node] > 0, sums[node], 1)
+        if powers is not None:
+            share = np.ldexp(share, powers[node + size] - powers[node])
         order = np.argsort(node, kind="stable")
         order = order[share[order] > 0]
         self.share, self.size, self.ids = share[order], size[order], ids[order]
         self.begin = np.searchsorted(node[order], np.arange(len(sums) + 1))
         total = np.concatenate([[0], np.cumsum(self.share)])
         self.reach = total[1:] - np.repeat(total[self.begin[:-1]], np.diff(self.begin))
-        self.node, self.end = first + np.arange(len(words)), first + lengths + np.arange(len(words))
+        self.node, self.end = first + np.arange(len(words)), ends
+
+    @staticmethod
+    def _sums(nodes: int, ends: np.ndarray, node: np.ndarray, size: np.ndarray, weights: np.ndarray,
+              remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """Probability of all ways from each node to its word's end, as numbers and, where words are long, powers of two."""
+        sums, powers = np.zeros(nodes), None
+        sums[ends] = 1
+        longest = int(remaining.max(initial=0))
+        remaining = remaining.astype(np.uint16 if longest < 1 << 16 else np.int64)
+        order = np.argsort(remaining, kind="stable")
+        at, to, value = node[order], (node + size)[order], weights[order]
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(remaining))])
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if a == b:
+                continue
+            here = at[a:b]
+            if powers is None:
+                np.add.at(sums, here, value[a:b] * sums[to[a:b]])
+            else:
+                powers[here] = powers[here + 1]
+                np.add.at(sums, here, np.ldexp(value[a:b] * sums[to[a:b]], powers[to[a:b]] - powers[here]))
+            found = sums[here]
+            if found.min() < SMALLEST or found.max() > LARGEST:
+                powers = np.zeros(nodes, np.int32) if powers is None else powers
+                found, shift = np.frexp(found)
+                sums[here] = found
+                powers[here] += shift
+        return sums, powers
 
     def draw(self, word: np.ndarray, node: np.ndarray, keys: np.ndarray, place: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(which stretch, place, edge) of one segmentation of each stretch from ``node`` on, in order."""
@@ -134,11 +160,10 @@ def sample_segmentations(voc: Vocabulary, data: np.ndarray, offsets: np.ndarray,
     offsets = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
     blank = np.flatnonzero(data == 0x20)
     ends = np.append(blank[1:], len(data))
-    counts = -(-(ends - blank) // STRETCH)
-    begins = np.repeat(blank, counts) + STRETCH * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
-    for _ in range(3):
-        begins = begins - ((data[begins] & 0xC0) == 0x80)
-    begins = np.unique(begins)
+    long = np.flatnonzero(ends - blank > STRETCH)
+    begins = blank
+    if len(long):
+        begins = np.sort(np.concatenate([blank, *(joints(voc, data[a:b], STRETCH) + a for a, b in zip(blank[long].tolist(), ends[long].tolist()))]))
     word, words = word_types(data, begins, np.append(begins[1:], len(data)))
     lattice = Lattice(voc, words, alpha)
     row = np.searchsorted(offsets, begins, "right") - 1
@@ -213,16 +238,10 @@ def sample_segmentations(voc: Vocabulary, data: np.ndarray, offsets: np.ndarray,
 
 def decode(voc: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bytes of all texts, each with its leading mark, bytes per text) behind the ids of each text in turn."""
-    table = [b""] * voc.size
-    for number, text in zip(voc.ids.tolist(), voc.texts):
-        table[number] = text
-    for byte, number in enumerate(voc.byte_ids.tolist()):
-        table[number] = bytes([byte])
-    lengths = np.array([len(t) for t in table], np.int64)
-    data = np.frombuffer(b"".join(table), np.uint8)
-    sizes = np.concatenate([[0], np.cumsum(lengths[ids])])
+    lengths = voc.lengths[ids]
+    sizes = np.concatenate([[0], np.cumsum(lengths)])
     ends = np.cumsum(counts)
-    return take_runs(data, (np.cumsum(lengths) - lengths)[ids], lengths[ids]), sizes[ends] - sizes[ends - counts]
+    return take_runs(voc.text, voc.first[ids], lengths), sizes[ends] - sizes[ends - counts]
 
 
 def _encode(path: str, k: int, alpha: float, seed: int):

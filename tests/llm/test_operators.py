@@ -272,3 +272,50 @@ def test_empty_tables(docs):
     assert byte_model.text_scores(none.withColumn("learn", F.lit(True)), "learn").count() == 0
     assert sampled_pieces.encode_samples(none, PIECES).count() == 0
     assert decontamination.contained_items(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+ODD_RUNS = ["ሀ" * 15, "ሀለሐመ" * 300, "𒀀𒀁" * 40, "a" * 5000, "漢字仮名交じり文" * 60, "abc" * 700 + " end"]
+
+
+def test_long_runs_of_unknown_letters_have_segmentations(spark):
+    rows = spark.createDataFrame(list(enumerate([*ODD_RUNS, "ordinary words after them"])), "doc_id long, text string")
+    voc = vocabulary(PIECES)
+    got = sampled_pieces.encode_samples(rows, PIECES, k=2).collect()
+    texts = [*ODD_RUNS, "ordinary words after them"]
+    assert {r.doc_id for r in got} == set(range(len(texts)))
+    for row in got:
+        assert math.isfinite(row.log_prob)
+        assert sampled_pieces.decode(voc, np.array(row.ids, np.int64), np.array([len(row.ids)]))[0].tobytes().decode() == " " + texts[row.doc_id]
+
+
+def test_word_probabilities_sum_all_segmentations():
+    """The forward sum equals one over plain recursion, also for words beyond the range of floats."""
+    voc, draw = vocabulary(PIECES), np.random.default_rng(0)
+    weights = draw.random((len(voc.ids) + 1, 2)) * 1e-4
+    bytes_ = draw.random((256, 2)) * 1e-5
+    weights[-1] = 0
+    shares = {t: weights[k] for k, t in enumerate(voc.texts)}
+
+    def plain(word: bytes) -> np.ndarray:
+        sums = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            ways = [sums[end - 1] + np.log(bytes_[word[end - 1]])]
+            ways += [sums[end - n] + np.log(shares[word[end - n:end]]) for n in range(1, end + 1) if n <= 40 and word[end - n:end] in shares]
+            sums.append(np.logaddexp.reduce(ways))
+        return sums[-1]
+
+    words = [b"house", "straße".encode(), b"a" * 900, "ሀለ".encode() * 90, b"x"]
+    lengths = np.array([len(t) for t in voc.texts] + [0])
+    got = language_id.Words(PIECES, words).log_probability(weights * (language_id.SCALE ** lengths)[:, None], bytes_ * language_id.SCALE)
+    assert got == pytest.approx(np.array([plain(b" " + w) for w in words]))
+
+
+def test_languages_of_texts_after_odd_ones(spark):
+    stock = {"en": "the of and with house river stone", "fr": "le et avec dans maison fleuve pierre"}
+    rows = spark.createDataFrame([(k, prose(k, 30, s), lang) for k in range(20) for lang, s in stock.items()], "doc_id long, text string, lang string")
+    names, weights, bytes_ = language_id.learn_languages(rows, PIECES)
+    texts = [*ODD_RUNS, "le fleuve et la maison dans la pierre"]
+    cases = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    # Bytes that a much larger corpus would hardly ever have left over.
+    got = {r.source.doc_id: r for r in language_id.identify_languages(cases, (names, weights, bytes_ * 1e-9), PIECES).collect()}
+    assert got[len(ODD_RUNS)].lang_pred == "fr" and all(0 <= r.score <= 1 for r in got.values())
