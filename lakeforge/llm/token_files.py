@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from lakeforge.llm.text_batches import slices, take_runs, word_types
 from lakeforge.llm.work_tables import partitions, write_table
 
 BLOCK = 256
+SLICE = 4 << 20  # the larger, the more words are looked up only once
 # (ids per word, bits per id) of selectors 1 to 14; selector 0 marks an escape.
 SELECTORS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
 
@@ -33,14 +35,16 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, first word of each block, escaped values) for unsigned 64-bit ids."""
     ids = np.ascontiguousarray(ids, np.uint64)
     n = len(ids)
-    at = np.arange(n)
-    room = np.minimum(n, (at // BLOCK + 1) * BLOCK) - at
-    choice = np.zeros(n, np.int8)
+    # Bits that each id needs, and ids left in its block; small numbers, as they are read once per selector.
+    needed = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    room = np.tile(np.arange(BLOCK, 0, -1, dtype=np.uint16), -(-n // BLOCK))[:n]
+    choice, fitting = np.zeros(n, np.int8), np.zeros(n + 1, np.int32)
     for selector in range(len(SELECTORS), 0, -1):
         count, bits = SELECTORS[selector - 1]
-        wide = np.where(ids >> np.uint64(bits) > 0, at, n)
-        clear = np.minimum.accumulate(wide[::-1])[::-1] - at
-        choice[(clear >= count) & (room >= count)] = selector
+        if count <= n:
+            np.cumsum(needed <= bits, out=fitting[1:])
+            most = n + 1 - count
+            choice[:most][(fitting[count:] - fitting[:most] == count) & (room[:most] >= count)] = selector
     step = np.array([1] + [count for count, _ in SELECTORS])[choice]
     ends = np.minimum(n, np.arange(BLOCK, n + BLOCK, BLOCK))
     place, heads = np.arange(0, n, BLOCK), np.zeros(n, bool)
@@ -145,10 +149,13 @@ class WordEncoder:
         index, words = word_types(data, begins, np.append(begins[1:], len(data)))
         if len(self.known) > self.keep:
             self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            self._learn(new)
-        word = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[index]
+        word = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(word < 0)
+        if len(new):
+            unseen = [words[k] for k in new.tolist()]
+            self._learn(unseen)
+            word[new] = np.fromiter(map(self.known.__getitem__, unseen), np.int64, len(new))
+        word = word[index]
         counts = self.counts[word]
         totals = np.concatenate([[0], np.cumsum(counts)])
         return take_runs(self.ids, self.first[word], counts), np.diff(totals[np.searchsorted(begins, offsets)])
@@ -166,7 +173,7 @@ def _encode(path: str, end_id: int):
     def run(batches):
         encoder, part, before = word_encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column("text")):
+            for first, end, data, offsets in slices(batch.column("text"), SLICE):
                 ids, counts = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 words, blocks, escapes = pack(ids)

@@ -186,30 +186,34 @@ def _count_features(costs: np.ndarray):
 
 
 def _weigh(costs: np.ndarray, weights: dict[str, float]):
-    """Per document: the strongest weight, the second strongest of another word, and the row itself."""
+    """Per document: the strongest weight of a word, the sum of the next two of other words, and the row itself."""
 
     def run(batches):
         restorer = Restorer(costs, lambda words: max((weights.get(f, 0.0) for w in words for f in features(w)), default=0.0))
         for batch in batches:
             for first, end, data, offsets in slices(batch.column("text")):
                 index, values, joined, rows = restorer.rows(LOWER[data], offsets)
-                values = np.array(values + [0.0])
-                each = np.append(values[index], 0.0)
-                for at, value in joined.items():
-                    each[at] = max(each[at], value)
-                top, total = np.zeros(end - first), np.zeros(end - first)
-                filled = np.flatnonzero(np.diff(rows))
-                if len(filled):
-                    top[filled] = np.maximum.reduceat(each[:-1], rows[filled])
-                    total[filled] = np.add.reduceat(each[:-1], rows[filled])
-                yield pa.RecordBatch.from_arrays([batch.column("source").slice(first, end - first), pa.array(top), pa.array(np.log1p(total))],
-                                                 ["source", "top", "total"])
+                # A word counts once for each document, however often it stands there.
+                values, at = np.array(values + [0.0]), np.array([k for k, value in joined.items() if value > 0], np.int64)
+                held = np.flatnonzero(values[index] > 0)
+                row = np.searchsorted(rows, np.concatenate([held, at]), "right") - 1
+                weight = np.concatenate([values[index[held]], [joined[k] for k in at.tolist()]])
+                name = np.concatenate([index[held], -1 - np.arange(len(at))])
+                order = np.lexsort((name, -weight, row))
+                row, weight, name = row[order], weight[order], name[order]
+                new = np.ones(len(row), bool)
+                new[1:] = (row[1:] != row[:-1]) | (name[1:] != name[:-1])
+                row, weight = row[new], weight[new]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                top, more = (np.bincount(row[chosen], weight[chosen], end - first).astype(float) for chosen in (place == 0, (place == 1) | (place == 2)))
+                yield pa.RecordBatch.from_arrays([batch.column("source").slice(first, end - first), pa.array(top), pa.array(more)],
+                                                 ["source", "top", "more"])
 
     return run
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Coefficients of a logistic regression, lightly pulled towards zero."""
+    """Coefficients of a logistic regression, lightly pulled towards zero; none but the first is negative, so more evidence never lowers a score."""
     x = np.column_stack([np.ones(len(x)), x])
     beta = np.zeros(x.shape[1])
     for _ in range(50):
@@ -217,6 +221,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         pull = np.array([0.0] + [0.05] * (len(beta) - 1))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull + 1e-6), x.T @ (y - p) - pull * beta)
         beta += np.clip(step, -2, 2)
+        beta[1:] = np.maximum(beta[1:], 0)
     return beta
 
 
@@ -229,26 +234,25 @@ class ToxicityModel:
 
 def _weighed(docs: DataFrame, costs: np.ndarray, weights: dict[str, float], text_col: str) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("source"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_weigh(costs, weights), rows.select("source").schema.add("top", "double").add("total", "double"))
+    return rows.mapInArrow(_weigh(costs, weights), rows.select("source").schema.add("top", "double").add("more", "double"))
 
 
-def _word_weights(counts: DataFrame, sizes: dict[tuple[int, int], int], halves: tuple[int, ...], words: int) -> dict[str, float]:
-    """Log of how much likelier a toxic document holds each word, less for rare words; the ``words`` largest."""
+def _word_weights(counts: DataFrame, sizes: dict[tuple[int, int], int], halves: tuple[int, ...]) -> dict[str, float]:
+    """Log of how much likelier a toxic document holds each word, less for rare words."""
     clean, toxic = (sum(sizes.get((half, label), 0) for half in halves) for label in (0, 1))
     if not clean or not toxic:
         return {}
     held = [sum((F.col(f"n{half}{label}") for half in halves), F.lit(0)) for label in (0, 1)]
     odds = F.log((held[1] / F.lit(toxic) + F.lit(0.5 / toxic)) / (held[0] / F.lit(clean) + F.lit(1.5 / toxic)))
-    found = (counts.where(held[1] >= 2).select("feature", odds.alias("weight")).where("weight > 0.3")
-             .orderBy(F.desc("weight"), "feature").limit(words).collect())
+    found = (counts.where(held[1] >= 2).select("feature", odds.alias("weight")).where("weight > 0.3").collect())
     return {r["feature"]: r["weight"] for r in found}
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000, words: int = 50_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000) -> ToxicityModel:
     """Learn from all texts of ``docs`` (doc_id, text), and the ``labels`` (doc_id, label 0 or 1) of some.
 
     The character model counts every text. The classifier is fitted on at most ``sample``
-    labelled rows, chosen by a hash of their id, and keeps at most ``words`` weights. The
+    labelled rows, chosen by a hash of their id, which also bounds the words that get a weight. The
     score's coefficients come from each half of the sample under the weights of the other half. Rows without text or label
     are left out; without labels of both kinds, every document scores one half.
     """
@@ -267,12 +271,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000,
                          .groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]).where("n01 + n11 >= 2"), "word-counts")
     tried = []
     for half in (0, 1):
-        weights = _word_weights(counts, sizes, (1 - half,), words)
-        tried.append(_weighed(rows.where(F.col("half") == half), costs, weights, "text").select("source.label", "top", "total"))
+        weights = _word_weights(counts, sizes, (1 - half,))
+        tried.append(_weighed(rows.where(F.col("half") == half), costs, weights, "text").select("source.label", "top", "more"))
     tried = tried[0].union(tried[1]).toPandas()
     if tried["label"].nunique() < 2:
         return ToxicityModel(costs, {}, np.zeros(3))
-    return ToxicityModel(costs, _word_weights(counts, sizes, (0, 1), words), _logistic(tried[["top", "total"]].to_numpy(), tried["label"].to_numpy()))
+    return ToxicityModel(costs, _word_weights(counts, sizes, (0, 1)), _logistic(tried[["top", "more"]].to_numpy(), tried["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
@@ -282,7 +286,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     other than the text are carried along unread.
     """
     a, b, c = (float(x) for x in model.beta)
-    score = 1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * F.col("top") + F.lit(c) * F.col("total"))))
+    score = 1 / (1 + F.exp(-(F.lit(a) + F.lit(b) * F.col("top") + F.lit(c) * F.col("more"))))
     return (_weighed(docs, model.costs, model.weights, text_col).withColumn("score", score)
             .select("source", "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
 

@@ -319,3 +319,16 @@ def test_languages_of_texts_after_odd_ones(spark):
     # Bytes that a much larger corpus would hardly ever have left over.
     got = {r.source.doc_id: r for r in language_id.identify_languages(cases, (names, weights, bytes_ * 1e-9), PIECES).collect()}
     assert got[len(ODD_RUNS)].lang_pred == "fr" and all(0 <= r.score <= 1 for r in got.values())
+
+
+def test_more_text_never_lowers_toxicity(spark):
+    # Texts and insults made up for the test.
+    rude = ["idiot", "moron", "shit", "arschloch"]
+    rows = [(k, prose(k, 20) + (f" you {rude[k // 4 % 4]} and {rude[k // 16 % 4]}" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.learn_toxicity(labelled, labelled)
+    base = "look at that idiot by the river"
+    texts = [base, " ".join([base] * 50), base + " " + prose(9, 5000), base + " moron", base + " moron shit"]
+    scored = {r.source.text: r.score for r in toxicity.score_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()}
+    scores = [scored[t] for t in texts]
+    assert scores[1] == scores[0] and scores[2] >= scores[0] and scores[0] <= scores[3] <= scores[4]
