@@ -218,10 +218,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     beta = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        pull = np.array([0.0] + [0.05] * (len(beta) - 1))
+        pull = np.array([0.0, 0.05, 2.0][:len(beta)])  # where one word is enough, others are not needed
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull + 1e-6), x.T @ (y - p) - pull * beta)
         beta += np.clip(step, -2, 2)
-        beta[1:] = np.maximum(beta[1:], 0)
+    if (beta[1:] < 0).any():  # fit again without what would count against toxicity
+        held = np.append(True, beta[1:] >= 0)
+        beta = np.zeros(len(beta))
+        beta[held] = _logistic(x[:, held][:, 1:], y)
     return beta
 
 
