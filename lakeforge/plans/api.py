@@ -8,8 +8,7 @@ responses of the same shape.
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,12 @@ from lakeforge.operators.validation import file_stats
 from lakeforge.session import ensure_utc, new_work_dir
 from lakeforge.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 RESPONSES = "api_pages"
 SNAPSHOT = "name_snapshot"
 RECORD_COLUMNS = ["resource", "name", "url", "page_offset", "position", "_load_id"]
+RECORD_SCHEMA = "resource string, name string, url string, page_offset bigint, position int, _load_id string, _row_id string"
 DEFAULT_LOAD_ID = "L1"
+SHOWN_FILES = 1000  # printed one by one; their sums cover all
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -36,36 +35,31 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class ApiLoadReport:
-    """Where a load wrote, the loaded records, and the reported figures."""
+    """Where a load wrote, and the loaded records."""
 
     path: str
     records: DataFrame
-    figures: dict = field(default_factory=dict)
 
 
 def api_to_lake_job(responses: DataFrame, lake_root: str, dataset: str, load_id: str,
                     page_size: int = 100) -> ApiLoadReport:
-    """Replace each resource's records in ``<lake_root>/<dataset>/records`` and record the load.
+    """Replace each resource's records in the table ``<lake_root>/<dataset>/records`` and record the load.
 
-    Resources are partitions of one dataset; dynamic partition overwrite
-    replaces only the resources being loaded, so a reload leaves one copy.
-    A resource that now returns no record at all writes no partition, so its
-    earlier records stay until it returns records again.
+    Only the resources in ``responses`` are replaced, also by an empty listing;
+    :func:`loaded_records` reads the table as it then is. The report's path holds the rows of this load.
     """
     spark = responses.sparkSession
     records = P.read_resource(responses, page_size)
     rows = records.select(*RECORD_COLUMNS[:-1], F.lit(load_id).alias("_load_id"),
                           row_id(load_id, "resource", "page_offset", "position").alias("_row_id"))
-    path = loads.table_location(lake_root, dataset, "records")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("resource").parquet(path))
-    written = spark.read.parquet(path).where(F.col("_load_id") == load_id)
-    per_resource = [(r["resource"], r["n"]) for r in
-                    written.groupBy("resource").agg(F.count(F.lit(1)).alias("n")).collect()]
-    loads.record_load(spark, lake_root, dataset, load_id, per_resource)
-    log.info("loaded %s", per_resource)
-    return ApiLoadReport(path, written.select(*RECORD_COLUMNS),
-                         {"rows_per_resource": dict(per_resource)})
+    path = loads.replace_groups(rows, responses.select("resource").distinct(), "resource", lake_root, dataset, "records", load_id)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return ApiLoadReport(path, written.select(*RECORD_COLUMNS))
+
+
+def loaded_records(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """Each resource's records as its latest load left them."""
+    return loads.read_groups(spark, RECORD_SCHEMA, "resource", lake_root, dataset, "records").select(*RECORD_COLUMNS)
 
 
 def _load(spark: SparkSession, root: str) -> ApiLoadReport:
@@ -160,9 +154,12 @@ def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """
     report = _load(spark, root)
     written = spark.read.parquet(report.path)
-    for f in file_stats(written).orderBy("file_path").collect():
-        log.info("data file %s: %d rows, %d bytes", f["file_path"], f["rows"], f["file_bytes"])
-    log.info("columns: %s", written.columns)
+    stats = file_stats(written)
+    print("data files:")
+    stats.orderBy("file_path").show(SHOWN_FILES, truncate=False)
+    total = stats.agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("file_bytes").alias("bytes")).first()
+    print(f"{total['files']} data files with {total['rows'] or 0} rows and {total['bytes'] or 0} bytes")
+    print(f"columns: {', '.join(written.columns)}")
     audit = audit_load(report.records, read_table(spark, root, SNAPSHOT))
     # Six rows per resource: computed once, then printed and returned.
     rows = audit.collect()
