@@ -54,3 +54,37 @@ def normalize_records(df: DataFrame, key: Sequence[str], table: str = "root") ->
         else:
             tables[child_name] = exploded.select(*child_key, F.col("_elem").alias("value"))
     return tables
+
+
+def _settled(dtype: T.DataType) -> T.DataType:
+    """Decimals as doubles, fields that are null everywhere as text; values of several kinds stay variants."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _settled(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_settled(dtype.elementType))
+    return T.DoubleType() if isinstance(dtype, T.DecimalType) else T.StringType() if isinstance(dtype, T.NullType) else dtype
+
+
+def typed_records(df: DataFrame, record: str = "record") -> DataFrame:
+    """``df`` with its variant column ``record`` as a struct that has a field for whatever any record holds, however rare.
+
+    One aggregation merges the schemas of all records. Records that aren't objects give null fields.
+    """
+    kind = F.schema_of_variant(F.col(record)).startswith("OBJECT")
+    merged = df.where(kind).agg(F.schema_of_variant_agg(record)).first()[0]
+    schema = _settled(T.DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<"))) if merged.startswith("OBJECT<") else T.StructType()
+    return df.withColumn(record, F.from_json(F.when(kind, F.to_json(record)), schema))
+
+
+def split_mixed(df: DataFrame) -> DataFrame:
+    """Each column whose values are of several kinds as two: numbers under its name, anything else as text under ``<name>__text``."""
+    columns = []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.VariantType):
+            number = F.schema_of_variant(column).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+            columns += [F.when(number, F.try_variant_get(column, "$", "double")).alias(field.name),
+                        F.when(~number, F.try_variant_get(column, "$", "string")).alias(f"{field.name}{SEPARATOR}text")]
+        else:
+            columns.append(column)
+    return df.select(*columns)
