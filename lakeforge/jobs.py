@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.plans import (api, events, ingest, journals, publication, sales, seeds,
-                             source_audit, streams, warehouse, words)
+from lakeforge.plans import (api, customers, event_landing, events, ingest, item_loads, journals, publication,
+                             recommendations, sales, sales_loads, seeds, source_audit, streams, text_index,
+                             warehouse, words)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -77,4 +78,15 @@ JOBS: dict[str, Job] = {
     "seed-products": seeds.generate_seed_products,
     "seed-sales": seeds.generate_seed_sales,
     "seed-generation": seeds.seed_generation,
+    "event-landing-once": event_landing.idempotent_event_landing,
+    "stock-alerts": event_landing.stock_alerts,
+    "complete-api-load": item_loads.complete_api_load,
+    "repeated-page-records": item_loads.repeated_page_records,
+    "item-offers": item_loads.item_offers,
+    "constrained-sales-load": sales_loads.constrained_sales_load,
+    "customer-merge": customers.customer_merge,
+    "customer-value-scores": customers.customer_value_scores,
+    "text-search-index": text_index.text_search_index,
+    "file-keywords": text_index.file_keywords,
+    "also-bought-products": recommendations.also_bought_products,
 }

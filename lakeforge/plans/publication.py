@@ -75,6 +75,31 @@ def publish_evidence_job(spark: SparkSession, source_root: str, serving_root: st
     return M.publication_summary(M.compare_manifests(source, served, prefix))
 
 
+def sync_evidence_job(spark: SparkSession, source_root: str, serving_root: str) -> DataFrame:
+    """Bring the serving folder in line with a run's folder; returns path, action and the SHA-256 of each file served afterwards.
+
+    Only files that are missing there ('copied') or whose bytes differ ('replaced') are copied; equal files are 'kept', and files that only the
+    serving folder has stay as they are ('extra'). The copies are hashed, not the originals, and compared with the run's files.
+    """
+    def manifest(root: str, prefix: str) -> DataFrame:
+        return file_manifest(spark, root).select("rel_path", F.col("sha256").alias(f"{prefix}_sha256"), "size_bytes", "modified_at")
+
+    # Written down first: afterwards the folders no longer show what differed.
+    plan_path = new_work_dir(spark, "evidence_sync")
+    source, served = manifest(source_root, "source"), manifest(serving_root, "served").drop("size_bytes", "modified_at")
+    action = (F.when(F.col("source_sha256").isNull(), "extra").when(F.col("served_sha256").isNull(), "copied")
+              .when(F.col("source_sha256") == F.col("served_sha256"), "kept").otherwise("replaced"))
+    write_parquet(source.join(served, "rel_path", "full_outer").withColumn("action", action), plan_path)
+    plan = spark.read.parquet(plan_path)
+    changed = copy_files(spark, source_root, serving_root, only=plan.where("action in ('copied', 'replaced')")).count()
+    after = file_manifest(spark, serving_root).select("rel_path", "sha256")
+    write_parquet(plan.join(after, "rel_path", "left"), f"{plan_path}-checked")
+    checked = spark.read.parquet(f"{plan_path}-checked")
+    wrong = checked.where("action != 'extra' and not (source_sha256 <=> sha256)").count()
+    print(f"evidence sync: {changed} files copied, {'pass' if not wrong else f'fail: {wrong} files differ'}")
+    return checked.select(F.col("rel_path").alias("path"), "action", "sha256")
+
+
 def manifest_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Every path of the inventory or the lake, classified by presence and hash."""
     compared = M.compare_manifests(read_table(spark, root, INVENTORY),

@@ -20,6 +20,7 @@ from lakeforge.session import shared_dir
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 CHUNK_BYTES = 1 << 20
+LISTED_ROWS = 10_000  # entries passed on at a time
 
 
 def _filesystem(root: str):
@@ -41,18 +42,26 @@ def _list_level(root: str):
         for batch in batches:
             rows = []
             for folder in batch["folder"]:
-                for info in filesystem.get_file_info(fs.FileSelector(folder, recursive=False)):
+                # A folder that doesn't exist (yet) has no files.
+                for info in filesystem.get_file_info(fs.FileSelector(folder, recursive=False, allow_not_found=True)):
                     is_folder = info.type == fs.FileType.Directory
                     if is_folder or info.type == fs.FileType.File:
                         rows.append((info.path, is_folder, 0 if is_folder else info.size,
                                      info.mtime))
-            frame = pd.DataFrame(rows, columns=["path", "is_folder", "size_bytes", "modified_at"])
-            frame["size_bytes"] = frame["size_bytes"].astype("int64")
-            frame["modified_at"] = pd.to_datetime(frame["modified_at"], utc=True)
-            yield frame
+                    if len(rows) == LISTED_ROWS:
+                        yield _listing(rows)
+                        rows = []
+            yield _listing(rows)
     return list_level
 
 
+def _listing(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["path", "is_folder", "size_bytes", "modified_at"])
+    frame["size_bytes"] = frame["size_bytes"].astype("int64")
+    frame["modified_at"] = pd.to_datetime(frame["modified_at"], utc=True)
+    return frame
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every regular file below ``root``: full ``path``, ``size_bytes``, ``modified_at``.
 
@@ -141,8 +150,8 @@ def glob_regex(glob: str) -> str:
 
 
 def copy_files(spark: SparkSession, source: str, target: str, *,
-               glob: str | None = None) -> DataFrame:
-    """Copy every file below ``source`` (optionally matching ``glob`` by name) to
+               glob: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Copy every file below ``source`` (optionally matching ``glob`` by name, or listed in ``only`` by ``rel_path``) to
     the same relative path below ``target``, byte for byte, on executors.
 
     Returns one row per copied file: ``path`` (source), ``size_bytes``,
@@ -151,7 +160,10 @@ def copy_files(spark: SparkSession, source: str, target: str, *,
     """
     _, base = _filesystem(source)
     _, target_base = _filesystem(target)
-    listed = list_files(spark, source)
+    if only is None:
+        listed = list_files(spark, source)
+    else:
+        listed = only.select(F.concat(F.lit(f"{base}/"), "rel_path").alias("path"), "size_bytes", "modified_at")
     if glob:
         name = F.element_at(F.split("path", "/"), -1)
         listed = listed.where(name.rlike(glob_regex(glob)))

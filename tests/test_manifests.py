@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from pathlib import Path
 
 import pytest
 
@@ -113,3 +114,19 @@ def test_copy_files_glob(spark, scratch_dir):
                     copy_files(spark, f"{scratch_dir}/s", f"{scratch_dir}/t", glob="*.parquet").collect())
     assert copied == ["part-0.parquet", "part-1.parquet"]
     assert os.path.exists(f"{scratch_dir}/t/d/part-1.parquet") and not os.path.exists(f"{scratch_dir}/t/_SUCCESS")
+
+
+def test_sync_copies_only_what_differs(spark, scratch_dir):
+    run, lake = Path(scratch_dir, "run"), Path(scratch_dir, "lake")
+    for root, files in ((run, {"a.txt": "one", "sub/b c.txt": "two", "sub/é.bin": ""}), (lake, {"a.txt": "one", "sub/b c.txt": "old", "left.txt": "x"})):
+        for name, text in files.items():
+            (root / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / name).write_text(text)
+    before = (lake / "a.txt").stat().st_mtime_ns
+    sync = lambda: {r.path: (r.action, r.sha256) for r in publication.sync_evidence_job(spark, str(run), str(lake)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sync() == {"a.txt": ("kept", digest("one")), "sub/b c.txt": ("replaced", digest("two")), "sub/é.bin": ("copied", digest("")),
+                      "left.txt": ("extra", digest("x"))}
+    assert (lake / "a.txt").stat().st_mtime_ns == before and (lake / "sub/b c.txt").read_text() == "two"
+    assert {a for a, _ in sync().values()} == {"kept", "extra"}
+    assert {a for a, _ in {r.path: (r.action, 0) for r in publication.sync_evidence_job(spark, str(run), f"{scratch_dir}/new").collect()}.values()} == {"copied"}
