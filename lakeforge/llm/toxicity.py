@@ -30,6 +30,7 @@ DISGUISED = re.compile(r"[\d@$!|+€]|([^\W\d_])\1|[^\W\d_][*._\-]+[^\W\d_]")
 NUMBER = re.compile(r"[(+$€-]?\d+([.,:/-]\d+)*[%€$)]?[.,;:!?]*")  # digits alone are a number, not a word
 LOOKALIKE = re.compile(r"[\d@$!|+€]")
 LONGEST, CUT_SLACK = 30, 6.0  # letters of a word set apart; how much less likely than the best a cut may be
+KNOWN_WORDS = 250_000  # restored words that a task keeps at hand
 APART = 3  # so many single characters in a row may be words set apart; shorter words have no weight
 # Bytes that begin a letter, a digit or a symbol read as a letter; other punctuation may stick to a letter set apart.
 SIGNS = np.array([chr(b).isalnum() or chr(b) in "@$" for b in range(128)] + [b >= 0xC0 for b in range(128, 256)])
@@ -158,7 +159,7 @@ class Restorer:
                 if high - low >= APART:
                     joined[low] = data[starts[low:high]].tobytes()
         index, words = word_types(data, starts, ends)
-        if len(self.known) > 1_000_000:
+        if len(self.known) > KNOWN_WORDS:
             self.known = {}
         for word in words:
             if word not in self.known:
