@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import connected_components
-from lakeforge.llm.text_batches import BASE, LOWER, mix, running_hash, slices, span_hash, take_runs, word_spans
+from lakeforge.llm.text_batches import BASE, LOWER, mix, running_hash, slices, span_hash, take_runs, word_spans, tidy
 from lakeforge.llm.work_tables import partitions, write_table
 
 GROUP_MEMBERS = 64
@@ -266,9 +266,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = partitions(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = rows.where("id is not null")
-    scanned = known.mapInArrow(_scan(width, parts), PACKED).repartitionById(parts, "part")
-    counted = scanned.mapInArrow(_count(parts), PACKED).repartitionById(parts, "part")
-    sets = write_table(counted.mapInArrow(_gather(percent), "id long, class long, n long, need long, typical double, tokens array<long>"), "shingles")
+    scanned = known.mapInArrow(tidy(_scan(width, parts)), PACKED).repartitionById(parts, "part")
+    counted = scanned.mapInArrow(tidy(_count(parts)), PACKED).repartitionById(parts, "part")
+    sets = write_table(counted.mapInArrow(tidy(_gather(percent)), "id long, class long, n long, need long, typical double, tokens array<long>"), "shingles")
     members = sets.where("id is not null").select("id", "class", "n")
     classes = sets.where("id is null").select("class", "n", "need", "typical", "tokens")
     component = connected_components(_links(classes, percent)).select(F.col("node").alias("class"), "component")
@@ -276,7 +276,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lone = members.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     placed = members.where("n > 0").join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    without_id = rows.where("id is null").mapInArrow(_sizes(width), "id long, n long, component_id long")
+    without_id = rows.where("id is null").mapInArrow(tidy(_sizes(width)), "id long, n long, component_id long")
     return (placed.join(least, "component").select("id", "n", "component_id").union(lone).union(without_id)
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id"))
 

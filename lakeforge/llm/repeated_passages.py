@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StringType
 
-from lakeforge.llm.text_batches import mix, running_hash, slices, span_hash, take_runs
+from lakeforge.llm.text_batches import mix, running_hash, slices, span_hash, take_runs, tidy
 from lakeforge.llm.work_tables import partitions, write_table
 
 SEED = 20
@@ -309,17 +309,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         texts = rows.select("part", F.struct(*columns).alias("row"))
         return texts.unionByName(positions, allowMissingColumns=True).repartitionById(parts, "part")
 
-    sampled = rows.select("id", "part", "text").mapInArrow(_sample(length, parts), PACKED).repartitionById(parts, "part")
-    settled = write_table(sampled.mapInArrow(_settle(parts), PACKED), "passages")
-    windows = dealt(["id", "text"], settled.where(F.col("kind") == OPEN)).mapInArrow(_induce(length, parts), PACKED)
-    induced = write_table(windows.repartitionById(parts, "part").mapInArrow(_settle_windows(parts), PACKED), "passages")
+    sampled = rows.select("id", "part", "text").mapInArrow(tidy(_sample(length, parts)), PACKED).repartitionById(parts, "part")
+    settled = write_table(sampled.mapInArrow(tidy(_settle(parts)), PACKED), "passages")
+    windows = dealt(["id", "text"], settled.where(F.col("kind") == OPEN)).mapInArrow(tidy(_induce(length, parts)), PACKED)
+    induced = write_table(windows.repartitionById(parts, "part").mapInArrow(tidy(_settle_windows(parts)), PACKED), "passages")
 
     covered = settled.where(F.col("kind") == COVERED).union(induced)
     schema = rows.select("source").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, LongType())
     schema = schema.add("kept", BinaryType())
-    return dealt(["id", "text", "source"], covered).mapInArrow(_cut(length, to_arrow_schema(schema)), schema)
+    return dealt(["id", "text", "source"], covered).mapInArrow(tidy(_cut(length, to_arrow_schema(schema))), schema)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

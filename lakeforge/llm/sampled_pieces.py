@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.pieces import Vocabulary, joints, vocabulary
-from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_hash, take_runs, word_types
+from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_hash, take_runs, word_types, tidy
 
 STRETCH = 48  # longer runs without a blank are cut where no piece can span the place, at most once in so many bytes
 BYTE_WEIGHT = 1e-7
@@ -277,7 +277,7 @@ def encode_samples(docs: DataFrame, vocabulary_path: str, *, k: int = 2, alpha:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("key", F.xxhash64("id"))
-    return rows.mapInArrow(_encode(vocabulary_path, k, alpha, seed), "doc_id long, sample int, ids array<int>, log_prob double, inclusion double")
+    return rows.mapInArrow(tidy(_encode(vocabulary_path, k, alpha, seed)), "doc_id long, sample int, ids array<int>, log_prob double, inclusion double")
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ the size of the batch. A single very long text forms a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,18 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
+def tidy(run: Callable) -> Callable:
+    """``run`` for ``mapInArrow``, giving freed memory back to the system at its end: Python workers live on for later steps."""
+
+    def tidied(batches):
+        yield from run(batches)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+        if trim:
+            trim(0)
+
+    return tidied
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a text column; a null counts as an empty text."""
     column = pc.fill_null(column, "").cast(pa.binary()).cast(pa.large_binary())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.text_batches import LOWER, slices, word_spans, word_types
+from lakeforge.llm.text_batches import LOWER, slices, word_spans, word_types, tidy
 from lakeforge.llm.work_tables import write_table
 
 # Letters that a symbol may stand for.
@@ -61,7 +61,7 @@ def _count_characters(batches):
 
 def learn_characters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Cost of each character after the two before it, from all texts; the table has a fixed size."""
-    found = (docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_count_characters, "code long, uses long")
+    found = (docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(tidy(_count_characters), "code long, uses long")
              .groupBy("code").agg(F.sum("uses").alias("uses")).toPandas())
     counts = np.zeros(CLASSES**3)
     counts[found["code"]] = found["uses"]
@@ -238,7 +238,7 @@ class ToxicityModel:
 
 def _weighed(docs: DataFrame, costs: np.ndarray, weights: dict[str, float], text_col: str) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("source"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_weigh(costs, weights), rows.select("source").schema.add("top", "double").add("more", "double"))
+    return rows.mapInArrow(tidy(_weigh(costs, weights)), rows.select("source").schema.add("top", "double").add("more", "double"))
 
 
 def _word_weights(counts: DataFrame, sizes: dict[tuple[int, int], int], halves: tuple[int, ...]) -> dict[str, float]:
@@ -271,7 +271,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 16_000)
     sizes = {(r["half"], r["label"]): r["count"] for r in rows.groupBy("half", "label").count().collect()}
     columns = ["n00", "n01", "n10", "n11"]
     counts = write_table(rows.select("text", (2 * F.col("half") + F.col("label")).cast("int").alias("kind"))
-                         .mapInArrow(_count_features(costs), "feature string, " + ", ".join(f"{c} long" for c in columns))
+                         .mapInArrow(tidy(_count_features(costs)), "feature string, " + ", ".join(f"{c} long" for c in columns))
                          .groupBy("feature").agg(*[F.sum(c).alias(c) for c in columns]).where("n01 + n11 >= 2"), "word-counts")
     tried = []
     for half in (0, 1):
