@@ -66,7 +66,7 @@ def drop_null_metric(df: DataFrame, metric: str = "fator_impacto") -> DataFrame:
 def match_sources(left: DataFrame, right: DataFrame, key: str = "issn") -> DataFrame:
     """Inner join on the key: the left title and both sides' metrics.
 
-    Repeated keys multiply (many-to-many). Hot keys are salted by the join helper.
+    Repeated keys multiply (many-to-many).
     """
     lhs = left.where(F.col(key).isNotNull()).select(
         key, "titulo", F.col("total_citacoes").alias("citacoes_jcr"),

@@ -94,7 +94,9 @@ def key_cardinality(tables: Sequence[tuple[str, DataFrame, str]], *,
     """
     parts = []
     for name, df, key in tables:
-        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("distinct_estimate")
+        # The sketch skips empty texts, so no value may be empty.
+        value = F.concat(F.lit("="), F.col(key).cast("string"))
+        distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(lg_k))).alias("distinct_estimate")
                     if approximate else F.count_distinct(key).alias("distinct_keys"))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
                             F.count(key).alias("non_null"), distinct)

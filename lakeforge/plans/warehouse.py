@@ -34,7 +34,7 @@ def database_for(root: str, prefix: str = "vendas") -> str:
 
 def sales_report_job(spark: SparkSession, root: str, database: str, result_location: str,
                      show: bool = True) -> DataFrame:
-    """Declare the raw tables, compute the report, overwrite the result table, show it."""
+    """Declare the raw tables, compute the report, overwrite the result table, and show and return it, highest revenue first."""
     ensure_utc(spark)
     catalog.ensure_database(spark, database)
     for name, cols in RAW_TABLES.items():
@@ -45,9 +45,9 @@ def sales_report_job(spark: SparkSession, root: str, database: str, result_locat
                            spark.table(f"`{database}`.`shoppers`"),
                            spark.table(f"`{database}`.`products`"))
     catalog.insert_overwrite(report, result)
-    table = spark.table(result)
+    table = spark.table(result).orderBy(F.desc("total_vendido"), "estado", "categoria")
     if show:
-        table.orderBy(F.desc("total_vendido"), "estado", "categoria").show(20, truncate=False)
+        table.show(table.count(), truncate=False)  # a row per state and category
     return table
 
 

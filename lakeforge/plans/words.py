@@ -35,11 +35,13 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_word_count_job(lines: DataFrame, output_path: str) -> WordCountReport:
-    """Whitespace-token counts written as word<TAB>count lines in word byte order."""
+    """Whitespace-token counts written as word<TAB>count lines in word byte order.
+
+    The counts are returned as computed, not read back: readers of text drop a U+FEFF at the start of a file.
+    """
     counts = W.word_counts(lines, "whitespace")
     write_counts_text(counts, output_path, style="tab", order=[F.asc("word")])
-    written = read_counts_text(lines.sparkSession, output_path, style="tab")
-    return WordCountReport(output_path, written)
+    return WordCountReport(output_path, counts)
 
 
 def normalized_word_count_job(lines: DataFrame, output_path: str,

@@ -69,3 +69,10 @@ def test_reconcile_keys_null_safe(spark):
     dst = spark.createDataFrame([(2,), (3,), (None,)], "k bigint")
     got = sorted(tuple(r) for r in Q.reconcile_keys(src, dst, ["k"]).collect())
     assert got == [(1, "missing"), (3, "extra")]
+
+
+def test_an_empty_text_is_a_value(spark):
+    rows = spark.createDataFrame([("",), ("a",), (None,), ("",)], "k string")
+    for approximate in (False, True):
+        row = Q.key_cardinality([("t", rows, "k")], approximate=approximate).first()
+        assert tuple(row) == ("t", "k", 4, 3, 2)
