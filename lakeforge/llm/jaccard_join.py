@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import connected_components
-from lakeforge.llm.text_batches import BASE, LOWER, mix, running_hash, slices, span_hash, take_runs, word_spans, tidy
+from lakeforge.llm.text_batches import BASE, LOWER, mix, running_hash, slices, span_hash, take_runs, tidy, word_spans
 from lakeforge.llm.work_tables import partitions, write_table
 
 GROUP_MEMBERS = 64

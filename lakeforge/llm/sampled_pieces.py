@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.pieces import Vocabulary, joints, vocabulary
-from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_hash, take_runs, word_types, tidy
+from lakeforge.llm.text_batches import BASE, mix, running_hash, slices, span_hash, take_runs, tidy, word_types
 
 STRETCH = 48  # longer runs without a blank are cut where no piece can span the place, at most once in so many bytes
 BYTE_WEIGHT = 1e-7

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.text_batches import LOWER, slices, word_spans, word_types, tidy
+from lakeforge.llm.text_batches import LOWER, slices, tidy, word_spans, word_types
 from lakeforge.llm.work_tables import write_table
 
 # Letters that a symbol may stand for.
