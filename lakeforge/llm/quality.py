@@ -3,8 +3,9 @@
 The model is an interpolated modified Kneser-Ney bigram model. Spark counts the
 word pairs of all trusted texts; the discounts follow from the counts of counts.
 The model grows with the trusted texts, so it stays a table dealt out by hash, and
-the documents' words and pairs travel to it. A document is kept if its perplexity is within the range
-of trusted documents of its language.
+the documents' words and pairs travel to it. Two helpers of fixed size spare most of them the way:
+the values of the most frequent keys, and a filter that tells which keys the model lacks.
+A document is kept if its perplexity is within the range of trusted documents of its language.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from lakeforge.llm.text_batches import LOWER, mix, running_hash, slices, span_hash, word_spans
-from lakeforge.llm.work_tables import partitions, write_table
+from lakeforge.llm.work_tables import partitions, temporary_table, write_table
 
 START = np.uint64(1)
 SLICE = 4 << 20
+FREQUENT = 1 << 16  # keys whose values every task knows
+FILTER_BITS = 1 << 27  # a fuller filter only lets more unknown keys through, which add nothing
 
 
 def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,14 +58,26 @@ def _count_pairs(batches):
             yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(names[first].view(np.int64)), pa.array(uses)], ["before", "word", "uses"])
 
 
+def _name_keys(batches):
+    for batch in batches:
+        kind, before, word = (batch.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("kind", "before", "word"))
+        keys = np.where(kind == 0, _pair_keys(before, word), mix(word + kind))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("value"), batch.column("uses")], ["key", "value", "uses"])
+
+
 def learn_pairs(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float] | None:
     """(values, base) from all texts of the ``trusted`` ids; None without any word.
 
-    A word that was never seen has the log probability ``base``. Each row of ``values`` (kind, before, word, value) is what a
+    A word that was never seen has the log probability ``base``. Each row of ``values`` (key, value, uses) is what a
     known word, context or pair adds to it, so a text's log probability is a sum over keys that are looked up one by one.
     """
     rows = docs.where("text is not null").join(trusted.select("doc_id").distinct(), "doc_id").select("text")
-    counts = write_table(rows.mapInArrow(_count_pairs, "before long, word long, uses long").groupBy("before", "word").agg(F.sum("uses").alias("uses")), "pairs")
+    counted = rows.mapInArrow(_count_pairs, "before long, word long, uses long").groupBy("before", "word").agg(F.sum("uses").alias("uses"))
+    with temporary_table(counted, "pairs") as counts:
+        return _values_of(counts)
+
+
+def _values_of(counts: DataFrame) -> tuple[DataFrame, float] | None:
     some = counts.agg(*[F.count(F.when(F.col("uses") == k, 1)) for k in (1, 2, 3, 4)], F.count("*"), F.count_distinct("word")).first()
     pairs, words = some[4], some[5]
     if not pairs:
@@ -75,19 +91,33 @@ def learn_pairs(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float]
     # Shorter order: in how many contexts a word stands, with 0.75 of each left for words never seen.
     unseen = 0.75 / pairs
     contexts = counts.groupBy("before").agg(F.sum("uses").alias("total"), (F.sum(discount) / F.sum("uses")).alias("back_off"))
-    alone = counts.groupBy("word").agg(((F.count("*") - 0.75) / pairs + unseen).alias("alone"))
+    alone = counts.groupBy("word").agg(((F.count("*") - 0.75) / pairs + unseen).alias("alone"), F.sum("uses").alias("times"))
     both = (counts.join(contexts, "before").join(alone, "word")
-            .select(F.lit(0).alias("kind"), "before", "word", F.log1p((F.col("uses") - discount) / F.col("total") / F.col("back_off") / F.col("alone")).alias("value")))
-    named = (alone.select("word", F.log(F.col("alone") / unseen).alias("value"), F.lit(None).cast("double").alias("back"))
-             .union(contexts.select("before", F.lit(None).cast("double"), F.log("back_off")))
-             .groupBy("word").agg(F.max("value").alias("value"), F.max("back").alias("back")))
+            .select(F.lit(0).alias("kind"), "before", "word", F.log1p((F.col("uses") - discount) / F.col("total") / F.col("back_off") / F.col("alone")).alias("value"), "uses"))
+    named = (alone.select("word", F.log(F.col("alone") / unseen).alias("value"), F.lit(None).cast("double").alias("back"), F.col("times").alias("uses"))
+             .union(contexts.select("before", F.lit(None).cast("double"), F.log("back_off"), "total"))
+             .groupBy("word").agg(F.max("value").alias("value"), F.max("back").alias("back"), F.max("uses").alias("uses")))
     nothing = F.lit(0.0)
     single = named.select(F.explode(F.array(
         F.struct(F.lit(WORD).alias("kind"), F.coalesce("value", nothing).alias("value")),
         F.struct(F.lit(BOTH).alias("kind"), (F.coalesce("value", nothing) + F.coalesce("back", nothing)).alias("value")),
-        F.struct(F.lit(CONTEXT).alias("kind"), F.coalesce("back", nothing).alias("value")))).alias("x"), "word")
-    values = both.union(single.select("x.kind", F.lit(0).cast("long"), "word", "x.value"))
-    return write_table(values, "pair-values"), float(np.log(unseen))
+        F.struct(F.lit(CONTEXT).alias("kind"), F.coalesce("back", nothing).alias("value")))).alias("x"), "word", "uses")
+    values = both.union(single.select("x.kind", F.lit(0).cast("long"), "word", "x.value", "uses"))
+    return write_table(values.mapInArrow(_name_keys, "key long, value double, uses long"), "pair-values"), float(np.log(unseen))
+
+
+def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(most frequent keys in order, their values, filter of all keys as bytes); all three of fixed size."""
+    top = values.orderBy(F.desc("uses")).limit(FREQUENT).select("key", "value").toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1  # buckets and places count from 1
+    bits = values.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    known = np.zeros(FILTER_BITS // 8, np.uint8)
+    with temporary_table(bits, "known-keys") as table:
+        for row in table.toLocalIterator():
+            known[(row["bucket"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], np.uint8)
+    return keys[order], top["value"].to_numpy()[order], known
 
 
 PACKED = [StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "times", "rows", "numbers"))]
@@ -103,8 +133,7 @@ def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 def _deal_values(parts: int, like: pa.Schema):
     def run(batches):
         for batch in batches:
-            kind, before, word = (batch.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("kind", "before", "word"))
-            keys, value = np.where(kind == 0, _pair_keys(before, word), mix(word + kind)), batch.column("value").to_numpy()
+            keys, value = batch.column("key").to_numpy().view(np.uint64), batch.column("value").to_numpy()
             order, bounds = _dealt(keys, parts)
             yield pa.RecordBatch.from_pylist([{"part": k, "keys": keys[order[a:b]].tobytes(), "numbers": value[order[a:b]].tobytes()}
                            for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b], schema=like)
@@ -112,10 +141,14 @@ def _deal_values(parts: int, like: pa.Schema):
     return run
 
 
-def _deal_texts(parts: int, like: pa.Schema):
-    """Each key of a slice once per part, with the rows that hold it; and the slice's rows themselves."""
+def _deal_texts(parts: int, like: pa.Schema, helpers: Broadcast | None):
+    """Each key of a slice once per part, with the rows that hold it; and the slice's rows themselves.
+
+    Frequent keys are added up here, and keys that the model lacks are left out, as they add nothing.
+    """
 
     def run(batches):
+        frequent, added, known = helpers.value if helpers else (np.zeros(1, np.uint64), np.zeros(1), np.zeros(FILTER_BITS // 8, np.uint8))
         for batch in batches:
             for first, end, data, offsets in slices(batch.column("text"), SLICE):
                 before, names, counts = _pairs(data, offsets)
@@ -126,6 +159,13 @@ def _deal_texts(parts: int, like: pa.Schema):
                 keys = np.concatenate([_pair_keys(before, names), np.where(last, _keys(WORD, names), _keys(BOTH, names)),
                                        np.repeat(_keys(CONTEXT, np.array([START])), len(begins))])
                 rows = np.concatenate([row, row, begins]).astype(np.uint32)
+                place = keys % np.uint64(FILTER_BITS)
+                held = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                keys, rows = keys[held], rows[held]
+                at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                here = frequent[at] == keys
+                logs = np.bincount(rows[here], added[at[here]], end - first)
+                keys, rows = keys[~here], rows[~here]
                 order, bounds = _dealt(keys, parts)
                 out = []
                 for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
@@ -134,8 +174,8 @@ def _deal_texts(parts: int, like: pa.Schema):
                         used, at = np.unique(rows[order[a:b]], return_inverse=True)
                         out.append({"part": k, "keys": held.tobytes(), "times": times.astype(np.uint32).tobytes(),
                                     "rows": at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), "numbers": ids[used].tobytes()})
-                out += [{"part": int(i % parts), "row": int(i), "n_words": int(n), "doc_id": d, "lang": x}
-                        for i, n, d, x in zip(ids, counts, source.column("doc_id").to_pylist(), source.column("lang").to_pylist())]
+                out += [{"part": int(i % parts), "row": int(i), "n_words": int(n), "doc_id": d, "lang": x, "log": float(v)}
+                        for i, n, v, d, x in zip(ids, counts, logs, source.column("doc_id").to_pylist(), source.column("lang").to_pylist())]
                 yield pa.RecordBatch.from_pylist(out, schema=like)
 
     return run
@@ -174,7 +214,8 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     sums = StructType([StructField(f.name, f.dataType) for f in sums])
     packed = StructType([*PACKED, *sums])
     like, summed = to_arrow_schema(packed), to_arrow_schema(sums)
-    dealt = rows.mapInArrow(_deal_texts(parts, like), packed)
+    helpers = docs.sparkSession.sparkContext.broadcast(_known_keys(model[0])) if model else None
+    dealt = rows.mapInArrow(_deal_texts(parts, like, helpers), packed)
     if model:
         dealt = dealt.union(model[0].mapInArrow(_deal_values(parts, like), packed))
     found = (dealt.repartitionById(parts, "part").mapInArrow(_look_up(summed), sums).groupBy("row")

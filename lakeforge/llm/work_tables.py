@@ -38,3 +38,17 @@ def write_table(df: DataFrame, job: str) -> DataFrame:
     with _freed_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """:func:`write_table` for the length of a block; its files go at the end, so results drawn from it must be written within."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    with _freed_shuffles(spark):
+        df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
