@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeforge.plans import (api, customers, event_landing, events, ingest, item_loads, journals, publication,
-                             recommendations, sales, sales_loads, seeds, source_audit, streams, text_index,
-                             warehouse, words)
+from lakeforge.plans import (api, customers, event_landing, events, ingest, item_loads, journal_editions, journals,
+                             lake_inventory, publication, recommendations, sales, sales_loads, seeds, source_audit,
+                             streams, text_index, warehouse, words)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,4 +89,10 @@ JOBS: dict[str, Job] = {
     "text-search-index": text_index.text_search_index,
     "file-keywords": text_index.file_keywords,
     "also-bought-products": recommendations.also_bought_products,
+    "arrival-delays": events.arrival_delay_percentiles,
+    "fraud-alerts": event_landing.fraud_alerts,
+    "landing-compaction": streams.landing_compaction,
+    "journal-master-list": journal_editions.journal_master_list,
+    "journal-edition-merge": journal_editions.journal_edition_merge,
+    "lake-inventory": lake_inventory.lake_inventory,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.events import event_fields, parse_object
-from lakeforge.operators.ordered import max_before
+from lakeforge.operators.ordered import totals_before
 
 WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "faturamento",
                   "qtd_itens"]
@@ -52,16 +52,16 @@ def redelivered(decoded: DataFrame) -> DataFrame:
 
 
 def late_events(events: DataFrame, *, delay_seconds: int = 10, window_seconds: int = 30,
-                partitions: int | None = None) -> DataFrame:
+                slice_seconds: int = 60) -> DataFrame:
     """Events whose window a per-event watermark had already closed on arrival.
 
     Arrival order is (broker_ts, msg_partition, msg_offset). An event's
     watermark is the latest event time among the events before it, minus the
-    delay; the running maximum comes from :func:`lakeforge.operators.ordered.max_before`.
+    delay. Arrivals are looked at in slices of ``slice_seconds``, one task each.
     """
     order = ["broker_ts", "msg_partition", "msg_offset"]
-    seen = max_before(events.select(*order, "categoria", "data_venda"), order, "data_venda",
-                      partitions=partitions, name="_seen")
+    arrival = F.floor(F.unix_seconds(F.col("broker_ts").cast("timestamp")) / slice_seconds)
+    seen = totals_before(events.select(*order, "categoria", "data_venda"), order, arrival, maxima={"_seen": F.col("data_venda")})
     window_end = (F.timestamp_seconds(
         (F.floor(F.unix_seconds("data_venda") / window_seconds) + 1) * window_seconds))
     return (seen.select("msg_partition", "msg_offset", "categoria", "data_venda",

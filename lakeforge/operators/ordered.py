@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def max_before(df: DataFrame, order: Sequence[str], value: str, *,
-               partitions: int | None = None, name: str = "max_before") -> DataFrame:
-    """``df`` plus ``name``: the largest ``value`` among rows strictly earlier in ``order``.
+def totals_before(df: DataFrame, order: Sequence[str], slice_of: Column, *, keys: Sequence[str] = (),
+                  sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None) -> DataFrame:
+    """``df`` plus the sums and maxima, by name, of the rows strictly earlier in ``order`` (with the same ``keys``).
 
-    ``order`` must identify rows uniquely. Rows are range-partitioned by
-    ``order`` (so partition i holds only rows before partition i + 1) and
-    checkpointed to the shared folder so partition numbers stay fixed. Each
-    row then takes the larger of the running maximum inside its partition and
-    the maximum of all earlier partitions. The only window without a
-    partition key runs over one row per range partition. The first row gets
-    null.
+    ``order`` must identify rows uniquely, and ``slice_of`` must cut it into consecutive slices: it never falls
+    along ``order`` and isn't null, nor are the keys. Each row adds what comes before it in its slice to the total of all earlier
+    slices, so tasks hold one slice each, and the running total over everything looks at one row per slice.
+    Before the first row a sum is 0 and a maximum null.
     """
-    order = list(order)
-    ranged = (df.repartitionByRange(partitions, *order) if partitions
-              else df.repartitionByRange(*order))
-    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    part_max = ranged.groupBy("_part").agg(F.max(value).alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = part_max.select("_part", F.max("_pmax").over(before).alias("_carry"))
-    return (ranged.join(F.broadcast(carried), "_part")
-            .withColumn(name, F.greatest(F.max(value).over(within), F.col("_carry")))
-            .drop("_part", "_carry"))
+    keys, sums, maxima = list(keys), dict(sums or {}), dict(maxima or {})
+    totals = {name: F.sum for name in sums} | {name: F.max for name in maxima}
+    sliced = df.withColumns({"_slice": slice_of} | sums | maxima)
+    rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sliced.groupBy(*keys, "_slice").agg(*[total(name).alias(name) for name, total in totals.items()])
+               .select(*keys, "_slice", *[total(name).over(slices).alias(f"_{name}") for name, total in totals.items()]))
+    both = (sliced.withColumns({name: total(name).over(rows) for name, total in totals.items()})
+            .join(carried, [*keys, "_slice"]))
+    nothing = F.lit(0)
+    return both.select(*df.columns,
+                       *[(F.coalesce(name, nothing) + F.coalesce(f"_{name}", nothing)).alias(name) for name in sums],
+                       *[F.greatest(name, f"_{name}").alias(name) for name in maxima])

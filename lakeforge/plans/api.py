@@ -25,6 +25,7 @@ SNAPSHOT = "name_snapshot"
 RECORD_COLUMNS = ["resource", "name", "url", "page_offset", "position", "_load_id"]
 RECORD_SCHEMA = "resource string, name string, url string, page_offset bigint, position int, _load_id string, _row_id string"
 DEFAULT_LOAD_ID = "L1"
+DATASET = "api"
 SHOWN_FILES = 1000  # printed one by one; their sums cover all
 
 
@@ -62,9 +63,13 @@ def loaded_records(spark: SparkSession, lake_root: str, dataset: str) -> DataFra
     return loads.read_groups(spark, RECORD_SCHEMA, "resource", lake_root, dataset, "records").select(*RECORD_COLUMNS)
 
 
+def load_responses(spark: SparkSession, root: str, lake: str) -> ApiLoadReport:
+    """Load all recorded responses into the lake at ``lake``."""
+    return api_to_lake_job(_responses(spark, root), lake, DATASET, DEFAULT_LOAD_ID)
+
+
 def _load(spark: SparkSession, root: str) -> ApiLoadReport:
-    lake = new_work_dir(spark, "api_load")
-    return api_to_lake_job(_responses(spark, root), lake, "api", DEFAULT_LOAD_ID)
+    return load_responses(spark, root, new_work_dir(spark, "api_load"))
 
 
 def api_to_lake(spark: SparkSession, root: str) -> DataFrame:

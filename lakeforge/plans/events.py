@@ -8,11 +8,14 @@ then plain aggregations and joins. The streaming forms live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.operators import events as E
+from lakeforge.operators.delays import exact_percentiles
 from lakeforge.operators.partitioning import spread
-from lakeforge.session import ensure_utc, shared_dir
+from lakeforge.session import ensure_utc
 from lakeforge.sources.tables import read_table
+from lakeforge.streaming.keyed_landing import first_arrivals
 
 MESSAGES = "sale_events"
 
@@ -40,7 +43,6 @@ def peak_category_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def late_events_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Events arriving after a 10-second watermark closed their 30-second window."""
-    shared_dir(spark)
     return E.late_events(E.timed_events(decoded_messages(spark, root)))
 
 
@@ -49,6 +51,25 @@ def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
     return E.redelivered(decoded_messages(spark, root))
 
 
+def arrival_delays(decoded: DataFrame) -> DataFrame:
+    """Per hour of sale: how many milliseconds its events took to reach the broker, as percentiles that occurred.
+
+    Of messages that share an ``evento_id`` only the first arrival counts, so redelivery adds no delay. Events without
+    an id or a readable time are left out.
+    """
+    events = first_arrivals(decoded.where("evento_id is not null and data_venda is not null")
+                            .select("evento_id", "data_venda", "broker_ts", "msg_partition", "msg_offset"))
+    delay = F.unix_micros(F.col("broker_ts").cast("timestamp")) - F.unix_micros("data_venda")
+    found = exact_percentiles(events.select(F.date_trunc("hour", "data_venda").alias("hour"), delay.alias("delay")), "hour", "delay", (50, 95, 99))
+    return found.select("hour", F.col("rows").alias("eventos"), *[(F.col(c) / 1000).alias(f"{c}_ms") for c in ("p50", "p95", "p99")],
+                        (F.col("largest") / 1000).alias("max_ms"))
+
+
+def arrival_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile and longest delay of the sale events of each hour."""
+    return arrival_delays(decoded_messages(spark, root))
+
+
 # Expected-result SQL (DuckDB): decoding with explicit JSON value-kind checks.
 DECODED_EVENTS_SQL = r"""
 WITH m AS (
@@ -135,3 +156,18 @@ FROM w WHERE faturamento IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY categoria, CAST(window_start AS DATE)
                            ORDER BY faturamento DESC, window_start) = 1
 """
+
+ARRIVAL_DELAY_PERCENTILES_SQL = DECODED_EVENTS_SQL + """
+, e AS (
+  SELECT * FROM d WHERE evento_id IS NOT NULL AND data_venda IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY evento_id ORDER BY broker_ts, msg_partition, msg_offset) = 1
+), r AS (
+  SELECT date_trunc('hour', data_venda) AS hour, (epoch_us(broker_ts) - epoch_us(data_venda)) / 1000.0 AS ms,
+         row_number() OVER (PARTITION BY date_trunc('hour', data_venda) ORDER BY broker_ts - data_venda) AS k,
+         count(*) OVER (PARTITION BY date_trunc('hour', data_venda)) AS n
+  FROM e)
+SELECT hour, CAST(n AS BIGINT) AS eventos,
+       min(ms) FILTER (WHERE 100 * k >= 50 * n) AS p50_ms, min(ms) FILTER (WHERE 100 * k >= 95 * n) AS p95_ms,
+       min(ms) FILTER (WHERE 100 * k >= 99 * n) AS p99_ms, max(ms) AS max_ms
+FROM r GROUP BY hour, n
+"""

@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.ordered import max_before
-from lakeforge.session import ensure_utc, shared_dir
+from lakeforge.operators.ordered import totals_before
+from lakeforge.session import ensure_utc
 from lakeforge.sources.tables import read_table
 
 SALES = "purchases"
 CUSTOMERS = "shoppers"
 PRODUCTS = "products"
-
+IDS_PER_SLICE = 100_000  # sales looked at by one task when ids give the order
 
 
 def star_join(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def late_sales(sales: DataFrame, tolerance_days: int = 1) -> DataFrame:
     than that latest date the sale is dated.
     """
     distinct = distinct_sales(sales.select("venda_id", "data_venda").dropna())
-    ordered = max_before(distinct, ["venda_id"], "data_venda", name="ultima_anterior")
+    ordered = totals_before(distinct, ["venda_id"], F.floor(F.col("venda_id") / IDS_PER_SLICE), maxima={"ultima_anterior": F.col("data_venda")})
     lag = (F.unix_micros(F.col("ultima_anterior").cast("timestamp"))
            - F.unix_micros(F.col("data_venda").cast("timestamp"))) / 86_400_000_000
     return (ordered.where(F.col("data_venda")
@@ -200,7 +200,6 @@ def customer_state_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sales dated more than a day before sales with lower ids."""
-    shared_dir(spark)
     return late_sales(_tables(spark, root)[0])
 
 

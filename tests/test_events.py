@@ -63,7 +63,7 @@ def test_windows_epoch_aligned(spark):
 def test_late_events_match_brute_force(spark):
     seconds = [5, 29, 30, 39, 20, 40, 10, 75, 3, 100, 44]
     decoded = E.decode_messages(messages(spark, [body(s) for s in seconds]))
-    got = sorted(r.msg_offset for r in E.late_events(decoded, partitions=3).collect())
+    got = sorted(r.msg_offset for r in E.late_events(decoded, slice_seconds=3).collect())
     want, latest = [], None
     for i, s in enumerate(seconds):
         window_end = (s // 30 + 1) * 30

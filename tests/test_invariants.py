@@ -38,6 +38,6 @@ def test_reports_ignore_partitioning(spark, sf001):
 def test_late_events_ignore_partitioning(spark, sf001):
     from lakeforge.operators import events as E
     decoded = E.timed_events(events.decoded_messages(spark, sf001))
-    a = sorted(tuple(r) for r in E.late_events(decoded, partitions=2).collect())
-    b = sorted(tuple(r) for r in E.late_events(decoded.repartition(9), partitions=11).collect())
+    a = sorted(tuple(r) for r in E.late_events(decoded, slice_seconds=1).collect())
+    b = sorted(tuple(r) for r in E.late_events(decoded.repartition(9), slice_seconds=3600).collect())
     assert a == b and len(a) > 0
