@@ -24,7 +24,7 @@ from lakeforge.llm.work_tables import partitions, temporary_table, write_table
 
 START = np.uint64(1)
 SLICE = 4 << 20
-FREQUENT = 1 << 16  # keys whose values every task knows
+FREQUENT = 1 << 19  # at most so many keys have values that every task knows
 FILTER_BITS = 1 << 27  # a fuller filter only lets more unknown keys through, which add nothing
 
 
@@ -42,6 +42,7 @@ def _keys(kind: int, names: np.ndarray) -> np.ndarray:
     return mix(names + np.uint64(kind))
 
 
+NO_KEYS, NO_VALUES = np.zeros(1, np.uint64), np.zeros(1)
 # What a key stands for: a word, a word and the context it gives to the next one, or a context alone.
 WORD, BOTH, CONTEXT = 1, 2, 3
 
@@ -108,7 +109,15 @@ def _values_of(counts: DataFrame) -> tuple[DataFrame, float] | None:
 
 def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(most frequent keys in order, their values, filter of all keys as bytes); all three of fixed size."""
-    top = values.orderBy(F.desc("uses")).limit(FREQUENT).select("key", "value").toArrow()
+    # Steps of use, eight to each doubling: from the highest down, as many as fit.
+    step = F.floor(F.log2("uses") * 8)
+    least, room = float("inf"), FREQUENT
+    for row in sorted(values.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    top = values.where(step >= F.lit(least)).select("key", "value").toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     place = F.pmod("key", F.lit(FILTER_BITS)) + 1  # buckets and places count from 1
@@ -148,7 +157,9 @@ def _deal_texts(parts: int, like: pa.Schema, helpers: Broadcast | None):
     """
 
     def run(batches):
-        frequent, added, known = helpers.value if helpers else (np.zeros(1, np.uint64), np.zeros(1), np.zeros(FILTER_BITS // 8, np.uint8))
+        frequent, added, known = helpers.value if helpers else (NO_KEYS, NO_VALUES, np.zeros(FILTER_BITS // 8, np.uint8))
+        if not len(frequent):  # a single key that adds nothing
+            frequent, added = NO_KEYS, NO_VALUES
         for batch in batches:
             for first, end, data, offsets in slices(batch.column("text"), SLICE):
                 before, names, counts = _pairs(data, offsets)
