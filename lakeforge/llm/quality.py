@@ -63,7 +63,7 @@ def _name_keys(batches):
     for batch in batches:
         kind, before, word = (batch.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("kind", "before", "word"))
         keys = np.where(kind == 0, _pair_keys(before, word), mix(word + kind))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("value"), batch.column("uses")], ["key", "value", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("value").cast(pa.float32()), batch.column("uses")], ["key", "value", "uses"])
 
 
 def learn_pairs(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float] | None:
@@ -103,8 +103,9 @@ def _values_of(counts: DataFrame) -> tuple[DataFrame, float] | None:
         F.struct(F.lit(WORD).alias("kind"), F.coalesce("value", nothing).alias("value")),
         F.struct(F.lit(BOTH).alias("kind"), (F.coalesce("value", nothing) + F.coalesce("back", nothing)).alias("value")),
         F.struct(F.lit(CONTEXT).alias("kind"), F.coalesce("back", nothing).alias("value")))).alias("x"), "word", "uses")
+    single = single.where((F.col("x.kind") != CONTEXT) | (F.col("word") == int(START)))  # only a text's start is a context alone
     values = both.union(single.select("x.kind", F.lit(0).cast("long"), "word", "x.value", "uses"))
-    return write_table(values.mapInArrow(_name_keys, "key long, value double, uses long"), "pair-values"), float(np.log(unseen))
+    return write_table(values.mapInArrow(_name_keys, "key long, value float, uses long"), "pair-values"), float(np.log(unseen))
 
 
 def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +133,18 @@ def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 PACKED = [StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "times", "rows", "numbers"))]
 
 
+def _short(keys: np.ndarray, parts: int) -> bytes:
+    """What tells keys apart within their part: six bytes each."""
+    return (keys // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _whole(data: bytes) -> np.ndarray:
+    """The numbers that ``_short`` wrote."""
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return keys.view(np.uint64).ravel()
+
+
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """(order by part and key, first place of each part)."""
     to = (keys % np.uint64(parts)).astype(np.int64)
@@ -144,7 +157,7 @@ def _deal_values(parts: int, like: pa.Schema):
         for batch in batches:
             keys, value = batch.column("key").to_numpy().view(np.uint64), batch.column("value").to_numpy()
             order, bounds = _dealt(keys, parts)
-            yield pa.RecordBatch.from_pylist([{"part": k, "keys": keys[order[a:b]].tobytes(), "numbers": value[order[a:b]].tobytes()}
+            yield pa.RecordBatch.from_pylist([{"part": k, "keys": _short(keys[order[a:b]], parts), "numbers": value[order[a:b]].tobytes()}
                            for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b], schema=like)
 
     return run
@@ -183,7 +196,7 @@ def _deal_texts(parts: int, like: pa.Schema, helpers: Broadcast | None):
                     if a < b:
                         held, times = np.unique(keys[order[a:b]], return_counts=True)
                         used, at = np.unique(rows[order[a:b]], return_inverse=True)
-                        out.append({"part": k, "keys": held.tobytes(), "times": times.astype(np.uint32).tobytes(),
+                        out.append({"part": k, "keys": _short(held, parts), "times": times.astype(np.uint32).tobytes(),
                                     "rows": at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), "numbers": ids[used].tobytes()})
                 out += [{"part": int(i % parts), "row": int(i), "n_words": int(n), "doc_id": d, "lang": x, "log": float(v)}
                         for i, n, v, d, x in zip(ids, counts, logs, source.column("doc_id").to_pylist(), source.column("lang").to_pylist())]
@@ -201,12 +214,12 @@ def _look_up(like: pa.Schema):
             yield batch.filter(pc.is_valid(batch.column("row"))).select(like.names)
             for x in batch.filter(pc.is_null(batch.column("row"))).select(["keys", "times", "rows", "numbers"]).to_pylist():
                 (values if x["times"] is None else asked).append(x)
-        join = lambda key, kind: np.concatenate([np.frombuffer(x[key], kind) for x in values] or [np.zeros(0, kind)])
-        keys, value = join("keys", np.uint64), join("numbers", float)
+        keys = _whole(b"".join(x["keys"] for x in values))
+        value = np.frombuffer(b"".join(x["numbers"] for x in values), np.float32).astype(float)
         order = np.argsort(keys)
         keys, value = keys[order], value[order]
         for x in asked if len(keys) else []:
-            held, times, ids = np.frombuffer(x["keys"], np.uint64), np.frombuffer(x["times"], np.uint32), np.frombuffer(x["numbers"], np.int64)
+            held, times, ids = _whole(x["keys"]), np.frombuffer(x["times"], np.uint32), np.frombuffer(x["numbers"], np.int64)
             rows = np.frombuffer(x["rows"], np.uint16 if len(x["rows"]) == 2 * times.sum() else np.uint32)
             at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
             sums = np.bincount(rows, np.repeat(np.where(keys[at] == held, value[at], 0.0), times), len(ids))
