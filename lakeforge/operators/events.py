@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.functions.events import event_fields, parse_object
+from lakeforge.functions.events import event_fields, only_event, parse_listed
 from lakeforge.operators.ordered import totals_before
 
 WINDOW_COLUMNS = ["categoria", "window_start", "window_end", "qtd_eventos", "faturamento",
@@ -19,8 +19,9 @@ def decode_messages(messages: DataFrame, body: str = "body",
     The JSON is parsed inside a generator (``explode`` of a one-element array),
     whose output Spark computes once per message; the fields are read from it.
     """
-    parsed = messages.select(*keep, F.explode(F.array(parse_object(F.col(body)))).alias("_event"))
-    return parsed.select(*keep, F.col("_event").isNotNull().alias("parse_ok"), *event_fields(F.col("_event")))
+    parsed = messages.select(*keep, F.explode(F.array(parse_listed(F.col(body)))).alias("_listed"))
+    event = only_event(F.col("_listed"))
+    return parsed.select(*keep, event.isNotNull().alias("parse_ok"), *event_fields(event))
 
 
 def timed_events(decoded: DataFrame) -> DataFrame:

@@ -201,3 +201,17 @@ def test_streams_read_a_table_of_part_files(spark, sf001, scratch_dir):
     assert streams.raw_event_landing_job(spark, scratch_dir).count() == streams.raw_event_landing_job(spark, sf001).count() > 0
     events.limit(0).write.parquet(f"{scratch_dir}/none/sale_events.parquet")
     assert streams.raw_event_landing_job(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_each_body_is_parsed_once(spark, capsys):
+    E.decode_messages(messages(spark, [body(1)])).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_numbers_at_the_edges_of_their_types(spark):
+    # Bodies made up for the test.
+    bodies = ['{"quantidade": 2147483647, "valor_total": 1.50}', '{"quantidade": 2147483648, "valor_total": 1e3}', '{"quantidade": 1.5}', '{}', '5', '[{}]']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
+    got = [(r.parse_ok, r.quantidade, r.valor_total) for r in E.decode_messages(rows, keep=("n",)).orderBy("n").collect()]
+    assert got == [(True, 2147483647, 1.5), (True, None, 1000.0), (True, None, None), (True, None, None), (False, None, None), (False, None, None)]
