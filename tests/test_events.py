@@ -215,3 +215,14 @@ def test_numbers_at_the_edges_of_their_types(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
     got = [(r.parse_ok, r.quantidade, r.valor_total) for r in E.decode_messages(rows, keep=("n",)).orderBy("n").collect()]
     assert got == [(True, 2147483647, 1.5), (True, None, 1000.0), (True, None, None), (True, None, None), (False, None, None), (False, None, None)]
+
+
+def test_opening_landed_files_runs_no_job(spark, scratch_dir):
+    L.landing_batch_writer(f"{scratch_dir}/landed", f"{scratch_dir}/rejected", 1)(messages(spark, [body(1), body(2)]), 0)
+    spark.sparkContext.setJobGroup("open-landed", "reading back landed events")
+    try:
+        landed = L.read_landed(spark, f"{scratch_dir}/landed")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("open-landed")
+        assert landed.count() == 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
