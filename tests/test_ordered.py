@@ -44,6 +44,16 @@ def test_exact_percentiles(spark, width):
     assert {r.g: (r["rows"], r.largest, r.p50, r.p95, r.p99) for r in got} == want
 
 
+def test_percentiles_never_shuffle_all_values(spark, capsys):
+    """Single values pass between tasks only from the small parts that hold a wanted position."""
+    got = exact_percentiles(spark.range(0, 200_000, 1, 4).selectExpr("'a' AS g", "id * 5 AS v"), "g", "v", (50, 99))
+    assert [tuple(r) for r in got.collect()] == [("a", 200_000, 999_995, 499_995, 989_995)]
+    got.explain()
+    plan = capsys.readouterr().out
+    keyed = [line for line in plan.splitlines() if "hashpartitioning(" in line and " v#" in line.split("hashpartitioning(")[1]]
+    assert keyed and all("part#" in line for line in keyed) and "SortMergeJoin" not in plan
+
+
 def test_redelivery_adds_no_delay(spark):
     sale = lambda k, offset, late, event: ("vendas", 0, offset, T0 + dt.timedelta(milliseconds=late), None,
                                            json.dumps({"evento_id": event, "data_venda": T0.isoformat()}) if k else "ping")
