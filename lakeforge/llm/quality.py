@@ -5,25 +5,30 @@ word pairs of all trusted texts; the discounts follow from the counts of counts.
 The model grows with the trusted texts, so it stays a table dealt out by hash, and
 the documents' words and pairs travel to it. Two helpers of fixed size spare most of them the way:
 the values of the most frequent keys, and a filter that tells which keys the model lacks.
+What travels would take more disk than the documents, so pairs and documents are treated in ``TURNS`` turns.
 A document is kept if its perplexity is within the range of trusted documents of its language.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from lakeforge.llm.text_batches import LOWER, mix, running_hash, slices, span_hash, word_spans
-from lakeforge.llm.work_tables import partitions, temporary_table, write_table
+from lakeforge.llm.work_tables import partitions, temporary_table, write_in_turn
 
 START = np.uint64(1)
 SLICE = 4 << 20
+TURNS = 4  # so many parts of the pairs, and of the documents, are on their way one after the other
 FREQUENT = 1 << 19  # at most so many keys have values that every task knows
 FILTER_BITS = 1 << 27  # a fuller filter only lets more unknown keys through, which add nothing
 
@@ -73,8 +78,10 @@ def learn_pairs(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, float]
     known word, context or pair adds to it, so a text's log probability is a sum over keys that are looked up one by one.
     """
     rows = docs.where("text is not null").join(trusted.select("doc_id").distinct(), "doc_id").select("text")
-    counted = rows.mapInArrow(_count_pairs, "before long, word long, uses long").groupBy("before", "word").agg(F.sum("uses").alias("uses"))
-    with temporary_table(counted, "pairs") as counts:
+    count = lambda texts: texts.mapInArrow(_count_pairs, "before long, word long, uses long").groupBy("before", "word").agg(F.sum("uses").alias("uses"))
+    with ExitStack() as stack:
+        with temporary_table(rows, "trusted-texts") as texts:
+            counts = stack.enter_context(temporary_table(count(texts), "pairs"))
         return _values_of(counts)
 
 
@@ -93,19 +100,33 @@ def _values_of(counts: DataFrame) -> tuple[DataFrame, float] | None:
     unseen = 0.75 / pairs
     contexts = counts.groupBy("before").agg(F.sum("uses").alias("total"), (F.sum(discount) / F.sum("uses")).alias("back_off"))
     alone = counts.groupBy("word").agg(((F.count("*") - 0.75) / pairs + unseen).alias("alone"), F.sum("uses").alias("times"))
-    both = (counts.join(contexts, "before").join(alone, "word")
-            .select(F.lit(0).alias("kind"), "before", "word", F.log1p((F.col("uses") - discount) / F.col("total") / F.col("back_off") / F.col("alone")).alias("value"), "uses"))
-    named = (alone.select("word", F.log(F.col("alone") / unseen).alias("value"), F.lit(None).cast("double").alias("back"), F.col("times").alias("uses"))
-             .union(contexts.select("before", F.lit(None).cast("double"), F.log("back_off"), "total"))
-             .groupBy("word").agg(F.max("value").alias("value"), F.max("back").alias("back"), F.max("uses").alias("uses")))
-    nothing = F.lit(0.0)
-    single = named.select(F.explode(F.array(
-        F.struct(F.lit(WORD).alias("kind"), F.coalesce("value", nothing).alias("value")),
-        F.struct(F.lit(BOTH).alias("kind"), (F.coalesce("value", nothing) + F.coalesce("back", nothing)).alias("value")),
-        F.struct(F.lit(CONTEXT).alias("kind"), F.coalesce("back", nothing).alias("value")))).alias("x"), "word", "uses")
+    names = (alone.select("word", "alone", "times", F.lit(None).cast("double").alias("back_off"), F.lit(None).cast("long").alias("total"))
+             .union(contexts.select("before", F.lit(None).cast("double"), F.lit(None).cast("long"), "back_off", "total"))
+             .groupBy("word").agg(*[F.max(c).alias(c) for c in ("alone", "times", "back_off", "total")]))
+    with temporary_table(names, "words") as known:
+        values = [_pair_values(counts, known, discount, turn) for turn in range(TURNS)] + [_word_values(known, unseen)]
+        return write_in_turn([x.mapInArrow(_name_keys, "key long, value float, uses long") for x in values], "pair-values"), float(np.log(unseen))
+
+
+def _pair_values(counts: DataFrame, known: DataFrame, discount: F.Column, turn: int) -> DataFrame:
+    """What the pairs of one turn add to the shorter order."""
+    chosen = lambda word: F.pmod(F.hash(word), F.lit(TURNS)) == turn
+    share = (F.col("uses") - discount) / F.col("total") / F.col("back_off")
+    shares = (counts.where(chosen("before")).join(known.where(chosen("word")).select(F.col("word").alias("before"), "total", "back_off"), "before")
+              .select("before", "word", "uses", share.alias("share")))
+    return (shares.join(known.select("word", "alone"), "word")
+            .select(F.lit(0).alias("kind"), "before", "word", F.log1p(F.col("share") / F.col("alone")).alias("value"), "uses"))
+
+
+def _word_values(known: DataFrame, unseen: float) -> DataFrame:
+    """What words add by themselves and as contexts."""
+    value, back = F.coalesce(F.log(F.col("alone") / unseen), F.lit(0.0)), F.coalesce(F.log("back_off"), F.lit(0.0))
+    single = known.select(F.explode(F.array(
+        F.struct(F.lit(WORD).alias("kind"), value.alias("value")),
+        F.struct(F.lit(BOTH).alias("kind"), (value + back).alias("value")),
+        F.struct(F.lit(CONTEXT).alias("kind"), back.alias("value")))).alias("x"), "word", F.greatest("times", "total").alias("uses"))
     single = single.where((F.col("x.kind") != CONTEXT) | (F.col("word") == int(START)))  # only a text's start is a context alone
-    values = both.union(single.select("x.kind", F.lit(0).cast("long"), "word", "x.value", "uses"))
-    return write_table(values.mapInArrow(_name_keys, "key long, value float, uses long"), "pair-values"), float(np.log(unseen))
+    return single.select("x.kind", F.lit(0).cast("long").alias("before"), "word", "x.value", "uses")
 
 
 def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +151,10 @@ def _known_keys(values: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[order], top["value"].to_numpy()[order], known
 
 
-PACKED = [StructField("part", IntegerType()), *(StructField(name, BinaryType()) for name in ("keys", "times", "rows", "numbers"))]
+# A slice of texts is known by a number and has a home part, where what its rows add up to is collected.
+PLACE = [StructField("part", IntegerType()), StructField("home", IntegerType()), StructField("slice", LongType())]
+PACKED = [*PLACE, *(StructField(name, BinaryType()) for name in ("keys", "times", "rows", "numbers"))]
+FOUND = [*PLACE[1:], StructField("numbers", BinaryType()), StructField("logs", BinaryType())]
 
 
 def _short(keys: np.ndarray, parts: int) -> bytes:
@@ -173,18 +197,20 @@ def _deal_texts(parts: int, like: pa.Schema, helpers: Broadcast | None):
         frequent, added, known = helpers.value if helpers else (NO_KEYS, NO_VALUES, np.zeros(FILTER_BITS // 8, np.uint8))
         if not len(frequent):  # a single key that adds nothing
             frequent, added = NO_KEYS, NO_VALUES
+        task, done = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, end, data, offsets in slices(batch.column("text"), SLICE):
                 before, names, counts = _pairs(data, offsets)
-                source, ids = batch.slice(first, end - first), batch.column("row").to_numpy()[first:end]
+                source, place = batch.slice(first, end - first), {"home": (task + done) % parts, "slice": task << 32 | done}
+                done += 1
                 row, last = np.repeat(np.arange(end - first), counts), np.zeros(len(names), bool)
                 last[np.cumsum(counts)[counts > 0] - 1] = True
                 begins = np.flatnonzero(counts)
                 keys = np.concatenate([_pair_keys(before, names), np.where(last, _keys(WORD, names), _keys(BOTH, names)),
                                        np.repeat(_keys(CONTEXT, np.array([START])), len(begins))])
                 rows = np.concatenate([row, row, begins]).astype(np.uint32)
-                place = keys % np.uint64(FILTER_BITS)
-                held = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                bit = keys % np.uint64(FILTER_BITS)
+                held = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 keys, rows = keys[held], rows[held]
                 at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
                 here = frequent[at] == keys
@@ -196,56 +222,86 @@ def _deal_texts(parts: int, like: pa.Schema, helpers: Broadcast | None):
                     if a < b:
                         held, times = np.unique(keys[order[a:b]], return_counts=True)
                         used, at = np.unique(rows[order[a:b]], return_inverse=True)
-                        out.append({"part": k, "keys": _short(held, parts), "times": times.astype(np.uint32).tobytes(),
-                                    "rows": at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), "numbers": ids[used].tobytes()})
-                out += [{"part": int(i % parts), "row": int(i), "n_words": int(n), "doc_id": d, "lang": x, "log": float(v)}
-                        for i, n, v, d, x in zip(ids, counts, logs, source.column("doc_id").to_pylist(), source.column("lang").to_pylist())]
+                        out.append(place | {"part": k, "keys": _short(held, parts), "times": times.astype(np.uint32).tobytes(),
+                                    "rows": at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), "numbers": used.tobytes()})
+                out += [place | {"part": place["home"], "row": i, "n_words": int(n), "doc_id": d, "lang": x, "log": float(v)}
+                        for i, (n, v, d, x) in enumerate(zip(counts, logs, source.column("doc_id").to_pylist(), source.column("lang").to_pylist()))]
                 yield pa.RecordBatch.from_pylist(out, schema=like)
 
     return run
 
 
 def _look_up(like: pa.Schema):
-    """Per row of the texts: the sum of what this part's keys add."""
+    """Per slice: what this part's keys add to its rows, packed; the rows themselves pass."""
 
     def run(batches):
         values, asked = [], []
         for batch in batches:
-            yield batch.filter(pc.is_valid(batch.column("row"))).select(like.names)
-            for x in batch.filter(pc.is_null(batch.column("row"))).select(["keys", "times", "rows", "numbers"]).to_pylist():
+            rows = batch.filter(pc.is_valid(batch.column("row")))
+            yield pa.RecordBatch.from_arrays([rows.column(f.name) if f.name in rows.schema.names else pa.nulls(len(rows), f.type) for f in like], schema=like)
+            for x in batch.filter(pc.is_null(batch.column("row"))).select([f.name for f in PACKED]).to_pylist():
                 (values if x["times"] is None else asked).append(x)
         keys = _whole(b"".join(x["keys"] for x in values))
         value = np.frombuffer(b"".join(x["numbers"] for x in values), np.float32).astype(float)
         order = np.argsort(keys)
         keys, value = keys[order], value[order]
         for x in asked if len(keys) else []:
-            held, times, ids = _whole(x["keys"]), np.frombuffer(x["times"], np.uint32), np.frombuffer(x["numbers"], np.int64)
+            held, times = _whole(x["keys"]), np.frombuffer(x["times"], np.uint32)
             rows = np.frombuffer(x["rows"], np.uint16 if len(x["rows"]) == 2 * times.sum() else np.uint32)
             at = np.minimum(np.searchsorted(keys, held), len(keys) - 1)
-            sums = np.bincount(rows, np.repeat(np.where(keys[at] == held, value[at], 0.0), times), len(ids))
-            none = lambda name: pa.nulls(len(ids), like.field(name).type)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), none("n_words"), none("doc_id"), none("lang"), pa.array(sums)], schema=like)
+            sums = np.bincount(rows, np.repeat(np.where(keys[at] == held, value[at], 0.0), times), len(x["numbers"]) // 4)
+            yield pa.RecordBatch.from_pylist([{"home": x["home"], "slice": x["slice"], "numbers": x["numbers"], "logs": sums.tobytes()}], schema=like)
+
+    return run
+
+
+def _add_up(like: pa.Schema):
+    """The rows of a home part, with what all parts found for them."""
+
+    def run(batches):
+        rows, found = [], defaultdict(list)
+        for batch in batches:
+            is_row = pc.is_valid(batch.column("row"))
+            rows.append(batch.filter(is_row).select(["slice", "row", *like.names]))
+            for x in batch.filter(pc.invert(is_row)).select(["slice", "numbers", "logs"]).to_pylist():
+                found[x["slice"]].append((np.frombuffer(x["numbers"], np.uint32), np.frombuffer(x["logs"])))
+        sums = {k: np.bincount(*(np.concatenate(x) for x in zip(*parts))) for k, parts in found.items()}
+        for batch in rows:
+            of, row, log = (batch.column(c).to_numpy() for c in ("slice", "row", "log"))
+            log = log.copy()
+            for k in np.unique(of).tolist():
+                at = np.flatnonzero((of == k) & (row < len(sums.get(k, ()))))
+                if len(at):
+                    log[at] += sums[k][row[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(log) if name == "log" else batch.column(name) for name in like.names], schema=like)
 
     return run
 
 
 def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, lang, n_words, perplexity) per row of ``docs``; the perplexity is null without words or trusted text."""
+    """(doc_id, lang, n_words, perplexity) per row of ``docs``; the perplexity is null without words or trusted text.
+
+    ``docs`` is read once to learn and once per turn, so it must give the same rows each time.
+    """
+    spark = docs.sparkSession
     model = learn_pairs(docs.select("doc_id", "text"), trusted)
-    parts = partitions(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", F.col("text").cast("string").alias("text"))
-    sums = rows.select("row", F.lit(0).cast("long").alias("n_words"), "doc_id", "lang", F.lit(0.0).alias("log")).schema
-    sums = StructType([StructField(f.name, f.dataType) for f in sums])
-    packed = StructType([*PACKED, *sums])
-    like, summed = to_arrow_schema(packed), to_arrow_schema(sums)
-    helpers = docs.sparkSession.sparkContext.broadcast(_known_keys(model[0])) if model else None
-    dealt = rows.mapInArrow(_deal_texts(parts, like, helpers), packed)
-    if model:
-        dealt = dealt.union(model[0].mapInArrow(_deal_values(parts, like), packed))
-    found = (dealt.repartitionById(parts, "part").mapInArrow(_look_up(summed), sums).groupBy("row")
-             .agg(F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.sum("log").alias("log")))
-    value = F.exp(-(F.coalesce("log", F.lit(0.0)) / F.col("n_words") + F.lit(model[1]))) if model else F.lit(None).cast("double")
-    return found.select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, value).alias("perplexity"))
+    parts = partitions(spark)
+    rows = docs.select("doc_id", "lang", F.col("text").cast("string").alias("text"))
+    scored = StructType([StructField("n_words", LongType()), *rows.select("doc_id", "lang").schema, StructField("log", DoubleType())])
+    row = [StructField("row", IntegerType()), *scored]
+    packed, found = StructType([*PACKED, *row]), StructType([*FOUND, *row])
+    helpers = spark.sparkContext.broadcast(_known_keys(model[0])) if model else None
+    value = F.exp(-(F.col("log") / F.col("n_words") + F.lit(model[1]))) if model else F.lit(None).cast("double")
+
+    def score(some: DataFrame) -> DataFrame:
+        dealt = some.mapInArrow(_deal_texts(parts, to_arrow_schema(packed), helpers), packed)
+        if model:
+            dealt = dealt.union(model[0].mapInArrow(_deal_values(parts, to_arrow_schema(packed)), packed))
+        sums = dealt.repartitionById(parts, "part").mapInArrow(_look_up(to_arrow_schema(found)), found)
+        return (sums.repartitionById(parts, "home").mapInArrow(_add_up(to_arrow_schema(scored)), scored)
+                .select("doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, value).alias("perplexity")))
+
+    return write_in_turn([score(rows.where(F.pmod(F.hash("doc_id"), F.lit(TURNS)) == turn)) for turn in range(TURNS)], "perplexity")
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995) -> DataFrame:
@@ -259,7 +315,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct()
     # Half of the trusted documents teach the model and the others set the limits, as known texts look better than new ones.
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    scored = write_table(with_perplexity(docs, chosen.where(half == 0)), "perplexity")
+    scored = with_perplexity(docs, chosen.where(half == 0))
     known = scored.join(chosen.where(half == 1), "doc_id").where("perplexity is not null")
     # Percentiles of the logarithm come from a mergeable summary, so no group has to meet in one task.
     limits = known.rollup("lang").agg(F.exp(F.percentile_approx(F.log("perplexity"), quantile, 10_000)).alias("limit"), F.grouping("lang").alias("overall")).collect()

@@ -10,8 +10,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeforge.llm import (byte_model, decontamination, jaccard_join, language_id, metric_search, quality, repeated_passages,
                            sampled_pieces, token_files, toxicity)
@@ -206,6 +209,18 @@ def test_quality_keeps_trusted_prose(spark, docs):
     assert len(odd) == docs.count() and not any(r.keep for r in odd if r.n_words == 0)
 
 
+def test_quality_answers_a_slice_of_texts_with_one_row_per_part():
+    row = StructField("row", IntegerType())
+    keys = np.arange(300, dtype=np.uint64)
+    value = {"part": 0, "keys": quality._short(keys, 1), "numbers": np.full(300, 0.5, np.float32).tobytes()}
+    asked = {"part": 0, "home": 2, "slice": 7, "keys": quality._short(keys, 1), "times": np.ones(300, np.uint32).tobytes(),
+             "rows": np.repeat(np.arange(100, dtype=np.uint16), 3).tobytes(), "numbers": np.arange(100, dtype=np.uint32).tobytes()}
+    batch = pa.RecordBatch.from_pylist([asked, value], schema=to_arrow_schema(StructType([*quality.PACKED, row])))
+    got = [x for b in quality._look_up(to_arrow_schema(StructType([*quality.FOUND, row])))([batch]) for x in b.to_pylist()]
+    assert len(got) == 1 and (got[0]["home"], got[0]["slice"]) == (2, 7)
+    assert np.frombuffer(got[0]["logs"]).tolist() == [1.5] * 100
+
+
 def test_quality_limit_of_languages_without_trusted_text(spark):
     """A small language with odd trusted texts doesn't loosen the limit of others."""
     odd = "zx qj vw kk"
