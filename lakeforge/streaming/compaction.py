@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,15 @@ def merge_landed(spark: SparkSession, landing: str, merged: str, *, largest_file
     A day gets one file per ``largest_file`` bytes that it had. Days without new batches, or with no more files than
     that, are left alone, so a second run rewrites nothing.
     """
-    rows = _current(spark, landing, merged)
+    # Opening the small files costs more than their rows, so they are read once, to be counted and to be merged.
+    rows = _current(spark, landing, merged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge(spark, rows, merged, largest_file)
+    finally:
+        rows.unpersist()
+
+
+def _merge(spark: SparkSession, rows: DataFrame, merged: str, largest_file: int) -> DataFrame:
     before = _days(rows)
     files = {day: -(-x["bytes"] // largest_file) for day, x in before.items()}
     due = [(day, int(files[day]), x["batch"]) for day, x in before.items() if x["batch"] is not None and x["files"] > files[day]]
