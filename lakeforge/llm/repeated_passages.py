@@ -155,10 +155,12 @@ def _settle(parts: int):
         ids = x.ids[x.doc]
         order = np.lexsort((ids, x.second, x.first))
         first, second, sorted_ids = x.first[order], x.second[order], ids[order]
+        x.first = x.second = ids = None  # a part's names take most of the task's memory
         if not len(order):
             return
         new_seed = np.concatenate([[True], first[1:] != first[:-1]])
         new_stretch = new_seed | np.concatenate([[True], second[1:] != second[:-1]])
+        del first, second
         run_of = np.cumsum(new_stretch) - 1
         settled = sorted_ids > sorted_ids[new_stretch][run_of]
         seeds = np.flatnonzero(new_seed)
